@@ -72,3 +72,8 @@ def hour_start(c: Column | str) -> Column:
     """The start of a naive timestamp's hour."""
     ts = F.col(c) if isinstance(c, str) else c
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def ntz_literal(dt) -> Column:
+    """A naive timestamp literal that no session time zone can shift (fractions kept)."""
+    return F.lit(dt.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -22,7 +22,7 @@ from .functions.text import battery_flag as battery_expr, resource_key as resour
 from .functions.time import format_timestamp as format_expr, parse_interval as parse_expr, wall_clock
 from .functions.ordering import number_rows
 from .operators import analytics, clean, enrich, forecast, keys, price_grid, reference
-from .plans import ingest, publish
+from .plans import ingest, publish, replay
 from .settings import CLEAN_COLUMNS, DIM_COLUMNS, FEED_FIELDS, MAIN_REQUIRED, PRICE_KEY, PUBLISHED_COLUMNS, RAW_COLUMNS, RunSettings
 from .sinks.metadata import MetadataTable, read_ordered_pairs, upsert_metadata as upsert_expr
 from .sinks.store import PriceStore, VersionedTable, new_workspace
@@ -598,6 +598,14 @@ REPLAY_FIRST, REPLAY_LAST = date(2025, 12, 1), date(2026, 1, 5)
 
 
 def replay_daily_runs(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    s, t = _settings(settings), Tables(spark, tables_dir)
+    ws = Workspace(spark, t)
+    log = VersionedTable(spark, f"{ws.root}/run_log")
+    return replay.replay_daily_runs(spark, t.feed_files, t.feed_rows, ws.store, ws.metadata, s, REPLAY_FIRST, REPLAY_LAST, log).appended
+
+
+def replay_daily_runs_sequential(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """The same replay as one nightly ingest per day (slower; kept as the reference path)."""
     s, t = _settings(settings), Tables(spark, tables_dir)
     ws = Workspace(spark, t)
     ingest.replay_daily_runs(spark, t.feed_files, t.feed_rows, ws.store, ws.metadata, s, REPLAY_FIRST, REPLAY_LAST)

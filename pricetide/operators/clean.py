@@ -141,3 +141,72 @@ def key_conflicts(valid: DataFrame) -> DataFrame:
 def clean_interval_text(c: Column | str) -> Column:
     """Render a clean interval for text sinks."""
     return format_timestamp(c)
+
+
+# DuckDB statement of the cleaning rules, as CTEs following the current-feed CTEs.
+# White space is Unicode white space plus the four separators 0x1c-0x1f.
+_WS_RE2 = r"[\t\n\x0b\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_ISO_RE2 = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_US_RE2 = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
+
+
+def _title_sql(x: str) -> str:
+    return (
+        f"array_to_string(list_transform(regexp_extract_all({x}, '(\\p{{L}}+|\\P{{L}}+)'), "
+        "lambda w: CASE WHEN regexp_matches(w, '^\\p{L}') THEN upper(w[1]) || lower(w[2:]) ELSE w END), '')"
+    )
+
+
+def _strip_sql(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g')"
+
+
+TYPED_LINES_SQL = f"""
+stripped AS (
+  SELECT *, {_strip_sql('time_interval')} AS t, {_strip_sql('marginal_price')} AS p FROM lines
+),
+typed AS (
+  SELECT file_id, line_no, file_date, folder,
+    coalesce(
+      CASE WHEN regexp_matches(t, '{_ISO_RE2}') THEN try(make_timestamp(
+        CAST(t[1:4] AS BIGINT), CAST(t[6:7] AS BIGINT), CAST(t[9:10] AS BIGINT),
+        CAST(t[12:13] AS BIGINT), CAST(t[15:16] AS BIGINT), CAST(t[18:19] AS DOUBLE))) END,
+      CASE WHEN regexp_matches(t, '{_US_RE2}')
+           AND CAST(regexp_extract(t, '{_US_RE2}', 4) AS INT) BETWEEN 1 AND 12 THEN try(make_timestamp(
+        CAST(regexp_extract(t, '{_US_RE2}', 3) AS BIGINT),
+        CAST(regexp_extract(t, '{_US_RE2}', 1) AS BIGINT),
+        CAST(regexp_extract(t, '{_US_RE2}', 2) AS BIGINT),
+        CAST(regexp_extract(t, '{_US_RE2}', 4) AS BIGINT) % 12
+          + CASE WHEN upper(regexp_extract(t, '{_US_RE2}', 7)) = 'PM' THEN 12 ELSE 0 END,
+        CAST(regexp_extract(t, '{_US_RE2}', 5) AS BIGINT),
+        CAST(regexp_extract(t, '{_US_RE2}', 6) AS DOUBLE))) END
+    ) AS time_interval,
+    CASE region_name WHEN 'CLUZ' THEN 'Luzon' WHEN 'CVIS' THEN 'Visayas' WHEN 'CMIN' THEN 'Mindanao'
+      ELSE region_name END AS region_name,
+    {_title_sql("CASE commodity_type WHEN 'Dr' THEN 'Dispatchable' WHEN 'Rd' THEN 'Regulating Down' WHEN 'Ru' THEN 'Regulating Up' WHEN 'Fr' THEN 'Contingency' ELSE commodity_type END")} AS commodity_type,
+    {_title_sql('resource_type')} AS resource_type,
+    {_strip_sql('resource_name')} AS resource_name,
+    CASE WHEN regexp_matches(p, '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?$') THEN TRY_CAST(p AS DOUBLE) END AS marginal_price
+  FROM stripped
+),
+valid AS (
+  SELECT * FROM typed
+  WHERE time_interval IS NOT NULL AND coalesce(resource_name, '') <> '' AND commodity_type IS NOT NULL
+    AND marginal_price IS NOT NULL
+),
+clean AS (
+  SELECT time_interval, region_name, commodity_type, resource_type, resource_name, marginal_price,
+    contains(upper(resource_name), '_BAT') AS is_battery, 'MKTOP' AS source,
+    'https://market-data.example.org/reserve/clearing-prices/' AS source_url,
+    '2026-01-05 23:00:00' AS ingested_at_utc, file_id, line_no, file_date, folder
+  FROM valid
+  QUALIFY row_number() OVER (PARTITION BY time_interval, resource_name, commodity_type
+    ORDER BY region_name ASC NULLS LAST, file_date, folder, line_no) = 1
+)
+"""
+
+CLEAN_PRICES_SQL = """
+SELECT time_interval, region_name, commodity_type, resource_type, resource_name, marginal_price,
+  is_battery, source, source_url, ingested_at_utc
+FROM clean
+"""

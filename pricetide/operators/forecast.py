@@ -11,15 +11,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.time import hour_start
+from ..functions.time import hour_start, ntz_literal
 from ..settings import COMMODITY_NAMES, REGION_NAMES
 
 
-def ntz_literal(dt: datetime):
-    """A naive timestamp literal that no session time zone can shift."""
-    return F.lit(dt.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-
-
 def hourly_means(clean: DataFrame) -> DataFrame:
     """Mean price per (region, commodity, hour start)."""
     return clean.groupBy(

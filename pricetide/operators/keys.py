@@ -17,12 +17,18 @@ def drop_blank_keys(stored: DataFrame) -> DataFrame:
     )
 
 
-def stored_key_columns(stored: DataFrame) -> DataFrame:
-    """Key of each complete stored row: time cut to the second, name and commodity stripped."""
+def stored_key_columns(stored: DataFrame, strip_commodity: bool = True) -> DataFrame:
+    """Key of each complete stored row: time cut to the second, name stripped.
+
+    The key report strips the commodity too; the insert-only comparison keeps the stored
+    commodity as written, so a row appended with an unusual commodity spelling matches
+    itself on the next run and is never appended twice.
+    """
+    commodity = strip_text("commodity_type") if strip_commodity else F.col("commodity_type")
     return drop_blank_keys(stored).select(
         truncate_to_second("time_interval").alias("time_interval"),
         strip_text("resource_name").alias("resource_name"),
-        strip_text("commodity_type").alias("commodity_type"),
+        commodity.alias("commodity_type"),
         "marginal_price",
     )
 
@@ -41,7 +47,7 @@ def new_rows_anti_join(new: DataFrame, stored: DataFrame) -> DataFrame:
 
     No ``distinct`` on the stored keys: the anti-join only probes for existence.
     """
-    keys = stored_key_columns(stored).select(*PRICE_KEY)
+    keys = stored_key_columns(stored, strip_commodity=False).select(*PRICE_KEY)
     return new.join(keys, list(PRICE_KEY), "left_anti")
 
 

@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.time import ntz_literal
 from ..operators.clean import clean_prices
 from ..operators.keys import latest_interval, new_rows_anti_join
 from ..settings import RunSettings
@@ -35,7 +36,8 @@ def stored_near(stored: DataFrame, clean: DataFrame) -> DataFrame:
     if bounds is None or bounds["lo"] is None:
         return stored.limit(0)
     return stored.where(
-        (F.col("time_interval") >= F.lit(bounds["lo"])) & (F.col("time_interval") < F.lit(bounds["hi"] + timedelta(seconds=1)))
+        (F.col("time_interval") >= ntz_literal(bounds["lo"]))
+        & (F.col("time_interval") < ntz_literal(bounds["hi"] + timedelta(seconds=1)))
     )
 
 
@@ -49,9 +51,8 @@ def ingest_lines(
 ) -> IngestResult:
     """Clean a window's lines and append the rows whose key is not yet stored."""
     fetched = window.lines.select("file_id", "line_no").distinct().count()
-    clean_obs = Observation(f"clean_{batch}")
-    clean = clean_prices(window.lines, settings).observe(clean_obs, F.count(F.lit(1)).alias("rows"))
-    clean = clean.checkpoint(eager=True)
+    clean = clean_prices(window.lines, settings).checkpoint(eager=True)
+    clean_count = clean.count()
     stored = store.read(exclude_batch=batch)
     new = new_rows_anti_join(clean, stored_near(stored, clean))
     appended = store.append(new, batch)
@@ -61,7 +62,7 @@ def ingest_lines(
     rows = store.read_batches().where(F.col("batch") == F.lit(batch)).drop("batch")
     counts = {
         "fetched": fetched,
-        "clean": int(clean_obs.get.get("rows", 0)),
+        "clean": clean_count,
         "appended": appended,
         "latest_stored_interval": latest,
     }

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.export import sanitize_for_export
@@ -48,16 +48,14 @@ def publish_run(
     """
     dim = load_dimension(sheet_rows, settings).checkpoint(eager=True)
     dim_rows = dim.count()
-    loaded_obs = Observation("loaded")
-    prices = store.read().observe(loaded_obs, F.count(F.lit(1)).alias("rows"))
-    published = publish_enriched(prices, dim, display=True)
+    published = publish_enriched(store.read(), dim, display=True)
     outputs.published.write(published)
     current = internal_names(outputs.published.read())
+    prepared = current.count()
     unmatched = unmatched_resources(current)
     outputs.unmatched.write(unmatched.orderBy("resource_name").coalesce(1))
     report = outputs.unmatched.read()
     unmatched_count = report.count()
-    prepared = int(loaded_obs.get.get("rows", 0))
     top = [r["resource_name"] for r in unmatched_top(report, settings.unmatched_log_limit).collect()]
     if metadata is not None:
         metadata.upsert(

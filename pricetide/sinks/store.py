@@ -17,7 +17,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,20 +108,18 @@ class PriceStore:
         """Write ``rows`` as batch ``batch``, replacing an earlier attempt of the same batch.
 
         Rows are range-partitioned by interval so each task writes few date folders.
-        Returns the number of rows written (observed during the write, no extra pass).
-        Nothing is written when there are no rows.
+        Returns the number of rows written, counted from the written files' footers.
+        When there are no rows, no data file is written.
         """
-        obs = Observation(f"append_{uuid.uuid4().hex[:8]}")
         out = (
             conform_clean(rows)
-            .observe(obs, F.count(F.lit(1)).alias("rows"))
             .withColumn("interval_date", F.to_date("time_interval"))
             .repartitionByRange("time_interval")
         )
         target = f"{self.batches_path}/batch={batch}"
         out.write.mode("overwrite").partitionBy("interval_date").parquet(target)
-        n = int(obs.get.get("rows", 0))
-        return n
+        written = try_read_parquet(self.spark, target)
+        return 0 if written is None else written.count()
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:

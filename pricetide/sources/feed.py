@@ -217,3 +217,30 @@ def header_drift(files: DataFrame) -> DataFrame:
         F.min("file_date").alias("first_day"),
         F.max("file_date").alias("last_day"),
     )
+
+
+# DuckDB statement of the current feed (run at 2026-01-05 23:00 UTC) as CTEs: current
+# copies, admitted files, and their unique lines with fields bound by header name.
+CURRENT_LINES_SQL = """
+cur AS (
+  SELECT * FROM feed_files
+  WHERE landed_at <= TIMESTAMPTZ '2026-01-05 23:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY folder, file_name ORDER BY landed_at DESC, file_id DESC) = 1
+),
+adm AS (
+  SELECT c.file_id, c.file_date, c.folder, list_transform(string_split(c.header, ','), lambda x: lower(x)) AS names
+  FROM cur c
+  WHERE c.byte_size > 300 AND c.file_id IN (SELECT file_id FROM feed_rows)
+),
+lines AS (
+  SELECT DISTINCT r.file_id, r.line_no, a.file_date, a.folder,
+    CASE WHEN list_contains(a.names, 'time_interval') THEN r.time_interval END AS time_interval,
+    CASE WHEN list_contains(a.names, 'region_name') THEN r.region_name END AS region_name,
+    CASE WHEN list_contains(a.names, 'commodity_type') THEN r.commodity_type END AS commodity_type,
+    CASE WHEN list_contains(a.names, 'resource_type') THEN r.resource_type END AS resource_type,
+    CASE WHEN list_contains(a.names, 'marginal_price') THEN r.marginal_price END AS marginal_price,
+    CASE WHEN list_contains(a.names, 'resource_name') THEN r.resource_name END AS resource_name,
+    CASE WHEN list_contains(a.names, 'mkt_type') THEN r.mkt_type END AS mkt_type
+  FROM feed_rows r JOIN adm a USING (file_id)
+)
+"""
