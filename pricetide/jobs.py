@@ -655,3 +655,315 @@ def flagship(spark: SparkSession, tables_dir: str, settings: RunSettings | None
     s, t = _settings(settings), Tables(spark, tables_dir)
     prices = _clean(spark, t, s)
     return enrich.publish_enriched(prices, _dimension(t, s))
+
+
+# ---- DuckDB statements of what jobs return -------------------------------------------------
+# Each runs over the input tables registered as views under their names, at the run of
+# 2026-01-05 23:00 UTC; they are the independent checks the tests compare the jobs with.
+
+_FEED_SQL = "WITH " + feed.CURRENT_LINES_SQL
+_CLEAN_SQL = _FEED_SQL + "," + clean.TYPED_LINES_SQL
+_WS = clean._WS_RE2
+
+
+def _strip(x: str) -> str:
+    return clean._strip_sql(x)
+
+
+def _key(x: str) -> str:
+    return f"regexp_replace(upper(coalesce({x}, '')), '{_WS}+', '', 'g')"
+
+
+CLEAN_PRICES_SQL = _CLEAN_SQL + clean.CLEAN_PRICES_SQL
+
+DROP_INVALID_ROWS_SQL = _CLEAN_SQL + "SELECT file_id, line_no FROM valid"
+
+QUARANTINE_INVALID_ROWS_SQL = _CLEAN_SQL + """
+SELECT file_id, line_no,
+  CASE WHEN time_interval IS NULL THEN 'bad_time'
+       WHEN coalesce(resource_name, '') = '' THEN 'no_resource'
+       WHEN commodity_type IS NULL THEN 'no_commodity'
+       ELSE 'bad_price' END AS reason
+FROM typed
+WHERE time_interval IS NULL OR coalesce(resource_name, '') = '' OR commodity_type IS NULL OR marginal_price IS NULL
+"""
+
+DEDUP_PRICES_SQL = _CLEAN_SQL + "SELECT time_interval, resource_name, commodity_type, file_id, line_no FROM clean"
+
+KEY_CONFLICTS_SQL = _CLEAN_SQL + """
+SELECT time_interval, resource_name, commodity_type, count(*) AS lines,
+  count(DISTINCT marginal_price) AS prices, count(DISTINCT region_name) AS regions
+FROM valid GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LATE_ROWS_SQL = _CLEAN_SQL + """
+SELECT file_id, line_no, file_date, CAST(time_interval AS DATE) AS interval_date,
+  CAST(file_date - CAST(time_interval AS DATE) AS INTEGER) AS days_late
+FROM typed WHERE time_interval IS NOT NULL AND CAST(time_interval AS DATE) <> file_date
+"""
+
+DAILY_PRICE_STATS_SQL = _CLEAN_SQL + """
+SELECT CAST(time_interval AS DATE) AS day, region_name, commodity_type, count(*) AS rows,
+  min(marginal_price) AS min_price, max(marginal_price) AS max_price, avg(marginal_price) AS mean_price
+FROM clean GROUP BY ALL
+"""
+
+HOURLY_PRICE_PROFILE_SQL = _CLEAN_SQL + """
+SELECT region_name, commodity_type, CAST(hour(time_interval) AS INTEGER) AS hour, count(*) AS rows,
+  avg(marginal_price) AS mean_price
+FROM clean GROUP BY ALL
+"""
+
+BATTERY_SHARE_SQL = _CLEAN_SQL + """
+SELECT CAST(time_interval AS DATE) AS day, region_name, count(*) AS rows,
+  count(*) FILTER (WHERE is_battery) AS battery_rows,
+  count(*) FILTER (WHERE is_battery) / count(*) AS share
+FROM clean GROUP BY ALL
+"""
+
+RESOURCE_ACTIVITY_SQL = _CLEAN_SQL + """
+SELECT resource_name, min(time_interval) AS first_interval, max(time_interval) AS last_interval,
+  count(*) AS rows, count(DISTINCT commodity_type) AS commodities, bool_or(is_battery) AS is_battery
+FROM clean GROUP BY ALL
+"""
+
+TOP_PRICE_INTERVALS_SQL = _CLEAN_SQL + """
+SELECT region_name, commodity_type,
+  CAST(row_number() OVER (PARTITION BY region_name, commodity_type
+       ORDER BY marginal_price DESC, time_interval, resource_name) AS INTEGER) AS rank,
+  time_interval, resource_name, marginal_price
+FROM clean WHERE region_name IS NOT NULL
+QUALIFY rank <= 10
+"""
+
+PRICE_SPIKES_SQL = _CLEAN_SQL + """,
+priced AS (SELECT *, CAST(time_interval AS DATE) AS day FROM clean WHERE region_name IS NOT NULL),
+med AS (SELECT day, region_name, commodity_type, median(marginal_price) AS day_median FROM priced GROUP BY ALL)
+SELECT time_interval, resource_name, commodity_type, region_name, marginal_price, day_median,
+  marginal_price / day_median AS ratio
+FROM priced JOIN med USING (day, region_name, commodity_type)
+WHERE day_median > 0 AND marginal_price > 3 * day_median
+"""
+
+APPROX_DISTINCT_RESOURCES_SQL = _CLEAN_SQL + """
+SELECT CAST(time_interval AS DATE) AS day, count(DISTINCT resource_name) AS resources FROM clean GROUP BY ALL
+"""
+
+ADD_PROVENANCE_SQL = _CLEAN_SQL + """
+SELECT time_interval, resource_name, commodity_type, source, source_url, ingested_at_utc FROM clean
+"""
+
+SORT_CLEAN_SQL = _CLEAN_SQL + """
+SELECT row_number() OVER (ORDER BY time_interval, region_name ASC NULLS LAST, file_date, folder, line_no) AS pos,
+  time_interval, resource_name, commodity_type, region_name
+FROM clean
+"""
+
+_STORED_KEYS_SQL = f"""
+stored_keys AS (
+  SELECT DISTINCT date_trunc('second', time_interval) AS time_interval, {_strip('resource_name')} AS resource_name,
+    commodity_type
+  FROM stored_prices
+  WHERE time_interval IS NOT NULL AND coalesce({_strip('resource_name')}, '') <> ''
+    AND coalesce({_strip('commodity_type')}, '') <> ''
+)
+"""
+
+NEW_ROWS_ANTI_JOIN_SQL = _CLEAN_SQL + "," + _STORED_KEYS_SQL + """
+SELECT time_interval, region_name, commodity_type, resource_type, resource_name, marginal_price,
+  is_battery, source, source_url, ingested_at_utc
+FROM clean ANTI JOIN stored_keys USING (time_interval, resource_name, commodity_type)
+"""
+
+DROP_BLANK_KEYS_SQL = f"""
+SELECT time_interval, region_name, commodity_type, resource_type, resource_name, marginal_price,
+  is_battery, source, source_url, ingested_at_utc
+FROM stored_prices
+WHERE time_interval IS NOT NULL AND coalesce({_strip('resource_name')}, '') <> ''
+  AND coalesce({_strip('commodity_type')}, '') <> ''
+"""
+
+EXISTING_KEYS_SQL = f"""
+SELECT DISTINCT date_trunc('second', time_interval) AS time_interval, {_strip('resource_name')} AS resource_name,
+  {_strip('commodity_type')} AS commodity_type
+FROM stored_prices
+WHERE time_interval IS NOT NULL AND coalesce({_strip('resource_name')}, '') <> ''
+  AND coalesce({_strip('commodity_type')}, '') <> ''
+"""
+
+LATEST_INTERVAL_SQL = f"""
+SELECT max(time_interval) AS latest FROM stored_prices
+WHERE time_interval IS NOT NULL AND coalesce({_strip('resource_name')}, '') <> ''
+  AND coalesce({_strip('commodity_type')}, '') <> ''
+"""
+
+PRICE_REVISIONS_SQL = _CLEAN_SQL + f""",
+old AS (
+  SELECT DISTINCT date_trunc('second', time_interval) AS time_interval, {_strip('resource_name')} AS resource_name,
+    {_strip('commodity_type')} AS commodity_type, marginal_price AS stored_price
+  FROM stored_prices
+  WHERE time_interval IS NOT NULL AND coalesce({_strip('resource_name')}, '') <> ''
+    AND coalesce({_strip('commodity_type')}, '') <> ''
+)
+SELECT o.time_interval, o.resource_name, o.commodity_type, o.stored_price, c.marginal_price AS new_price
+FROM old o JOIN clean c USING (time_interval, resource_name, commodity_type)
+WHERE o.stored_price IS DISTINCT FROM c.marginal_price
+"""
+
+ADMIT_FILES_SQL = """
+WITH cur AS (
+  SELECT * FROM feed_files WHERE landed_at <= TIMESTAMPTZ '2026-01-05 23:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY folder, file_name ORDER BY landed_at DESC, file_id DESC) = 1
+)
+SELECT file_id, folder, file_date,
+  byte_size > 300 AND file_id IN (SELECT file_id FROM feed_rows) AS admitted,
+  CASE WHEN byte_size <= 300 THEN 'small' WHEN file_id NOT IN (SELECT file_id FROM feed_rows) THEN 'no_rows' END AS reason
+FROM cur
+"""
+
+DAY_SPINE_SQL = """
+SELECT CAST(d AS DATE) AS day, 'MP_RESERVE_' || strftime(d, '%Y%m%d') || '.csv' AS file_name
+FROM range(DATE '2025-12-07', DATE '2026-01-06', INTERVAL 1 DAY) t(d)
+"""
+
+_COVERAGE_SQL = """
+cur AS (
+  SELECT * FROM feed_files WHERE landed_at <= TIMESTAMPTZ '2026-01-05 23:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY folder, file_name ORDER BY landed_at DESC, file_id DESC) = 1
+),
+files AS (
+  SELECT *, byte_size > 300 AND file_id IN (SELECT file_id FROM feed_rows) AS admitted FROM cur
+),
+spine AS (SELECT CAST(d AS DATE) AS day FROM range(DATE '2025-12-07', DATE '2026-01-06', INTERVAL 1 DAY) t(d)),
+coverage AS (
+  SELECT s.day,
+    count(f.file_id) FILTER (WHERE f.admitted) AS files,
+    count(f.file_id) AS current_files,
+    count(f.file_id) FILTER (WHERE f.byte_size <= 300) AS small_files
+  FROM spine s LEFT JOIN files f ON f.file_date = s.day GROUP BY s.day
+)
+"""
+
+DAY_COVERAGE_SQL = "WITH " + _COVERAGE_SQL + """
+SELECT day, files, CASE WHEN files > 0 THEN 'found' ELSE 'missing' END AS status,
+  CASE WHEN files > 0 THEN NULL WHEN current_files = 0 THEN 'no_file'
+       WHEN small_files = current_files THEN 'small' ELSE 'no_rows' END AS reason
+FROM coverage
+"""
+
+MISSING_STREAK_CUTOFF_SQL = "WITH " + _COVERAGE_SQL + """,
+walk AS (
+  SELECT day, files,
+    sum(CASE WHEN files = 0 THEN 1 ELSE 0 END) OVER (ORDER BY day DESC ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS streak
+  FROM coverage
+),
+cut AS (SELECT *, max(CASE WHEN streak >= 10 THEN 1 ELSE 0 END) OVER (ORDER BY day DESC ROWS UNBOUNDED PRECEDING) AS cut FROM walk)
+SELECT day FROM cut WHERE files > 0 AND cut = 0
+"""
+
+UNION_DAYS_SQL = _FEED_SQL + """
+SELECT row_number() OVER (ORDER BY file_date, folder, line_no) AS seq, file_id, line_no,
+  time_interval, region_name, commodity_type, resource_type, marginal_price, resource_name, mkt_type
+FROM lines
+"""
+
+_HEADED_SQL = """
+WITH cur AS (
+  SELECT * FROM feed_files WHERE landed_at <= TIMESTAMPTZ '2026-01-05 23:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY folder, file_name ORDER BY landed_at DESC, file_id DESC) = 1
+), headed AS (SELECT * FROM cur WHERE coalesce(header, '') <> '')
+"""
+
+HEADER_DRIFT_SQL = _HEADED_SQL + """
+SELECT header AS signature, count(*) AS files, min(file_date) AS first_day, max(file_date) AS last_day
+FROM headed GROUP BY header
+"""
+
+LOWERCASE_COLUMNS_SQL = _HEADED_SQL + """
+SELECT file_id, CAST(generate_subscripts(string_split(header, ','), 1) AS INTEGER) AS position,
+  lower(unnest(string_split(header, ','))) AS name
+FROM headed
+"""
+
+DUAL_CLOCK_SQL = """
+SELECT file_id,
+  strftime(timezone('UTC', landed_at), '%Y-%m-%d %H:%M:%S') AS utc,
+  strftime(timezone('UTC', landed_at) + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S') AS local
+FROM feed_files
+"""
+
+PARSE_INTERVAL_SQL = f"""
+SELECT raw, {clean._parse_time_sql(_strip('raw'))} AS parsed
+FROM (SELECT DISTINCT time_interval AS raw FROM feed_rows WHERE time_interval IS NOT NULL)
+"""
+
+DECODE_CODES_SQL = """
+SELECT DISTINCT 'region' AS field, region_name AS code,
+  CASE region_name WHEN 'CLUZ' THEN 'Luzon' WHEN 'CVIS' THEN 'Visayas' WHEN 'CMIN' THEN 'Mindanao' ELSE region_name END AS decoded
+FROM feed_rows WHERE region_name IS NOT NULL
+UNION
+SELECT DISTINCT 'commodity', commodity_type,
+  CASE commodity_type WHEN 'Dr' THEN 'Dispatchable' WHEN 'Rd' THEN 'Regulating Down' WHEN 'Ru' THEN 'Regulating Up'
+    WHEN 'Fr' THEN 'Contingency' ELSE commodity_type END
+FROM feed_rows WHERE commodity_type IS NOT NULL
+"""
+
+TITLE_CASE_SQL = f"""
+WITH texts AS (
+  SELECT resource_type AS text FROM feed_rows
+  UNION
+  SELECT CASE commodity_type WHEN 'Dr' THEN 'Dispatchable' WHEN 'Rd' THEN 'Regulating Down'
+    WHEN 'Ru' THEN 'Regulating Up' WHEN 'Fr' THEN 'Contingency' ELSE commodity_type END FROM feed_rows
+)
+SELECT text, {clean._title_sql('text')} AS titled FROM texts WHERE text IS NOT NULL
+"""
+
+BATTERY_FLAG_SQL = """
+SELECT DISTINCT resource_name, contains(upper(resource_name), '_BAT') AS is_battery
+FROM feed_rows WHERE resource_name IS NOT NULL
+"""
+
+STRIP_TEXT_SQL = f"""
+SELECT DISTINCT resource_name AS text, {_strip('resource_name')} AS stripped
+FROM feed_rows WHERE resource_name IS NOT NULL
+"""
+
+RESOURCE_KEY_SQL = f"""
+WITH texts AS (
+  SELECT resource_name AS text FROM feed_rows
+  UNION
+  SELECT cells[1] FROM sheet_rows WHERE book = 'plant_reference' AND tab = 'Units'
+)
+SELECT text, {_key('text')} AS resource_key FROM texts WHERE text IS NOT NULL
+"""
+
+FORMAT_TIMESTAMP_SQL = """
+SELECT DISTINCT time_interval, strftime(time_interval, '%Y-%m-%d %H:%M:%S') AS text
+FROM stored_prices WHERE time_interval IS NOT NULL
+"""
+
+SANITIZE_FOR_EXPORT_SQL = """
+SELECT coalesce(strftime(time_interval, '%Y-%m-%d %H:%M:%S'), '') AS time_interval,
+  coalesce(region_name, '') AS region_name, coalesce(commodity_type, '') AS commodity_type,
+  coalesce(resource_type, '') AS resource_type, coalesce(resource_name, '') AS resource_name,
+  CASE WHEN isfinite(marginal_price) THEN marginal_price END AS marginal_price, is_battery,
+  coalesce(source, '') AS source, coalesce(source_url, '') AS source_url, coalesce(ingested_at_utc, '') AS ingested_at_utc
+FROM stored_prices
+"""
+
+CHECK_FEED_HEADERS_SQL = _HEADED_SQL + """,
+named AS (SELECT file_id, list_transform(string_split(header, ','), lambda x: lower(x)) AS columns FROM headed)
+SELECT file_id, columns,
+  list_filter(['time_interval', 'region_name', 'commodity_type', 'resource_type', 'marginal_price', 'resource_name'],
+              lambda r: NOT list_contains(columns, r)) AS missing,
+  list_filter(columns, lambda c: NOT list_contains(['time_interval', 'region_name', 'commodity_type', 'resource_type',
+              'marginal_price', 'resource_name'], c)) AS extras,
+  len(list_filter(['time_interval', 'region_name', 'commodity_type', 'resource_type', 'marginal_price', 'resource_name'],
+              lambda r: NOT list_contains(columns, r))) = 0 AS valid
+FROM named
+"""
+
+DROP_BLANK_ROWS_SQL = f"""
+SELECT DISTINCT book, tab_no, row_no FROM sheet_rows
+WHERE coalesce({_strip("array_to_string(list_transform(cells, lambda c: coalesce(c, '')), '')")}, '') <> ''
+"""

@@ -161,26 +161,32 @@ def _strip_sql(x: str) -> str:
     return f"regexp_replace({x}, '^{_WS_RE2}+|{_WS_RE2}+$', '', 'g')"
 
 
+def _parse_time_sql(t: str) -> str:
+    return f"""
+    coalesce(
+      CASE WHEN regexp_matches({t}, '{_ISO_RE2}') THEN try(make_timestamp(
+        CAST({t}[1:4] AS BIGINT), CAST({t}[6:7] AS BIGINT), CAST({t}[9:10] AS BIGINT),
+        CAST({t}[12:13] AS BIGINT), CAST({t}[15:16] AS BIGINT), CAST({t}[18:19] AS DOUBLE))) END,
+      CASE WHEN regexp_matches({t}, '{_US_RE2}')
+           AND CAST(regexp_extract({t}, '{_US_RE2}', 4) AS INT) BETWEEN 1 AND 12 THEN try(make_timestamp(
+        CAST(regexp_extract({t}, '{_US_RE2}', 3) AS BIGINT),
+        CAST(regexp_extract({t}, '{_US_RE2}', 1) AS BIGINT),
+        CAST(regexp_extract({t}, '{_US_RE2}', 2) AS BIGINT),
+        CAST(regexp_extract({t}, '{_US_RE2}', 4) AS BIGINT) % 12
+          + CASE WHEN upper(regexp_extract({t}, '{_US_RE2}', 7)) = 'PM' THEN 12 ELSE 0 END,
+        CAST(regexp_extract({t}, '{_US_RE2}', 5) AS BIGINT),
+        CAST(regexp_extract({t}, '{_US_RE2}', 6) AS DOUBLE))) END
+    )
+"""
+
+
 TYPED_LINES_SQL = f"""
 stripped AS (
   SELECT *, {_strip_sql('time_interval')} AS t, {_strip_sql('marginal_price')} AS p FROM lines
 ),
 typed AS (
   SELECT file_id, line_no, file_date, folder,
-    coalesce(
-      CASE WHEN regexp_matches(t, '{_ISO_RE2}') THEN try(make_timestamp(
-        CAST(t[1:4] AS BIGINT), CAST(t[6:7] AS BIGINT), CAST(t[9:10] AS BIGINT),
-        CAST(t[12:13] AS BIGINT), CAST(t[15:16] AS BIGINT), CAST(t[18:19] AS DOUBLE))) END,
-      CASE WHEN regexp_matches(t, '{_US_RE2}')
-           AND CAST(regexp_extract(t, '{_US_RE2}', 4) AS INT) BETWEEN 1 AND 12 THEN try(make_timestamp(
-        CAST(regexp_extract(t, '{_US_RE2}', 3) AS BIGINT),
-        CAST(regexp_extract(t, '{_US_RE2}', 1) AS BIGINT),
-        CAST(regexp_extract(t, '{_US_RE2}', 2) AS BIGINT),
-        CAST(regexp_extract(t, '{_US_RE2}', 4) AS BIGINT) % 12
-          + CASE WHEN upper(regexp_extract(t, '{_US_RE2}', 7)) = 'PM' THEN 12 ELSE 0 END,
-        CAST(regexp_extract(t, '{_US_RE2}', 5) AS BIGINT),
-        CAST(regexp_extract(t, '{_US_RE2}', 6) AS DOUBLE))) END
-    ) AS time_interval,
+    {_parse_time_sql('t')} AS time_interval,
     CASE region_name WHEN 'CLUZ' THEN 'Luzon' WHEN 'CVIS' THEN 'Visayas' WHEN 'CMIN' THEN 'Mindanao'
       ELSE region_name END AS region_name,
     {_title_sql("CASE commodity_type WHEN 'Dr' THEN 'Dispatchable' WHEN 'Rd' THEN 'Regulating Down' WHEN 'Ru' THEN 'Regulating Up' WHEN 'Fr' THEN 'Contingency' ELSE commodity_type END")} AS commodity_type,

@@ -48,7 +48,7 @@ def new_rows_anti_join(new: DataFrame, stored: DataFrame) -> DataFrame:
     No ``distinct`` on the stored keys: the anti-join only probes for existence.
     """
     keys = stored_key_columns(stored, strip_commodity=False).select(*PRICE_KEY)
-    return new.join(keys, list(PRICE_KEY), "left_anti")
+    return new.join(keys, list(PRICE_KEY), "left_anti").select(*new.columns)
 
 
 def price_revisions(clean: DataFrame, stored: DataFrame) -> DataFrame:
