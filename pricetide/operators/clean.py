@@ -32,12 +32,14 @@ def null_missing_tokens(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKEN
     return F.when(~col.isin(*tokens) & (col != F.lit("")), col)
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
+def typed_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse time and price, decode and title-case codes, strip the resource name.
 
-    Carries the line identity and arrival order (file_id, line_no, file_date, folder).
+    Carries the line identity and arrival order (file_id, line_no, file_date, folder)
+    plus any ``keep`` columns.
     """
     return lines.select(
+        *keep,
         "file_id",
         "line_no",
         "file_date",

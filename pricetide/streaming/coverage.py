@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sinks.store import VersionedTable
-from ..sources.landing import file_identity, scan_daily_csv
+from ..sources.landing import file_identity
 from .ingest import landed_file_stream
 
 STATE_SCHEMA = "path STRING, folder STRING, file_name STRING, file_date DATE, byte_size BIGINT, landed_at TIMESTAMP, lines BIGINT"
@@ -23,15 +23,21 @@ def delivered_copies(spark: SparkSession, files: list, landing_root: str) -> Dat
     listing = spark.createDataFrame(
         [(f["path"], f["byte_size"], f["landed_at"]) for f in files], "path STRING, byte_size BIGINT, landed_at TIMESTAMP"
     )
-    lines = scan_daily_csv(spark, [f["path"] for f in files], landing_root).groupBy("path").agg(
-        F.count(F.lit(1)).alias("lines")
-    )
+    lines = count_data_lines(spark, [f["path"] for f in files])
     return listing.join(lines, "path", "left").select(
         "path", *file_identity(F.col("path"), landing_root), "byte_size", "landed_at",
         F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
     )
 
 
+def count_data_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Data lines per file: non-empty lines after the header line (no parsing needed)."""
+    if not paths:
+        return spark.createDataFrame([], "path STRING, lines BIGINT")
+    text = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), "value")
+    return text.where(F.col("value") != "").groupBy("path").agg((F.count(F.lit(1)) - 1).alias("lines"))
+
+
 def latest_copies(state: DataFrame) -> DataFrame:
     latest = Window.partitionBy("folder", "file_name").orderBy(F.col("landed_at").desc(), F.col("path").desc())
     return state.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r")
