@@ -1,0 +1,21 @@
+"""Join helpers that keep the build side of a broadcast provably small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows above which a side is joined by shuffle instead of broadcast.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast only when counting it shows at most ``max_rows`` rows.
+
+    Used for catalog-sized sides (files, days, groups, the plant dimension) joined to
+    fact-sized ones. The hint also stops the planner from broadcasting the fact side when
+    its compressed scan size looks small. Beyond the bound the join shuffles, and adaptive
+    execution splits skewed partitions.
+    """
+    n = side.limit(max_rows + 1).count()
+    return F.broadcast(side) if n <= max_rows else side

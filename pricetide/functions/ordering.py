@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from .materialize import materialize
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,11 +15,10 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "pos") -> DataFr
     every row gets its partition's offset plus its rank inside the partition. Only the
     per-partition counts (one row per partition) are combined in a single place.
     """
-    ordered = (
+    ordered = materialize(
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     parts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     parts = parts.withColumn(

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's str.strip() sees it: Unicode white space (no-break space
-# included) plus the file, group, record and unit separators.
-WHITE_SPACE = r"[\s\x1c-\x1f]"
-
-_OUTER_WS = r"(?U)^" + WHITE_SPACE + r"+|" + WHITE_SPACE + r"+$"
-_ANY_WS = r"(?U)" + WHITE_SPACE + r"+"
+# White space as Python's str.strip() sees it: the Unicode white-space characters (tab,
+# line breaks, space, next line, no-break space, ogham space, the en quad to hair space
+# range, line and paragraph separators, narrow no-break, medium mathematical and
+# ideographic space) plus the file, group, record and unit separators 0x1c-0x1f.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -19,7 +22,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_text(c: Column | str) -> Column:
     """Remove leading and trailing white space; inner spaces and case stay."""
-    return F.regexp_replace(_col(c), _OUTER_WS, "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def resource_key(c: Column | str) -> Column:
@@ -27,7 +30,7 @@ def resource_key(c: Column | str) -> Column:
 
     Punctuation and digits stay; a null name gives empty text.
     """
-    return F.regexp_replace(F.upper(F.coalesce(_col(c), F.lit(""))), _ANY_WS, "")
+    return F.translate(F.upper(F.coalesce(_col(c), F.lit(""))), WHITE_SPACE_CHARS, "")
 
 
 def title_case(c: Column | str) -> Column:
@@ -36,15 +39,10 @@ def title_case(c: Column | str) -> Column:
     Any non-letter (digit, underscore, hyphen, space) ends a run, so ``bess_unit``
     becomes ``Bess_Unit`` and ``RU`` becomes ``Ru``. Null stays null.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    titled = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substr(r, F.lit(1), F.lit(1))), F.lower(F.substr(r, F.lit(2)))),
-        ).otherwise(r),
-    )
-    return F.array_join(titled, "")
+    # initcap starts words only after a space, so a space is put after every non-letter,
+    # the text is capitalised, and each such space is taken out again.
+    spaced = F.regexp_replace(_col(c), r"(\P{L})", "$1 ")
+    return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
 
 
 def battery_flag(c: Column | str) -> Column:

@@ -26,12 +26,13 @@ def parse_interval(c: Column | str) -> Column:
     ``M/d/yyyy h:mm:ss a``. Impossible dates or times (month 13, hour 24) give null.
     """
     text = strip_text(F.col(c) if isinstance(c, str) else c)
+
+    def at(pos: int, n: int) -> Column:
+        return F.substr(text, F.lit(pos), F.lit(n)).try_cast("int")
+
     iso = F.when(
         text.rlike(_ISO),
-        F.try_make_timestamp_ntz(
-            _part(text, _ISO, 1), _part(text, _ISO, 2), _part(text, _ISO, 3),
-            _part(text, _ISO, 4), _part(text, _ISO, 5), _part(text, _ISO, 6),
-        ),
+        F.try_make_timestamp_ntz(at(1, 4), at(6, 2), at(9, 2), at(12, 2), at(15, 2), at(18, 2)),
     )
     h12 = _part(text, _US, 4)
     pm = F.upper(F.regexp_extract(text, _US, 7)) == F.lit("PM")

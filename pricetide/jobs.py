@@ -10,6 +10,7 @@ Runs use ``RunSettings()`` (the run at 2026-01-05 23:00 UTC) unless settings are
 
 from __future__ import annotations
 
+from .functions.materialize import materialize
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,6 +21,7 @@ from .functions.columns import alias_names, canonical_names, normalize_names, un
 from .functions.export import sanitize_for_export as sanitize_frame
 from .functions.text import battery_flag as battery_expr, resource_key as resource_key_expr, strip_text as strip_expr, title_case as title_expr
 from .functions.time import format_timestamp as format_expr, parse_interval as parse_expr, wall_clock
+from .functions.joins import bounded_broadcast
 from .functions.ordering import number_rows
 from .operators import analytics, clean, enrich, forecast, keys, price_grid, reference
 from .plans import ingest, publish, replay
@@ -160,8 +162,10 @@ def _typed(spark: SparkSession, t: Tables, s: RunSettings, unique: bool = True)
     return clean.typed_lines(feed.admitted_lines(t.feed_files, t.feed_rows, s, unique=unique))
 
 
-def _clean(spark: SparkSession, t: Tables, s: RunSettings, keep_arrival: bool = False) -> DataFrame:
-    return clean.clean_prices(feed.admitted_lines(t.feed_files, t.feed_rows, s, unique=False), s, keep_arrival)
+def _clean(spark: SparkSession, t: Tables, s: RunSettings, keep_arrival: bool = False, reuse: bool = False) -> DataFrame:
+    """Clean prices of the whole current feed; ``reuse`` materialises them for multi-pass jobs."""
+    rows = clean.clean_prices(feed.admitted_lines(t.feed_files, t.feed_rows, s, unique=False), s, keep_arrival)
+    return materialize(rows) if reuse else rows
 
 
 def clean_prices(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
@@ -203,7 +207,7 @@ def late_rows(spark: SparkSession, tables_dir: str, settings: RunSettings | None
 
 
 def sort_clean(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
-    rows = _clean(spark, Tables(spark, tables_dir), _settings(settings), keep_arrival=True)
+    rows = _clean(spark, Tables(spark, tables_dir), _settings(settings), keep_arrival=True, reuse=True)
     numbered = number_rows(rows, clean.sort_clean(rows))
     return numbered.select("pos", "time_interval", "resource_name", "commodity_type", "region_name")
 
@@ -325,7 +329,7 @@ def battery_share(spark: SparkSession, tables_dir: str, settings: RunSettings |
 
 
 def price_spikes(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
-    return analytics.price_spikes(clean_prices(spark, tables_dir, settings))
+    return analytics.price_spikes(_clean(spark, Tables(spark, tables_dir), _settings(settings), reuse=True))
 
 
 def approx_price_quantiles(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
@@ -347,7 +351,7 @@ ANOMALY_SCORE_FROM = datetime(2025, 12, 1)
 def price_forecast(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None,
                    cutoff: datetime = FORECAST_CUTOFF, horizon_days: int = 14) -> DataFrame:
     """Forecasts for the horizon's (region, commodity, hour) triples that carry prices."""
-    rows = clean_prices(spark, tables_dir, settings)
+    rows = _clean(spark, Tables(spark, tables_dir), _settings(settings), reuse=True)
     fc = forecast.price_forecast(spark, rows, cutoff, horizon_days * 24)
     horizon = rows.where(F.col("time_interval") >= forecast.ntz_literal(cutoff))
     present = forecast.hourly_means(horizon).select("region_name", "commodity_type", "hour_start")
@@ -357,7 +361,7 @@ def price_forecast(spark: SparkSession, tables_dir: str, settings: RunSettings |
 def price_anomaly_model(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None,
                         score_from: datetime = ANOMALY_SCORE_FROM) -> DataFrame:
     """Per-resource robust price model learnt before ``score_from``; every later price scored."""
-    rows = clean_prices(spark, tables_dir, settings)
+    rows = _clean(spark, Tables(spark, tables_dir), _settings(settings), reuse=True)
     since = forecast.ntz_literal(score_from)
     model = forecast.fit_anomaly_model(rows.where(F.col("time_interval") < since))
     return forecast.score_anomalies(model, rows.where(F.col("time_interval") >= since))
@@ -454,7 +458,7 @@ def _published_grid(spark: SparkSession, tables_dir: str, s: RunSettings) -> Dat
     t = Tables(spark, tables_dir)
     main = enrich.drop_stale_columns(price_grid.load_main(t.sheet_rows, s), enrich.STALE_BEFORE_JOIN)
     dim = reference.load_dimension(t.sheet_rows, s)
-    joined = enrich.fill_blank_attributes(main.join(enrich.bounded_broadcast(dim.select("resource_key", *enrich.ATTRIBUTES)), "resource_key", "left"))
+    joined = enrich.fill_blank_attributes(main.join(bounded_broadcast(dim.select("resource_key", *enrich.ATTRIBUTES)), "resource_key", "left"))
     return enrich.drop_stale_columns(joined, enrich.STALE_AFTER_JOIN)
 
 
@@ -496,7 +500,7 @@ def require_columns(spark: SparkSession, tables_dir: str, settings: RunSettings
 # ---- enrichment and publishing ---------------------------------------------------------------
 
 def _dimension(t: Tables, s: RunSettings) -> DataFrame:
-    return reference.load_dimension(t.sheet_rows, s).checkpoint(eager=True)
+    return materialize(reference.load_dimension(t.sheet_rows, s))
 
 
 def enrich_left_join(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:

@@ -6,9 +6,12 @@ large share of all rows never lands whole in one task.
 
 from __future__ import annotations
 
+from ..functions.materialize import materialize
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
+
 
 
 def day_of(c: str = "time_interval") -> Column:
@@ -99,14 +102,15 @@ def exact_group_median(df: DataFrame, group: list[str], value: str, accuracy: in
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
     ).select(*group, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
-    with_b = df.select(*group, value).join(stats, group)
+    stats = materialize(stats)
+    with_b = df.select(*group, value).join(bounded_broadcast(stats), group)
     below = with_b.groupBy(*group).agg(F.sum((F.col(value) < F.col("_lo")).cast("long")).alias("_below"))
     band = (
         with_b.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
         .groupBy(*group, value)
         .agg(F.count(F.lit(1)).alias("_c"))
-        .join(stats.select(*group, "_n"), group)
-        .join(below, group)
+        .join(bounded_broadcast(stats.select(*group, "_n")), group)
+        .join(bounded_broadcast(below), group)
     )
     w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = band.withColumn("_upto", F.col("_below") + F.sum("_c").over(w)).withColumn(
@@ -128,7 +132,7 @@ def price_spikes(clean: DataFrame, k: float = 3.0) -> DataFrame:
     group = ["day", "region_name", "commodity_type"]
     medians = exact_group_median(priced, group, "marginal_price").withColumnRenamed("median", "day_median")
     return (
-        priced.join(medians, group)
+        priced.join(bounded_broadcast(medians), group)
         .where((F.col("day_median") > 0) & (F.col("marginal_price") > F.lit(k) * F.col("day_median")))
         .select(
             "time_interval", "resource_name", "commodity_type", "region_name", "marginal_price", "day_median",

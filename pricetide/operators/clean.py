@@ -99,9 +99,33 @@ def add_provenance(df: DataFrame, settings: RunSettings) -> DataFrame:
     )
 
 
+def valid_first_dedup(typed: DataFrame) -> DataFrame:
+    """Drop invalid lines and keep one line per key, with the validity test computed once.
+
+    Valid lines sort before invalid ones inside each key, so the winner is valid whenever
+    the key has a valid line, and invalid winners are dropped afterwards. A filter placed
+    before the window would be pushed into the file join and evaluated twice.
+    """
+    flagged = typed.withColumn("_invalid", invalid_reason().isNotNull())
+    order = [F.col("_invalid"), F.col("region_name").asc_nulls_last()] + [F.col(c).asc() for c in ARRIVAL]
+    first = Window.partitionBy(*PRICE_KEY).orderBy(*order)
+    ranked = flagged.withColumn("_rank", F.row_number().over(first))
+    return ranked.where((F.col("_rank") == 1) & ~F.col("_invalid")).drop("_rank", "_invalid")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over all cores when its scan yields fewer splits than cores.
+
+    Large inputs already have many splits and are left alone; a few-split input would
+    otherwise run the text parsing on a few cores only.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def clean_prices(lines: DataFrame, settings: RunSettings, keep_arrival: bool = False) -> DataFrame:
     """Raw feed lines to typed, decoded, deduplicated prices in the clean layout."""
-    kept = dedup_prices(drop_invalid_rows(typed_lines(lines)))
+    kept = valid_first_dedup(typed_lines(spread(lines)))
     out = add_provenance(kept, settings)
     extra = list(ARRIVAL) + ["file_id"] if keep_arrival else []
     return out.select(*CLEAN_COLUMNS, *extra)

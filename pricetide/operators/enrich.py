@@ -5,24 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
 from ..functions.text import is_blank, resource_key, strip_text
 from ..functions.time import parse_interval
 from ..settings import ATTRIBUTES, DISPLAY_NAMES, PUBLISHED_COLUMNS
 
-# Rows of the dimension above which it is joined by shuffle instead of broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast the dimension only when its row count is proven small.
-
-    The count runs on the (small, already materialised) dimension; beyond the bound
-    the join falls back to a shuffle join, where adaptive execution splits skewed keys.
-    """
-    n = dim.count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def enrich_left_join(prices: DataFrame, dim: DataFrame, broadcast_dim: bool = True) -> DataFrame:
     """Every price row with the attributes of its resource, or nulls without a match.
 

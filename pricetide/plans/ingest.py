@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ..functions.materialize import materialize
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
@@ -51,7 +52,7 @@ def ingest_lines(
 ) -> IngestResult:
     """Clean a window's lines and append the rows whose key is not yet stored."""
     fetched = window.lines.select("file_id", "line_no").distinct().count()
-    clean = clean_prices(window.lines, settings).checkpoint(eager=True)
+    clean = materialize(clean_prices(window.lines, settings))
     clean_count = clean.count()
     stored = store.read(exclude_batch=batch)
     new = new_rows_anti_join(clean, stored_near(stored, clean))

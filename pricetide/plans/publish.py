@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from ..functions.materialize import materialize
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,7 @@ def publish_run(
     stamp the metadata. The published table is written as a new version, so the job never
     overwrites what it reads.
     """
-    dim = load_dimension(sheet_rows, settings).checkpoint(eager=True)
+    dim = materialize(load_dimension(sheet_rows, settings))
     dim_rows = dim.count()
     published = publish_enriched(store.read(), dim, display=True)
     outputs.published.write(published)

@@ -18,12 +18,14 @@ The result equals running the nightly ingest day after day.
 
 from __future__ import annotations
 
+from ..functions.materialize import materialize
 from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
 from ..operators.clean import ARRIVAL, add_provenance, drop_invalid_rows, typed_lines
 from ..operators.keys import stored_key_columns
 from ..settings import CLEAN_COLUMNS, PRICE_KEY, RunSettings
@@ -55,7 +57,7 @@ def run_membership(spark: SparkSession, feed_files: DataFrame, feed_rows: DataFr
     seen = seen.where(F.col("landed_at") <= run_instant)
     latest = Window.partitionBy("run_day", "folder", "file_name").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
     current = seen.withColumn("_c", F.row_number().over(latest)).where("_c = 1").drop("_c")
-    counted = current.join(line_counts(feed_rows), "file_id", "left").fillna(0, subset=["lines"])
+    counted = current.join(bounded_broadcast(line_counts(feed_rows)), "file_id", "left").fillna(0, subset=["lines"])
     counted = counted.withColumn(
         "reason",
         F.when(F.col("byte_size") < F.lit(settings.min_file_bytes), F.lit("small")).when(F.col("lines") == 0, F.lit("no_rows")),
@@ -82,17 +84,17 @@ def run_membership(spark: SparkSession, feed_files: DataFrame, feed_rows: DataFr
 def replay_daily_runs(spark: SparkSession, feed_files: DataFrame, feed_rows: DataFrame, store: PriceStore,
                       metadata: MetadataTable | None, settings: RunSettings, first_day: date, last_day: date,
                       run_log: VersionedTable | None = None) -> ReplayResult:
-    members = run_membership(spark, feed_files, feed_rows, settings, first_day, last_day).checkpoint(eager=True)
+    members = materialize(run_membership(spark, feed_files, feed_rows, settings, first_day, last_day))
     files = members.groupBy("file_id", "file_date", "folder", "header").agg(F.min("run_day").alias("first_run"))
     lines = bind_fields(
         feed_rows.select("file_id", "line_no", *[c for c in feed_rows.columns if c not in ("file_id", "line_no")])
-        .join(files.select("file_id", "file_date", "folder", header_names("header").alias("names")), "file_id")
+        .join(bounded_broadcast(files.select("file_id", "file_date", "folder", header_names("header").alias("names"))), "file_id")
     )
     first_of_file = files.select("file_id", "first_run")
-    valid = drop_invalid_rows(typed_lines(lines)).join(first_of_file, "file_id")
+    valid = drop_invalid_rows(typed_lines(lines)).join(bounded_broadcast(first_of_file), "file_id")
     key_run = Window.partitionBy(*PRICE_KEY)
     valid = valid.withColumn("run_day", F.min("first_run").over(key_run))
-    in_run = valid.join(members.select("run_day", "file_id"), ["run_day", "file_id"], "left_semi")
+    in_run = valid.join(bounded_broadcast(members.select("run_day", "file_id")), ["run_day", "file_id"], "left_semi")
     order = [F.col("region_name").asc_nulls_last()] + [F.col(c).asc() for c in ARRIVAL]
     winners = in_run.withColumn("_r", F.row_number().over(Window.partitionBy(*PRICE_KEY).orderBy(*order))).where("_r = 1")
     stored = stored_key_columns(store.read(), strip_commodity=False).select(*PRICE_KEY)

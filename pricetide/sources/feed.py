@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.joins import bounded_broadcast
 from ..settings import FEED_FIELDS, FILE_NAME_PREFIX, FILE_NAME_SUFFIX, RAW_COLUMNS, RunSettings
 
 LINE_COLUMNS = ("file_id", "line_no", "file_date", "folder") + FEED_FIELDS
@@ -39,7 +40,7 @@ def line_counts(feed_rows: DataFrame) -> DataFrame:
 
 def admit_files(files: DataFrame, feed_rows: DataFrame, min_bytes: int = 301) -> DataFrame:
     """Each file with ``admitted`` and the first reason it is not: small, no_rows."""
-    counted = files.join(line_counts(feed_rows), "file_id", "left").fillna(0, subset=["lines"])
+    counted = files.join(bounded_broadcast(line_counts(feed_rows)), "file_id", "left").fillna(0, subset=["lines"])
     reason = (
         F.when(F.col("byte_size") < F.lit(min_bytes), F.lit("small"))
         .when(F.col("lines") == 0, F.lit("no_rows"))
@@ -129,7 +130,7 @@ def file_lines(feed_rows: DataFrame, files: DataFrame, unique: bool = True) -> D
     if unique:
         rows = rows.distinct()
     chosen = files.select("file_id", "file_date", "folder", header_names("header").alias("names"))
-    return bind_fields(rows.join(chosen, "file_id"))
+    return bind_fields(rows.join(bounded_broadcast(chosen), "file_id"))
 
 
 @dataclass
@@ -147,6 +148,7 @@ class FeedWindow:
 
 
 def admitted_files(feed_files: DataFrame, feed_rows: DataFrame, settings: RunSettings) -> DataFrame:
+    """Current files with their admission (reason) and landed line counts."""
     return admit_files(current_files(feed_files, settings.run_time), feed_rows, settings.min_file_bytes)
 
 

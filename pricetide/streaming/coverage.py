@@ -8,6 +8,7 @@ batch rewrites the same result.
 
 from __future__ import annotations
 
+from ..functions.materialize import materialize
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -60,7 +61,7 @@ def start_coverage_stream(spark: SparkSession, landing_root: str, state_root: st
         new = delivered_copies(spark, files, landing_root)
         old = state_table.read()
         merged = new if old is None else old.select(new.columns).unionByName(new)
-        merged = merged.dropDuplicates(["path"]).checkpoint(eager=True)
+        merged = materialize(merged.dropDuplicates(["path"]))
         state_table.write(merged.coalesce(1))
         sink_table.write(coverage_by_day(merged, min_bytes).coalesce(1))
 

@@ -12,7 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.enrich import bounded_broadcast, publish_enriched
+from ..functions.joins import bounded_broadcast
+from ..operators.enrich import publish_enriched
 from ..sinks.store import CLEAN_SCHEMA
 
 
