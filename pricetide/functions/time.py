@@ -48,11 +48,14 @@ def parse_interval(c: Column | str) -> Column:
 
 
 def format_timestamp(c: Column | str) -> Column:
-    """Render a naive timestamp as ``yyyy-MM-dd HH:mm:ss``; fractions are cut."""
+    """Render a naive timestamp as ``yyyy-MM-dd HH:mm:ss``; fractions are cut, null stays null."""
     ts = F.col(c) if isinstance(c, str) else c
-    return F.format_string(
-        "%04d-%02d-%02d %02d:%02d:%02d",
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts),
+    return F.when(
+        ts.isNotNull(),
+        F.format_string(
+            "%04d-%02d-%02d %02d:%02d:%02d",
+            F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts),
+        ),
     )
 
 
