@@ -605,7 +605,7 @@ def replay_daily_runs(spark: SparkSession, tables_dir: str, settings: RunSetting
     s, t = _settings(settings), Tables(spark, tables_dir)
     ws = Workspace(spark, t)
     log = VersionedTable(spark, f"{ws.root}/run_log")
-    return replay.replay_daily_runs(spark, t.feed_files, t.feed_rows, ws.store, ws.metadata, s, REPLAY_FIRST, REPLAY_LAST, log).appended
+    return replay.replay_daily_runs(spark, t.feed_files, t.feed_rows, ws.store, ws.metadata, s, REPLAY_FIRST, REPLAY_LAST, log).appended.drop("batch")
 
 
 def replay_daily_runs_sequential(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
@@ -613,7 +613,7 @@ def replay_daily_runs_sequential(spark: SparkSession, tables_dir: str, settings:
     s, t = _settings(settings), Tables(spark, tables_dir)
     ws = Workspace(spark, t)
     ingest.replay_daily_runs(spark, t.feed_files, t.feed_rows, ws.store, ws.metadata, s, REPLAY_FIRST, REPLAY_LAST)
-    return ws.store.read_batches().drop("batch")
+    return ws.store.read_batches().drop("batch", "attempt")
 
 
 def run_nightly(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None):
@@ -971,3 +971,41 @@ DROP_BLANK_ROWS_SQL = f"""
 SELECT DISTINCT book, tab_no, row_no FROM sheet_rows
 WHERE coalesce({_strip("array_to_string(list_transform(cells, lambda c: coalesce(c, '')), '')")}, '') <> ''
 """
+
+_KEPT_DAYS_SQL = _COVERAGE_SQL + """,
+walk AS (
+  SELECT day, files,
+    sum(CASE WHEN files = 0 THEN 1 ELSE 0 END) OVER (ORDER BY day DESC ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS streak
+  FROM coverage
+),
+kept AS (
+  SELECT day FROM (
+    SELECT *, max(CASE WHEN streak >= 10 THEN 1 ELSE 0 END) OVER (ORDER BY day DESC ROWS UNBOUNDED PRECEDING) AS cut FROM walk
+  ) WHERE files > 0 AND cut = 0
+)
+"""
+
+_WINDOW_LINES_SQL = (
+    "WITH " + _KEPT_DAYS_SQL + ","
+    + feed.CURRENT_LINES_SQL.replace("cur AS (", "cur_lines AS (", 1).replace("FROM cur c", "FROM cur_lines c")
+    .replace("\nlines AS (", "\nall_lines AS (")
+    + ", lines AS (SELECT * FROM all_lines WHERE file_date IN (SELECT day FROM kept))"
+)
+
+FETCH_WINDOW_SQL = _WINDOW_LINES_SQL + """
+SELECT file_id, line_no, file_date, folder, time_interval, region_name, commodity_type, resource_type,
+  marginal_price, resource_name, mkt_type
+FROM lines
+"""
+
+INCREMENTAL_INGEST_SQL = _WINDOW_LINES_SQL + "," + clean.TYPED_LINES_SQL + "," + _STORED_KEYS_SQL + """
+SELECT time_interval, region_name, commodity_type, resource_type, resource_name, marginal_price,
+  is_battery, source, source_url, ingested_at_utc
+FROM clean ANTI JOIN stored_keys USING (time_interval, resource_name, commodity_type)
+"""
+
+BACKFILL_WINDOW_SQL = _FEED_SQL + """
+SELECT file_id, line_no, file_date, folder, time_interval, region_name, commodity_type, resource_type,
+  marginal_price, resource_name, mkt_type
+FROM lines WHERE file_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'
+"""

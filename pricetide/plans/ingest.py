@@ -54,13 +54,12 @@ def ingest_lines(
     fetched = window.lines.select("file_id", "line_no").distinct().count()
     clean = materialize(clean_prices(window.lines, settings))
     clean_count = clean.count()
-    stored = store.read(exclude_batch=batch)
-    new = new_rows_anti_join(clean, stored_near(stored, clean))
+    new = new_rows_anti_join(clean, stored_near(store.read(), clean))
     appended = store.append(new, batch)
+    rows = store.read_attempt(*store.last_attempt)
     latest = latest_interval(store.read()).first()["latest"]
     if metadata is not None:
         metadata.upsert([("last_updated_utc", settings.ingested_at_text), ("last_updated_pht", settings.market_time_text)])
-    rows = store.read_batches().where(F.col("batch") == F.lit(batch)).drop("batch")
     counts = {
         "fetched": fetched,
         "clean": clean_count,
@@ -80,7 +79,8 @@ def incremental_ingest(
 ) -> IngestResult:
     """Nightly ingest: window with early stop, clean, append only unseen keys, stamp the run.
 
-    A repeat of the same run replaces its own batch, so no key is appended twice.
+    A repeat of the same run appends nothing; a rerun after an interrupted run appends
+    only the keys the interrupted attempt did not write.
     """
     window = fetch_window(spark, feed_files, feed_rows, settings, unique=False)
     return ingest_lines(spark, window, store, metadata, settings, batch_id(settings))

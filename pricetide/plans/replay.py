@@ -19,6 +19,7 @@ The result equals running the nightly ingest day after day.
 from __future__ import annotations
 
 from ..functions.materialize import materialize
+import uuid
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -103,15 +104,15 @@ def replay_daily_runs(spark: SparkSession, feed_files: DataFrame, feed_rows: Dat
         "ingested_at_utc",
         F.concat(F.date_format("run_day", "yyyy-MM-dd"), F.lit(" 23:00:00")),
     ).withColumn("batch", F.concat(F.lit("run-"), F.date_format("run_day", "yyyyMMdd"), F.lit("T230000")))
+    attempt = f"replay{uuid.uuid4().hex[:8]}"
     out = (
         stamped.select(*[F.col(c) for c in CLEAN_COLUMNS], "batch")
+        .withColumn("attempt", F.lit(attempt))
         .withColumn("interval_date", F.to_date("time_interval"))
         .repartitionByRange("batch", "time_interval")
     )
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "interval_date").parquet(
-        store.batches_path
-    )
-    appended = store.read_batches()
+    out.write.mode("append").partitionBy("batch", "attempt", "interval_date").parquet(store.batches_path)
+    appended = store.read_batches().where(F.col("attempt") == F.lit(attempt)).drop("attempt")
     per_run = appended.groupBy("batch").agg(F.count(F.lit(1)).alias("appended"))
     if run_log is not None:
         run_log.write(per_run.coalesce(1))

@@ -1,9 +1,10 @@
 """Where the jobs keep their tables.
 
 * ``PriceStore``: the append-only price table. It may start from a read-only snapshot
-  (the table as earlier runs left it); every append is one batch directory, partitioned
-  by interval date, written with overwrite of that directory only. Re-running a batch
-  therefore replaces its own earlier attempt and never duplicates it.
+  (the table as earlier runs left it); every append writes a new ``batch=/attempt=``
+  folder, partitioned by interval date, and never rewrites or deletes files. Callers
+  anti-join against everything stored, earlier attempts of the same batch included, so
+  a rerun or a replayed batch adds only what is missing and never duplicates a key.
 * ``VersionedTable``: a derived table replaced as a whole (published prices, reports,
   metadata). Each write goes to a new version directory; a commit marker written after
   the data makes it current, so readers keep seeing the old version until the new one
@@ -75,19 +76,18 @@ class PriceStore:
     spark: SparkSession
     root: str
     snapshot: str | None = None
+    last_attempt: tuple[str, str] | None = field(default=None, repr=False)
 
     @property
     def batches_path(self) -> str:
         return f"{self.root}/batches"
 
-    def read(self, exclude_batch: str | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         parts = []
         if self.snapshot:
             parts.append(conform_clean(self.spark.read.parquet(self.snapshot)))
         appended = try_read_parquet(self.spark, self.batches_path, basePath=self.batches_path)
         if appended is not None:
-            if exclude_batch is not None:
-                appended = appended.where(F.col("batch") != F.lit(exclude_batch))
             parts.append(conform_clean(appended))
         if not parts:
             return self.spark.createDataFrame([], CLEAN_SCHEMA)
@@ -99,28 +99,40 @@ class PriceStore:
     def read_batches(self) -> DataFrame:
         appended = try_read_parquet(self.spark, self.batches_path, basePath=self.batches_path)
         if appended is None:
-            return self.spark.createDataFrame([], CLEAN_SCHEMA.add("batch", T.StringType()))
+            schema = T.StructType(CLEAN_SCHEMA.fields + [T.StructField("batch", T.StringType()), T.StructField("attempt", T.StringType())])
+            return self.spark.createDataFrame([], schema)
         return appended.select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA.fields], F.col("batch").cast("string")
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_SCHEMA.fields],
+            F.col("batch").cast("string"),
+            F.col("attempt").cast("string"),
         )
 
     def append(self, rows: DataFrame, batch: str) -> int:
-        """Write ``rows`` as batch ``batch``, replacing an earlier attempt of the same batch.
+        """Append ``rows`` as a new attempt of batch ``batch``; returns the rows written.
 
-        Rows are range-partitioned by interval so each task writes few date folders.
-        Returns the number of rows written, counted from the written files' footers.
-        When there are no rows, no data file is written.
+        Rows are range-partitioned by interval so each task writes few date folders. The
+        count comes from the written files' footers. No rows means no data file.
         """
+        attempt = f"a{time.strftime('%Y%m%dT%H%M%S')}{uuid.uuid4().hex[:6]}"
+        self.last_attempt = (batch, attempt)
         out = (
             conform_clean(rows)
+            .withColumn("batch", F.lit(batch))
+            .withColumn("attempt", F.lit(attempt))
             .withColumn("interval_date", F.to_date("time_interval"))
             .repartitionByRange("time_interval")
         )
-        target = f"{self.batches_path}/batch={batch}"
-        out.write.mode("overwrite").partitionBy("interval_date").parquet(target)
-        written = try_read_parquet(self.spark, target)
+        out.write.mode("append").partitionBy("batch", "attempt", "interval_date").parquet(self.batches_path)
+        written = try_read_parquet(self.spark, self.attempt_path(batch, attempt))
         return 0 if written is None else written.count()
 
+    def attempt_path(self, batch: str, attempt: str) -> str:
+        return f"{self.batches_path}/batch={batch}/attempt={attempt}"
+
+    def read_attempt(self, batch: str, attempt: str) -> DataFrame:
+        rows = try_read_parquet(self.spark, self.attempt_path(batch, attempt))
+        return self.spark.createDataFrame([], CLEAN_SCHEMA) if rows is None else conform_clean(rows)
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)

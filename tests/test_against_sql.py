@@ -13,7 +13,7 @@ CHECKED = [
     "admit_files", "day_spine", "day_coverage", "missing_streak_cutoff", "union_days", "header_drift",
     "lowercase_columns", "dual_clock", "parse_interval", "decode_codes", "title_case", "battery_flag",
     "strip_text", "resource_key", "format_timestamp", "sanitize_for_export", "check_feed_headers",
-    "drop_blank_rows",
+    "drop_blank_rows", "fetch_window", "backfill_window",
 ]
 
 
@@ -27,3 +27,22 @@ def test_job_matches_sql(spark, sf001, con, name):
     got = spark_rows(getattr(jobs, name)(spark, sf001))
     want = duck_rows(con, getattr(jobs, f"{name.upper()}_SQL"))
     assert got == want, diff(got, want)
+
+
+def test_incremental_ingest_matches_sql(spark, sf001, con):
+    got = spark_rows(jobs.incremental_ingest(spark, sf001))
+    want = duck_rows(con, jobs.INCREMENTAL_INGEST_SQL)
+    assert got == want, diff(got, want)
+
+
+def test_repeat_ingest_appends_nothing(spark, sf001):
+    from pricetide.plans import ingest
+
+    t = jobs.Tables(spark, sf001)
+    ws = jobs.Workspace(spark, t)
+    first = ingest.incremental_ingest(spark, t.feed_files, t.feed_rows, ws.store, ws.metadata, jobs.RunSettings())
+    assert first.counts["appended"] > 0
+    again = ingest.incremental_ingest(spark, t.feed_files, t.feed_rows, ws.store, ws.metadata, jobs.RunSettings())
+    assert again.counts["appended"] == 0
+    assert again.appended.count() == 0
+    assert ws.store.read().count() == t.stored_prices.count() + first.counts["appended"]

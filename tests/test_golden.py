@@ -136,7 +136,7 @@ def test_incremental_append_cases(spark):
     g1 = cleaned(spark, files, rows)
     empty_store = store_with(spark, None)
     assert empty_store.append(keys.new_rows_anti_join(g1, empty_store.read()), "run1") == 4
-    assert empty_store.append(keys.new_rows_anti_join(g1, empty_store.read(exclude_batch="run2")), "run2") == 0
+    assert empty_store.append(keys.new_rows_anti_join(g1, empty_store.read()), "run1") == 0
 
     stored = store_with(spark, g1)
     revised = g1.where("resource_name = 'ALPHA_G01' AND region_name = 'Luzon'").withColumn("marginal_price", F.lit(99.0))
