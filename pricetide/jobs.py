@@ -106,9 +106,18 @@ def _window_output(lines: DataFrame) -> DataFrame:
     return lines.select("file_id", "line_no", "file_date", "folder", *FEED_FIELDS)
 
 
+def _write_coverage(spark: SparkSession, window: feed.FeedWindow) -> None:
+    """Day coverage report of a scan window (found or missing, reason, cut days)."""
+    report = VersionedTable(spark, f"{new_workspace(spark, 'reports')}/day_coverage")
+    report.write(window.coverage.coalesce(1))
+
+
 def fetch_window(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """Lines of the look-back window; writes the day coverage report, cut days marked."""
     s, t = _settings(settings), Tables(spark, tables_dir)
-    return _window_output(feed.fetch_window(spark, t.feed_files, t.feed_rows, s).lines)
+    window = feed.fetch_window(spark, t.feed_files, t.feed_rows, s)
+    _write_coverage(spark, window)
+    return _window_output(window.lines)
 
 
 BACKFILL = dict(start_day=date(2025, 10, 1), end_day=date(2025, 12, 31))
@@ -121,8 +130,11 @@ def _backfill_settings(settings: RunSettings | None) -> RunSettings:
 
 
 def backfill_window(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """Lines of a fixed date range; writes the range's day coverage report."""
     s, t = _backfill_settings(settings), Tables(spark, tables_dir)
-    return _window_output(feed.backfill_window(spark, t.feed_files, t.feed_rows, s).lines)
+    window = feed.backfill_window(spark, t.feed_files, t.feed_rows, s)
+    _write_coverage(spark, window)
+    return _window_output(window.lines)
 
 
 def union_days(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
@@ -177,19 +189,18 @@ def drop_invalid_rows(spark: SparkSession, tables_dir: str, settings: RunSetting
 
 
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
-    return clean.quarantine_invalid_rows(_typed(spark, Tables(spark, tables_dir), _settings(settings))).select(
-        "file_id", "line_no", "reason"
-    )
-
-
-def quarantine_with_cells(spark: SparkSession, tables_dir: str, out_path: str, settings: RunSettings | None = None) -> DataFrame:
-    """Write the quarantined lines with their raw cells to ``out_path`` and return them."""
+    """Lines cleaning drops with the first failing rule; written with their raw cells."""
     s, t = _settings(settings), Tables(spark, tables_dir)
     raw = feed.admitted_lines(t.feed_files, t.feed_rows, s)
-    bad = clean.quarantine_invalid_rows(clean.typed_lines(raw)).select("file_id", "line_no", "reason")
-    out = bad.join(raw, ["file_id", "line_no"])
-    out.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    raw = raw.withColumns({f"raw_{f}": F.col(f) for f in FEED_FIELDS})
+    typed = clean.typed_lines(raw, keep=FEED_FIELDS_RAW)
+    bad = clean.quarantine_invalid_rows(typed)
+    table = VersionedTable(spark, f"{new_workspace(spark, 'reports')}/quarantine")
+    table.write(bad.select("file_id", "line_no", "file_date", "folder", "reason", *FEED_FIELDS_RAW))
+    return table.read().select("file_id", "line_no", "reason")
+
+
+FEED_FIELDS_RAW = tuple(f"raw_{f}" for f in FEED_FIELDS)
 
 
 def dedup_prices(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:

@@ -66,9 +66,23 @@ def ingest_lines(
         "appended": appended,
         "latest_stored_interval": latest,
     }
+    log_run(spark, store, settings, batch, counts, window.stopped_at())
     return IngestResult(batch, rows, window, counts)
 
 
+RUN_LOG_SCHEMA = (
+    "batch STRING, run_time_utc STRING, end_day DATE, stopped_at DATE, fetched BIGINT, clean BIGINT, "
+    "appended BIGINT, latest_stored_interval TIMESTAMP_NTZ"
+)
+
+
+def log_run(spark: SparkSession, store: PriceStore, settings: RunSettings, batch: str, counts: dict, stopped_at) -> None:
+    """Append the run's counts (one row) to the store's run log."""
+    row = (batch, settings.ingested_at_text, settings.end_day, stopped_at, counts["fetched"], counts["clean"],
+           counts["appended"], counts["latest_stored_interval"])
+    spark.createDataFrame([row], RUN_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store.root}/run_log")
+
+
 def incremental_ingest(
     spark: SparkSession,
     feed_files: DataFrame,
