@@ -14,7 +14,7 @@ from ..operators.clean import clean_prices
 from ..operators.keys import latest_interval, new_rows_anti_join
 from ..settings import RunSettings
 from ..sinks.metadata import MetadataTable
-from ..sinks.store import PriceStore
+from ..sinks.store import PriceStore, try_read_parquet
 from ..sources.feed import FeedWindow, backfill_window, fetch_window
 
 
@@ -57,7 +57,7 @@ def ingest_lines(
     new = new_rows_anti_join(clean, stored_near(store.read(), clean))
     appended = store.append(new, batch)
     rows = store.read_attempt(*store.last_attempt)
-    latest = latest_interval(store.read()).first()["latest"]
+    latest = latest_stored(spark, store, rows)
     if metadata is not None:
         metadata.upsert([("last_updated_utc", settings.ingested_at_text), ("last_updated_pht", settings.market_time_text)])
     counts = {
@@ -70,6 +70,23 @@ def ingest_lines(
     return IngestResult(batch, rows, window, counts)
 
 
+def latest_stored(spark: SparkSession, store: PriceStore, appended: DataFrame):
+    """Latest stored interval after a run, without rescanning the whole table each night.
+
+    The previous run's figure (run log) combined with the rows just appended; only the
+    first run of a store scans it. Blank-key rows are never appended, so the combination
+    equals the maximum over the complete keys.
+    """
+    log = try_read_parquet(spark, f"{store.root}/run_log")
+    new = appended.agg(F.max("time_interval").alias("m")).first()["m"]
+    if log is None:
+        old = latest_interval(store.read()).first()["latest"]
+    else:
+        old = log.agg(F.max("latest_stored_interval").alias("m")).first()["m"]
+    known = [v for v in (old, new) if v is not None]
+    return max(known) if known else None
+
+
 RUN_LOG_SCHEMA = (
     "batch STRING, run_time_utc STRING, end_day DATE, stopped_at DATE, fetched BIGINT, clean BIGINT, "
     "appended BIGINT, latest_stored_interval TIMESTAMP_NTZ"
