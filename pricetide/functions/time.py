@@ -15,10 +15,6 @@ _US = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).try_cast("int")
-
-
 def parse_interval(c: Column | str) -> Column:
     """Parse interval text into a naive timestamp, or null when unreadable.
 
@@ -34,15 +30,18 @@ def parse_interval(c: Column | str) -> Column:
         text.rlike(_ISO),
         F.try_make_timestamp_ntz(at(1, 4), at(6, 2), at(9, 2), at(12, 2), at(15, 2), at(18, 2)),
     )
-    h12 = _part(text, _US, 4)
-    pm = F.upper(F.regexp_extract(text, _US, 7)) == F.lit("PM")
+    # Fields of M/d/yyyy h:mm:ss a from one split: month, day, year, hour, minute, second, AM/PM.
+    parts = F.split(text, "[/ :]")
+
+    def field(i: int) -> Column:
+        return F.get(parts, i).try_cast("int")
+
+    h12 = field(3)
+    pm = F.upper(F.get(parts, 6)) == F.lit("PM")
     hour = F.when((h12 >= 1) & (h12 <= 12), (h12 % 12) + F.when(pm, 12).otherwise(0))
     us = F.when(
         text.rlike(_US),
-        F.try_make_timestamp_ntz(
-            _part(text, _US, 3), _part(text, _US, 1), _part(text, _US, 2),
-            hour, _part(text, _US, 5), _part(text, _US, 6),
-        ),
+        F.try_make_timestamp_ntz(field(2), field(0), field(1), hour, field(4), field(5)),
     )
     return F.coalesce(iso, us)
 

@@ -113,19 +113,9 @@ def valid_first_dedup(typed: DataFrame) -> DataFrame:
     return ranked.where((F.col("_rank") == 1) & ~F.col("_invalid")).drop("_rank", "_invalid")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame over all cores when its scan yields fewer splits than cores.
-
-    Large inputs already have many splits and are left alone; a few-split input would
-    otherwise run the text parsing on a few cores only.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def clean_prices(lines: DataFrame, settings: RunSettings, keep_arrival: bool = False) -> DataFrame:
     """Raw feed lines to typed, decoded, deduplicated prices in the clean layout."""
-    kept = valid_first_dedup(typed_lines(spread(lines)))
+    kept = valid_first_dedup(typed_lines(lines))
     out = add_provenance(kept, settings)
     extra = list(ARRIVAL) + ["file_id"] if keep_arrival else []
     return out.select(*CLEAN_COLUMNS, *extra)

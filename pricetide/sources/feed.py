@@ -113,6 +113,16 @@ def missing_streak_cutoff(coverage: DataFrame, missing_limit: int, partition: li
     )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over all cores when its scan yields fewer splits than cores.
+
+    Large inputs already have many splits and are left alone; a few-split input would
+    otherwise run the per-line text work on a few cores only.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def bind_fields(lines: DataFrame) -> DataFrame:
     """Null every field whose name the file's header lacks (``names`` column)."""
     fields = [F.when(F.array_contains("names", f), F.col(f)).alias(f) for f in FEED_FIELDS]
@@ -129,6 +139,8 @@ def file_lines(feed_rows: DataFrame, files: DataFrame, unique: bool = True) -> D
     rows = feed_rows.select("file_id", "line_no", *FEED_FIELDS)
     if unique:
         rows = rows.distinct()
+    else:
+        rows = spread(rows)
     chosen = files.select("file_id", "file_date", "folder", header_names("header").alias("names"))
     return bind_fields(rows.join(bounded_broadcast(chosen), "file_id"))
 
