@@ -1020,3 +1020,132 @@ SELECT file_id, line_no, file_date, folder, time_interval, region_name, commodit
   marginal_price, resource_name, mkt_type
 FROM lines WHERE file_date BETWEEN DATE '2025-10-01' AND DATE '2025-12-31'
 """
+
+
+# Plant reference in DuckDB: header cells normalised and mapped to canonical names; each
+# canonical column is its first occurrence in the header (later repeats get suffixes).
+def _normalize_sql(c: str) -> str:
+    slug = f"regexp_replace(regexp_replace(lower({c}), '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g')"
+    return f"CASE WHEN {slug} = '' THEN 'col' ELSE {slug} END"
+
+
+def _alias_sql(n: str) -> str:
+    from .settings import REFERENCE_ALIASES
+
+    arms = " ".join(
+        f"WHEN {n} IN ({', '.join(repr(a) for a in aliases)}) THEN '{canonical}'"
+        for canonical, aliases in REFERENCE_ALIASES.items()
+    )
+    return f"CASE {arms} ELSE {n} END"
+
+
+_SIX = "['resource_name', 'plant_name', 'unit_generator', 'location', 'fuel', 'operator_owner']"
+
+_REFERENCE_SQL = f"""
+grid AS (
+  SELECT DISTINCT book, tab_no, tab, row_no, list_transform(cells, lambda c: coalesce(c, '')) AS cells FROM sheet_rows
+),
+first_rows AS (
+  SELECT * FROM grid QUALIFY row_number() OVER (PARTITION BY book, tab_no ORDER BY row_no) <= 10
+),
+canon AS (
+  SELECT *, list_transform(cells, lambda c: {_alias_sql(_normalize_sql('c'))}) AS names FROM first_rows
+),
+scored AS (
+  SELECT *, CAST(len(list_distinct(list_filter(names, lambda n: list_contains({_SIX}, n)))) AS INTEGER) AS score FROM canon
+),
+best_rows AS (
+  SELECT * FROM scored QUALIFY row_number() OVER (PARTITION BY book, tab_no ORDER BY score DESC, row_no) = 1
+),
+best_tabs AS (
+  SELECT * FROM best_rows QUALIFY row_number() OVER (PARTITION BY book ORDER BY score DESC, tab_no) = 1
+),
+ref_rows AS (
+  SELECT g.row_no, g.cells, b.names
+  FROM grid g JOIN best_tabs b ON g.book = b.book AND g.tab_no = b.tab_no AND g.row_no > b.row_no
+  WHERE b.book = 'plant_reference'
+    AND coalesce({_strip("array_to_string(g.cells, '')")}, '') <> ''
+),
+ref_fields AS (
+  SELECT row_no,
+    {', '.join(f"{_strip(f'coalesce(cells[list_position(names, {c!r})], {chr(39)}{chr(39)})')} AS {c}" for c in DIM_COLUMNS)}
+  FROM ref_rows
+),
+ref_keyed AS (
+  SELECT *, {_key('resource_name')} AS resource_key FROM ref_fields WHERE {_key('resource_name')} <> ''
+),
+dim AS (
+  SELECT * FROM ref_keyed QUALIFY row_number() OVER (PARTITION BY resource_key ORDER BY row_no) = 1
+)
+"""
+
+HEADER_SCORE_SQL = "WITH " + _REFERENCE_SQL + "SELECT book, tab_no, row_no, score FROM scored"
+
+BEST_HEADER_ROW_SQL = "WITH " + _REFERENCE_SQL + """
+SELECT book, tab_no, tab, row_no AS header_row_no, score FROM best_rows
+"""
+
+BEST_TAB_SQL = "WITH " + _REFERENCE_SQL + "SELECT book, tab_no, tab, score, score >= 4 AS ok FROM best_tabs"
+
+LOAD_DIMENSION_SQL = "WITH " + _REFERENCE_SQL + f"""
+SELECT resource_key, {', '.join(DIM_COLUMNS)} FROM dim
+"""
+
+DEDUP_DIMENSION_SQL = "WITH " + _REFERENCE_SQL + "SELECT resource_key, row_no FROM dim"
+
+DIMENSION_CONFLICTS_SQL = "WITH " + _REFERENCE_SQL + """
+SELECT resource_key, count(*) AS copies, min(row_no) AS kept_row_no,
+  count(DISTINCT (plant_name, unit_generator, location, fuel, operator_owner)) > 1 AS differing
+FROM ref_keyed GROUP BY resource_key HAVING count(*) >= 2
+"""
+
+_ENRICHED_SQL = "WITH " + _REFERENCE_SQL + f""",
+enriched AS (
+  SELECT p.*, d.plant_name, d.unit_generator, d.location, d.fuel, d.operator_owner
+  FROM stored_prices p LEFT JOIN dim d ON {_key('p.resource_name')} = d.resource_key
+),
+published AS (
+  SELECT p.time_interval, {_strip('p.resource_name')} AS resource_name, coalesce(d.plant_name, '') AS plant_name,
+    p.marginal_price, coalesce(d.unit_generator, '') AS unit_generator, coalesce(d.fuel, '') AS fuel,
+    p.commodity_type, coalesce(d.operator_owner, '') AS operator_owner, p.region_name,
+    coalesce(d.location, '') AS location, p.ingested_at_utc, p.source, p.source_url
+  FROM stored_prices p LEFT JOIN dim d ON {_key(_strip('p.resource_name'))} = d.resource_key
+),
+incomplete AS (
+  SELECT * FROM published
+  WHERE {' OR '.join(f"{_strip(c)} = ''" for c in ('plant_name', 'unit_generator', 'fuel', 'operator_owner', 'location'))}
+)
+"""
+
+ENRICH_LEFT_JOIN_SQL = _ENRICHED_SQL + """
+SELECT time_interval, region_name, commodity_type, resource_type, resource_name, marginal_price, is_battery,
+  source, source_url, ingested_at_utc, plant_name, unit_generator, location, fuel, operator_owner
+FROM enriched
+"""
+
+FILL_BLANK_ATTRIBUTES_SQL = _ENRICHED_SQL + """
+SELECT time_interval, region_name, commodity_type, resource_type, resource_name, marginal_price, is_battery,
+  source, source_url, ingested_at_utc, coalesce(plant_name, '') AS plant_name, coalesce(unit_generator, '') AS unit_generator,
+  coalesce(location, '') AS location, coalesce(fuel, '') AS fuel, coalesce(operator_owner, '') AS operator_owner
+FROM enriched
+"""
+
+PUBLISH_ENRICHED_SQL = _ENRICHED_SQL + "SELECT * FROM published"
+
+INCOMPLETE_ROWS_SQL = _ENRICHED_SQL + "SELECT time_interval, resource_name, commodity_type FROM incomplete"
+
+UNMATCHED_RESOURCES_SQL = _ENRICHED_SQL + "SELECT DISTINCT resource_name FROM incomplete"
+
+UNMATCHED_TOP50_SQL = _ENRICHED_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY resource_name) AS INTEGER) AS rank, resource_name
+FROM (SELECT DISTINCT resource_name FROM incomplete) ORDER BY resource_name LIMIT 50
+"""
+
+UNPRICED_RESOURCES_SQL = "WITH " + _REFERENCE_SQL + f"""
+SELECT resource_key, resource_name FROM dim
+WHERE resource_key NOT IN (SELECT {_key('resource_name')} FROM stored_prices)
+"""
+
+NORMALIZE_COLUMNS_SQL = "WITH " + _REFERENCE_SQL + f"""
+SELECT book, tab_no, row_no, list_transform(cells, lambda c: {_normalize_sql('c')}) AS names FROM first_rows
+"""

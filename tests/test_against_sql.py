@@ -14,6 +14,9 @@ CHECKED = [
     "lowercase_columns", "dual_clock", "parse_interval", "decode_codes", "title_case", "battery_flag",
     "strip_text", "resource_key", "format_timestamp", "sanitize_for_export", "check_feed_headers",
     "drop_blank_rows", "fetch_window", "backfill_window",
+    "header_score", "best_header_row", "best_tab", "load_dimension", "dedup_dimension", "dimension_conflicts",
+    "enrich_left_join", "fill_blank_attributes", "publish_enriched", "incomplete_rows", "unmatched_resources",
+    "unmatched_top50", "unpriced_resources", "normalize_columns",
 ]
 
 
