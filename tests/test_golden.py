@@ -253,3 +253,34 @@ def test_export_cleanup(spark):
     )
     got = [tuple(r) for r in sanitize_for_export(df).collect()]
     assert got == [("2026-01-05 00:05:00", "", None, False), ("", "x", None, True), ("2026-01-05 00:00:00", "y", 0.0, False)]
+
+
+def test_export_round_trip_keeps_awkward_text(spark):
+    from pricetide.plans.publish import export_csv, read_export
+    from pricetide.settings import PUBLISHED_COLUMNS, DISPLAY_NAMES
+
+    # Made-up published rows whose text holds commas, quotes, line breaks and outer spaces.
+    cols = ", ".join(
+        f"`{DISPLAY_NAMES.get(c, c)}` {'TIMESTAMP_NTZ' if c == 'time_interval' else 'DOUBLE' if c == 'marginal_price' else 'STRING'}"
+        for c in PUBLISHED_COLUMNS
+    )
+    awkward = ['Plant, "North"', "two\nlines", " padded ", ""]
+    rows = []
+    for i, text in enumerate(awkward):
+        values = []
+        for c in PUBLISHED_COLUMNS:
+            if c == "time_interval":
+                values.append(datetime(2026, 1, 5, 0, 5, 0, 900000))
+            elif c == "marginal_price":
+                values.append([0.0, float("nan"), 1.5, None][i])
+            else:
+                values.append(text if c == "plant_name" else f"{c}{i}")
+        rows.append(tuple(values))
+    df = spark.createDataFrame(rows, cols)
+    path = f"{new_workspace(spark, 'tests')}/export"
+    assert export_csv(df, path)
+    back = read_export(spark, path).orderBy("resource_name").collect()
+    assert [r.plant_name for r in back] == awkward
+    assert [r.marginal_price for r in back] == ["0.0", "", "1.5", ""]
+    assert {r.time_interval for r in back} == {"2026-01-05 00:05:00"}
+    assert not export_csv(df.limit(0), f"{path}-empty")
