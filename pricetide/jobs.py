@@ -205,7 +205,7 @@ FEED_FIELDS_RAW = tuple(f"raw_{f}" for f in FEED_FIELDS)
 
 def dedup_prices(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
     typed = _typed(spark, Tables(spark, tables_dir), _settings(settings), unique=False)
-    return clean.dedup_prices(clean.drop_invalid_rows(typed)).select(*PRICE_KEY, "file_id", "line_no")
+    return clean.valid_first_dedup(typed).select(*PRICE_KEY, "file_id", "line_no")
 
 
 def key_conflicts(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:

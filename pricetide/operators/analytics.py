@@ -104,13 +104,20 @@ def exact_group_median(df: DataFrame, group: list[str], value: str, accuracy: in
     ).select(*group, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
     stats = materialize(stats)
     with_b = df.select(*group, value).join(bounded_broadcast(stats), group)
-    below = with_b.groupBy(*group).agg(F.sum((F.col(value) < F.col("_lo")).cast("long")).alias("_below"))
-    band = (
-        with_b.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-        .groupBy(*group, value)
+    # One pass: values below the bracket collapse into one counted row per group, values
+    # inside it are counted per distinct value, values above it are dropped.
+    below_flag = F.col(value) < F.col("_lo")
+    buckets = (
+        with_b.where(F.col(value) <= F.col("_hi"))
+        .groupBy(*group, below_flag.alias("_is_below"), F.when(~below_flag, F.col(value)).alias(value))
         .agg(F.count(F.lit(1)).alias("_c"))
+    )
+    below = buckets.where("_is_below").select(*group, F.col("_c").alias("_below"))
+    band = (
+        buckets.where(~F.col("_is_below")).drop("_is_below")
         .join(bounded_broadcast(stats.select(*group, "_n")), group)
-        .join(bounded_broadcast(below), group)
+        .join(below, group, "left")
+        .fillna(0, subset=["_below"])
     )
     w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     ranked = band.withColumn("_upto", F.col("_below") + F.sum("_c").over(w)).withColumn(
