@@ -1149,3 +1149,33 @@ WHERE resource_key NOT IN (SELECT {_key('resource_name')} FROM stored_prices)
 NORMALIZE_COLUMNS_SQL = "WITH " + _REFERENCE_SQL + f"""
 SELECT book, tab_no, row_no, list_transform(cells, lambda c: {_normalize_sql('c')}) AS names FROM first_rows
 """
+
+_LAYOUT_SQL = f"""
+price_grid AS (
+  SELECT DISTINCT book, tab_no, tab, row_no, list_transform(cells, lambda c: coalesce(c, '')) AS cells
+  FROM sheet_rows WHERE book = 'price_store'
+),
+first_row AS (
+  SELECT * FROM price_grid QUALIFY row_number() OVER (PARTITION BY book, tab_no ORDER BY row_no) = 1
+),
+layouts AS (
+  SELECT book, tab_no, tab,
+    CASE
+      WHEN list_has_all(list_transform(cells, lambda c: {_normalize_sql('c')}),
+                        ['time_interval', 'region_name', 'commodity_type', 'resource_name', 'marginal_price']) THEN 'HEADER'
+      WHEN len(cells) = 10 THEN 'CLEAN'
+      WHEN len(cells) = 13 AND lower({_strip('cells[11]')}) = 'mktop' AND starts_with(lower({_strip('cells[12]')}), 'http') THEN 'LEGACY'
+      WHEN len(cells) = 13 THEN 'PUBLISHED'
+      ELSE 'ERROR' END AS layout
+  FROM first_row
+)
+"""
+
+REPAIR_HEADER_SQL = "WITH " + _LAYOUT_SQL + "SELECT book, tab_no, tab, layout FROM layouts"
+
+FIT_ROW_WIDTH_SQL = "WITH " + _LAYOUT_SQL + """
+SELECT g.book, g.tab_no, g.row_no,
+  list_resize(g.cells, CASE WHEN l.layout = 'CLEAN' THEN 10 ELSE 13 END, '') AS cells
+FROM price_grid g JOIN layouts l USING (book, tab_no)
+WHERE l.layout IN ('CLEAN', 'LEGACY', 'PUBLISHED')
+"""

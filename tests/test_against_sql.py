@@ -16,7 +16,7 @@ CHECKED = [
     "drop_blank_rows", "fetch_window", "backfill_window",
     "header_score", "best_header_row", "best_tab", "load_dimension", "dedup_dimension", "dimension_conflicts",
     "enrich_left_join", "fill_blank_attributes", "publish_enriched", "incomplete_rows", "unmatched_resources",
-    "unmatched_top50", "unpriced_resources", "normalize_columns",
+    "unmatched_top50", "unpriced_resources", "normalize_columns", "repair_header", "fit_row_width",
 ]
 
 
