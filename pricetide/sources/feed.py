@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.joins import bounded_broadcast
+from ..functions.materialize import materialize
 from ..settings import FEED_FIELDS, FILE_NAME_PREFIX, FILE_NAME_SUFFIX, RAW_COLUMNS, RunSettings
 
 LINE_COLUMNS = ("file_id", "line_no", "file_date", "folder") + FEED_FIELDS
@@ -160,8 +161,12 @@ class FeedWindow:
 
 
 def admitted_files(feed_files: DataFrame, feed_rows: DataFrame, settings: RunSettings) -> DataFrame:
-    """Current files with their admission (reason) and landed line counts."""
-    return admit_files(current_files(feed_files, settings.run_time), feed_rows, settings.min_file_bytes)
+    """Current files with their admission (reason) and landed line counts.
+
+    One row per file, materialised once: the line counts scan ``feed_rows`` and are
+    reused by the size check, the coverage report and the line scan.
+    """
+    return materialize(admit_files(current_files(feed_files, settings.run_time), feed_rows, settings.min_file_bytes))
 
 
 def fetch_window(
