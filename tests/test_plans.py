@@ -7,6 +7,7 @@ import re
 from pricetide import jobs
 from pricetide.operators import enrich, keys
 from pricetide.plans.ingest import stored_near
+from pricetide.sources import feed
 
 
 def plan_of(df, capsys) -> str:
@@ -18,15 +19,21 @@ def plan_of(df, capsys) -> str:
 def test_cleaning_runs_without_python(spark, sf0001, capsys):
     plan = plan_of(jobs.clean_prices(spark, sf0001), capsys)
     assert not re.search(r"BatchEvalPython|ArrowEvalPython|PythonUDF|FlatMapGroupsInPandas", plan)
+
+
+def test_catalog_scan_pushes_the_run_time_cut(spark, sf0001, capsys):
+    t = jobs.Tables(spark, sf0001)
+    catalog = feed.admit_files(feed.current_files(t.feed_files, jobs.RunSettings().run_time), t.feed_rows)
+    plan = plan_of(catalog, capsys)
     assert "LessThanOrEqual(landed_at" in plan
+    assert re.search(r"ReadSchema: struct<file_id:bigint>", plan)
 
 
 def test_feed_scan_reads_only_needed_columns(spark, sf0001, capsys):
     plan = plan_of(jobs.clean_prices(spark, sf0001), capsys)
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
-    feed_files_scans = [s for s in schemas if "landed_at" in s]
-    assert feed_files_scans and all("byte_size" in s for s in feed_files_scans)
-    assert all("c_" not in s for s in schemas)
+    line_scans = [s for s in schemas if "marginal_price" in s]
+    assert line_scans and all("landed_at" not in s and "header" not in s for s in line_scans)
 
 
 def test_dimension_join_is_broadcast(spark, sf0001, capsys):
