@@ -9,13 +9,15 @@ is kept. The steps:
    a bucket. At the default threshold a linked pair misses all 24 bands of five samples
    with a probability below one in a million.
 3. Classes in buckets get an odd sketch: every further MinHash sample flips one bit, so the
-   exclusive or of two sketches counts the samples that differ. It rules out the pairs
-   that are clearly less similar.
+   exclusive or of two sketches counts the samples that differ. A second bitmap does the
+   same with the whole set: its differing bits never outnumber the shingles that only one
+   of the two has. Together they rule out nearly all pairs below the threshold.
 4. The exact similarity on whole shingle sets confirms each remaining pair.
 
-A bucket of thousands of similar classes is never expanded into all pairs. First each class
-is compared with its closest bucket leader, which joins nearly all of them. Only classes
-that are still apart from their bucket's leader are then compared with the bucket's others.
+A bucket of thousands of similar classes is never expanded into all pairs. In a few rounds
+each class is compared with one leader per bucket, drawn anew each time, which joins nearly
+all that belong together. Only pairs that are then still in different components are
+compared one by one, each in the first bucket that it shares.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from .words import Block, blocks, mix, powers, segment_reduce
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 24, 5
+LEADER_ROUNDS = 3
 SKETCH_SAMPLES, SKETCH_BITS = 384, 1024
 # A factor for each place in a shingle, so that the order of its words matters.
 _PLACE = powers(0xD6E8FEB86659FD93, SHINGLE_WORDS + 1)[1:]
@@ -114,14 +117,17 @@ def _sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bit = mix(samples + np.arange(1, SKETCH_SAMPLES + 1, dtype=np.uint64)[:, None]) % np.uint64(SKETCH_BITS)
             flips = np.bincount((bit.astype(np.int64) + np.arange(block.n) * SKETCH_BITS).ravel(), minlength=block.n * SKETCH_BITS)
             sketch = np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+            parity = np.packbits(np.array([np.bincount((s % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1 for s in sets], np.uint8)).view(np.int64)
+            longs = np.arange(block.n + 1, dtype=np.int32) * (SKETCH_BITS // 64)
             ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(set_ids.view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(block.n + 1, dtype=np.int32) * (SKETCH_BITS // 64), sketch),
+                    pa.ListArray.from_arrays(longs, sketch),
+                    pa.ListArray.from_arrays(longs, parity),
                     pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64)),
                 ],
-                ["id", "sketch", "shingles"],
+                ["id", "sketch", "parity", "shingles"],
             )
 
 
@@ -136,8 +142,17 @@ def sketch_limit(threshold: float) -> int:
     return math.ceil(bits + 2.5 * math.sqrt(bits / 2))
 
 
-def _differing_bits(a: str, b: str) -> F.Column:
-    return F.expr(" + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(SKETCH_BITS // 64)))
+def _differing_bits(bitmap: str, a: str = "a", b: str = "b") -> F.Column:
+    return F.expr(" + ".join(f"bit_count({a}.{bitmap}[{i}] ^ {b}.{bitmap}[{i}])" for i in range(SKETCH_BITS // 64)))
+
+
+def _may_link(percent: int) -> F.Column:
+    """Whether the bitmaps in the structs ``a`` and ``b`` allow the similarity.
+
+    At similarity s at most (1 - s) / (1 + s) of both sets' shingles belong to only one.
+    """
+    unshared = (100 + percent) * _differing_bits("parity") <= (100 - percent) * (F.col("a.size") + F.col("b.size"))
+    return unshared & (_differing_bits("sketch") <= sketch_limit(percent / 100))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -163,43 +178,41 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
     signed = work.write(texts.mapInArrow(_signatures, "doc_id long, row long, n_shingles long, set_id long, bands array<long>"), "signatures")
 
     classes = signed.filter("n_shingles > 0").groupBy(F.col("set_id").alias("id")).agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("row", "bands")).alias("one"))
-    members = classes.select("id", "one.row", F.explode("one.bands").alias("bucket"))
-    members = work.write(members, "banded")
-    leaders = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id"), "id"))["id"].alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    members = work.write(members.join(leaders, "bucket"), "members")
+    members = work.write(classes.select("id", "one.row", F.posexplode("one.bands").alias("band", "bucket")), "banded")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
+    members = work.write(members.join(shared, "bucket"), "members")
     work.drop("banded")
 
     met = members.select("row").distinct()
-    sets = work.write(texts.join(met, "row", "left_semi").mapInArrow(_sketches, "id long, sketch array<long>, shingles array<long>").dropDuplicates(["id"]), "sets")
-    sketches = sets.select("id", "sketch")
-    limit = sketch_limit(percent / 100)
-    far = _differing_bits("sketch_a", "sketch_b")
-
-    closest = (
-        members.filter("id != leader").select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct()
-        .join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-        .select("a", "b", far.alias("far")).filter(F.col("far") <= limit)
-        .groupBy("a").agg(F.min(F.struct("far", "b"))["b"].alias("b"))
-    )
-    joined = connected_components(_confirmed(closest, sets, percent), work, "joined")
-
-    # Pairs of a bucket that are not connected yet: at least one is apart from the leader.
-    def labelled(df: DataFrame, column: str, label: str) -> DataFrame:
-        return df.join(joined.toDF(column, label), column, "left").withColumn(label, F.coalesce(label, column))
-
-    placed = labelled(labelled(members.drop("row"), "id", "part"), "leader", "leading")
-    unsettled = placed.groupBy("bucket").agg(F.max(F.col("part") != F.col("leading")).alias("open")).filter("open").select("bucket")
-    placed = work.write(placed.join(unsettled, "bucket").join(sketches, "id"), "placed")
-    apart = placed.filter("part != leading").select("bucket", F.col("id").alias("a"), F.col("part").alias("part_a"), F.col("sketch").alias("sketch_a"))
-    others = placed.select("bucket", F.col("id").alias("b"), F.col("part").alias("part_b"), "leading", F.col("sketch").alias("sketch_b"))
-    once = (F.col("part_b") == F.col("leading")) | (F.col("a") < F.col("b"))
-    rest = apart.join(others, "bucket").filter((F.col("part_a") != F.col("part_b")) & once & (far <= limit)).select("a", "b").distinct()
-    parts = connected_components(joined.toDF("a", "b").unionByName(_confirmed(rest, sets, percent)), work, "parts")
+    sets = work.write(texts.join(met, "row", "left_semi").mapInArrow(_sketches, "id long, sketch array<long>, parity array<long>, shingles array<long>").dropDuplicates(["id"]), "sets")
+    bitmaps = sets.select("id", F.struct("id", "sketch", "parity", F.size("shingles").alias("size")).alias("bitmaps"))
+
+    apart, parts = members.select("id", "band", "bucket", F.col("id").alias("part")), None
+    for turn in range(LEADER_ROUNDS):
+        leaders = apart.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "part")).alias("leader"))
+        pairs = apart.join(leaders, "bucket").filter("part != leader.part").select("id", F.col("leader.id").alias("leader")).distinct()
+        closest = (
+            pairs.join(bitmaps.toDF("id", "a"), "id").join(bitmaps.toDF("leader", "b"), "leader").filter(_may_link(percent))
+            .groupBy(F.col("id").alias("a")).agg(F.min(F.struct(_differing_bits("parity"), "leader"))["leader"].alias("b"))
+        )
+        links = _confirmed(closest, sets, percent)
+        parts = connected_components(links if parts is None else links.unionByName(parts.toDF("a", "b")), work, f"parts_{turn}")
+        placed = apart.drop("part").join(parts.withColumnRenamed("component", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
+        mixed = placed.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low != high").select("bucket")
+        apart = work.write(placed.join(mixed, "bucket").select("id", "band", "bucket", "part"), f"apart_{turn}")
+
+    bands = classes.select("id", "one.bands")
+    apart = work.write(apart.join(bitmaps, "id").join(bands, "id").select("bucket", "band", F.struct("part", "bands", "bitmaps.*").alias("a")), "apart")
+    met_before = F.exists(F.sequence(F.lit(0), F.col("band")), lambda k: (k < F.col("band")) & (F.get("a.bands", k) == F.get("b.bands", k)))
+    rest = apart.join(apart.select("bucket", F.col("a").alias("b")), "bucket")
+    rest = rest.filter((F.col("a.id") < F.col("b.id")) & (F.col("a.part") != F.col("b.part")) & _may_link(percent) & ~met_before)
+    links = _confirmed(rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), sets, percent)
+    parts = connected_components(links.unionByName(parts.toDF("a", "b")), work, "parts")
 
     labels = classes.select("id", "doc_id").join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
     named = labels.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     labels = work.write(labels.join(named, "component").select(F.col("id").alias("set_id"), "component_id"), "labels")
-    work.drop("members", "sets", "placed")
+    work.drop("members", "sets", "apart")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return signed.join(labels, "set_id", "left").select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
