@@ -15,13 +15,13 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 
-_SEPARATOR = np.zeros(256, bool)
-_SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+SEPARATOR = np.zeros(256, bool)
+SEPARATOR[[0x20, *range(0x09, 0x0E)]] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 # One odd 64-bit value per byte, and an odd base with its inverse modulo 2**64.
 _BYTE_VALUE = (np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
-_BYTE_VALUE_LOWER = _BYTE_VALUE[_LOWER]
+_BYTE_VALUE_LOWER = _BYTE_VALUE[LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
 
@@ -76,7 +76,7 @@ class Block:
 
     def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of all words, and each document's range of word numbers."""
-        inside = ~_SEPARATOR[self.data]
+        inside = ~SEPARATOR[self.data]
         edge = np.zeros(len(self.data) + 1, bool)
         edge[self.offsets] = True
         before = np.zeros(len(self.data), bool)
