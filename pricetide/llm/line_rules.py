@@ -259,11 +259,12 @@ def quality_rules(docs: DataFrame, field: LineField, id_column: str = "doc_id",
 
 def keep_good_documents(docs: DataFrame, field: LineField, text_column: str = "text") -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns as they are."""
+    names = docs.columns
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = [_judge(block, field)[3] for block in blocks(batch.column(batch.num_columns - 1))]
-            rows = pa.RecordBatch.from_arrays(batch.columns[:-1], docs.columns)
+            rows = pa.RecordBatch.from_arrays(batch.columns[:-1], names)
             yield rows.filter(pa.array(np.concatenate(kept) if kept else np.zeros(0, bool)))
 
     return docs.select("*", text_bytes(text_column).alias("text_as_bytes")).mapInArrow(keep, docs.schema)
