@@ -2,7 +2,7 @@
 
 Sorting all suffixes of a corpus is out of reach, so only text that can repeat is sorted:
 
-1. Of every 200-byte string, the 64-byte part with the lowest hash is its anchor. Equal
+1. Of every 200-byte string, the 32-byte part with the lowest hash is its anchor. Equal
    strings have equal anchors, so a string whose anchor occurs once cannot repeat.
 2. Around each repeated anchor the surrounding bytes are cut out and lined up on it. Equal
    surroundings become one row, so thousands of copies cost as much as one.
@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 from .shared import Workspace, read_table, text_bytes
 from .words import Block, blocks, prefix_hash, range_hash
 
-SPAN, ANCHOR = 200, 64
+SPAN, ANCHOR = 200, 32
 BEFORE = SPAN - ANCHOR
 WIDTH = BEFORE + SPAN
 MERGED_ROWS = 20_000
+# A task remembers so many rows that it has sent already.
+SENT_ROWS = 500_000
 # Fills a row where its document ends; UTF-8 never has this byte.
 NOTHING = 0xFF
 PLACE_BITS = np.uint64(28)
@@ -73,7 +75,8 @@ def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows around the repeated anchors of each text; equal rows of a block carry bytes once."""
+    """Rows around the repeated anchors of each text; equal rows of a task carry their bytes once."""
+    sent: set[int] = set()
     for batch in batches:
         for block in blocks(batch.column(1)):
             places, hashes = anchors(block)
@@ -90,9 +93,13 @@ def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             end = np.minimum(places + SPAN, block.offsets[owner + 1])
             # The place of the anchor within a row counts, as rows at a document's start are cut.
             same = range_hash(prefix_hash(block.data, fold_case=False), begin, end) + (places - begin).astype(np.uint64)
-            _, first = np.unique(same, return_index=True)
+            distinct, first = np.unique(same, return_index=True)
             text: list[bytes | None] = [None] * len(places)
-            for i in first.tolist():
+            if len(sent) > SENT_ROWS:
+                sent.clear()
+            new = [i for key, i in zip(distinct.tolist(), first.tolist()) if key not in sent]
+            sent.update(distinct.tolist())
+            for i in new:
                 row = np.full(WIDTH, NOTHING, np.uint8)
                 row[begin[i] - places[i] + BEFORE : end[i] - places[i] + BEFORE] = block.data[begin[i] : end[i]]
                 text[i] = row.tobytes()
@@ -217,8 +224,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     placed = survey.select("row", F.explode("anchors").alias("anchor"))
     repeated = placed.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     wanted = placed.join(repeated, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("wanted"))
-    around = texts.select("row", "text").join(wanted, "row").mapInArrow(_surroundings, "row long, at long, anchor long, around long, bytes binary")
-    around = work.write(around, "around")
+    candidates = work.write(texts.select("row", "text").join(wanted, "row"), "candidates")
+    around = work.write(candidates.mapInArrow(_surroundings, "row long, at long, anchor long, around long, bytes binary"), "around")
 
     distinct = work.write(around.groupBy("anchor", "around").agg(F.max("bytes").alias("bytes"), F.count("*").alias("n")), "distinct")
     sizes = distinct.groupBy("anchor").agg(F.count("*").alias("size"))
@@ -231,9 +238,9 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     counted = strings.drop("n").join(twice, ["anchor", "start", "string"]).groupBy("anchor", "around").agg(F.collect_list("start").alias("starts"))
     starts = merged.unionByName(counted.mapInArrow(_bitmaps, "anchor long, around long, starts binary")).filter(F.col("starts") != F.lit(bytes((BEFORE + 8) // 8)))
     marks = around.select("row", "at", "anchor", "around").join(starts, ["anchor", "around"]).groupBy("row").agg(F.collect_list(F.struct("at", "starts")).alias("marks"))
-    cut = texts.select("row", "text").join(marks, "row").mapInArrow(_cut, "row long, n_removed long, n_spans long, kept binary, kept_sha256 string")
+    cut = candidates.select("row", "text").join(marks, "row").mapInArrow(_cut, "row long, n_removed long, n_spans long, kept binary, kept_sha256 string")
     cut = work.write(cut if with_text else cut.drop("kept"), "cut")
-    work.drop("around", "distinct")
+    work.drop("candidates", "around", "distinct")
     return survey.drop("anchors").join(cut, "row", "left").select(
         "doc_id", "n_bytes", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_removed", "n_spans")), F.coalesce("kept_sha256", "sha256").alias("kept_sha256"), *(["kept"] if with_text else [])
     )
