@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
 
+from ..sinks.store import shared_folder
+
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a reliable checkpoint (``spark.checkpoint.dir``), computing it once.
+    """Write ``df`` once as Parquet in the shared folder and return the table read back.
 
-    A plain eager checkpoint runs the plan twice (one job to count, one to write); caching
-    first lets the write read the cached blocks. The cache is released once the checkpoint
-    files exist, and the returned frame reads from them, so a lost executor costs a reread,
-    not a recomputation of the lineage.
+    A lost executor costs a reread. Later steps still push filters and columns into the
+    scan, and the planner knows the table's real size when it chooses a join.
     """
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    path = f"{shared_folder(df.sparkSession)}/pricetide/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -19,16 +19,19 @@ def parse_interval(c: Column | str) -> Column:
     """Parse interval text into a naive timestamp, or null when unreadable.
 
     Outer white space is ignored. Accepted: ``yyyy-MM-dd HH:mm:ss`` and
-    ``M/d/yyyy h:mm:ss a``. Impossible dates or times (month 13, hour 24) give null.
+    ``M/d/yyyy h:mm:ss a``. Impossible dates or times (month 13, hour 24, second 60) give null.
     """
     text = strip_text(F.col(c) if isinstance(c, str) else c)
 
     def at(pos: int, n: int) -> Column:
         return F.substr(text, F.lit(pos), F.lit(n)).try_cast("int")
 
+    def second(value: Column) -> Column:
+        return F.when(value <= 59, value)
+
     iso = F.when(
         text.rlike(_ISO),
-        F.try_make_timestamp_ntz(at(1, 4), at(6, 2), at(9, 2), at(12, 2), at(15, 2), at(18, 2)),
+        F.try_make_timestamp_ntz(at(1, 4), at(6, 2), at(9, 2), at(12, 2), at(15, 2), second(at(18, 2))),
     )
     # Fields of M/d/yyyy h:mm:ss a from one split: month, day, year, hour, minute, second, AM/PM.
     parts = F.split(text, "[/ :]")
@@ -41,7 +44,7 @@ def parse_interval(c: Column | str) -> Column:
     hour = F.when((h12 >= 1) & (h12 <= 12), (h12 % 12) + F.when(pm, 12).otherwise(0))
     us = F.when(
         text.rlike(_US),
-        F.try_make_timestamp_ntz(field(2), field(0), field(1), hour, field(4), field(5)),
+        F.try_make_timestamp_ntz(field(2), field(0), field(1), hour, field(4), second(field(5))),
     )
     return F.coalesce(iso, us)
 

@@ -21,7 +21,6 @@ from .functions.columns import alias_names, canonical_names, normalize_names, un
 from .functions.export import sanitize_for_export as sanitize_frame
 from .functions.text import battery_flag as battery_expr, resource_key as resource_key_expr, strip_text as strip_expr, title_case as title_expr
 from .functions.time import format_timestamp as format_expr, parse_interval as parse_expr, wall_clock
-from .functions.joins import bounded_broadcast
 from .functions.ordering import number_rows
 from .operators import analytics, clean, enrich, forecast, keys, price_grid, reference
 from .plans import ingest, publish, replay
@@ -469,7 +468,7 @@ def _published_grid(spark: SparkSession, tables_dir: str, s: RunSettings) -> Dat
     t = Tables(spark, tables_dir)
     main = enrich.drop_stale_columns(price_grid.load_main(t.sheet_rows, s), enrich.STALE_BEFORE_JOIN)
     dim = reference.load_dimension(t.sheet_rows, s)
-    joined = enrich.fill_blank_attributes(main.join(bounded_broadcast(dim.select("resource_key", *enrich.ATTRIBUTES)), "resource_key", "left"))
+    joined = enrich.fill_blank_attributes(main.join(dim.select("resource_key", *enrich.ATTRIBUTES), "resource_key", "left"))
     return enrich.drop_stale_columns(joined, enrich.STALE_AFTER_JOIN)
 
 
@@ -665,6 +664,11 @@ def stream_enrich(spark: SparkSession, tables_dir: str, settings: RunSettings |
     return spark.read.parquet(f"{root}/published_stream").select(*PUBLISHED_COLUMNS)
 
 
+def price_gap_report(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """Holes in each resource's prices below the day level, one row per gap."""
+    return analytics.price_gaps(_clean(spark, Tables(spark, tables_dir), _settings(settings)))
+
+
 def flagship(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """Every valid reserve price once, with its plant, fuel and owner (no writes)."""
     s, t = _settings(settings), Tables(spark, tables_dir)

@@ -10,7 +10,6 @@ from ..functions.materialize import materialize
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 
 
 
@@ -103,7 +102,7 @@ def exact_group_median(df: DataFrame, group: list[str], value: str, accuracy: in
         F.percentile_approx(value, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
     ).select(*group, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
     stats = materialize(stats)
-    with_b = df.select(*group, value).join(bounded_broadcast(stats), group)
+    with_b = df.select(*group, value).join(stats, group)
     # One pass: values below the bracket collapse into one counted row per group, values
     # inside it are counted per distinct value, values above it are dropped.
     below_flag = F.col(value) < F.col("_lo")
@@ -115,7 +114,7 @@ def exact_group_median(df: DataFrame, group: list[str], value: str, accuracy: in
     below = buckets.where("_is_below").select(*group, F.col("_c").alias("_below"))
     band = (
         buckets.where(~F.col("_is_below")).drop("_is_below")
-        .join(bounded_broadcast(stats.select(*group, "_n")), group)
+        .join(stats.select(*group, "_n"), group)
         .join(below, group, "left")
         .fillna(0, subset=["_below"])
     )
@@ -139,10 +138,28 @@ def price_spikes(clean: DataFrame, k: float = 3.0) -> DataFrame:
     group = ["day", "region_name", "commodity_type"]
     medians = exact_group_median(priced, group, "marginal_price").withColumnRenamed("median", "day_median")
     return (
-        priced.join(bounded_broadcast(medians), group)
+        priced.join(medians, group)
         .where((F.col("day_median") > 0) & (F.col("marginal_price") > F.lit(k) * F.col("day_median")))
         .select(
             "time_interval", "resource_name", "commodity_type", "region_name", "marginal_price", "day_median",
             (F.col("marginal_price") / F.col("day_median")).alias("ratio"),
         )
     )
+
+
+def price_gaps(clean: DataFrame, minutes: int = 5) -> DataFrame:
+    """Longest runs of intervals without a price, between each resource's first and last one.
+
+    Intervals start at multiples of ``minutes`` from midnight. Each resource and commodity
+    contributes its distinct intervals only, however many prices it has.
+    """
+    t = F.col("time_interval")
+    mark = F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t) - F.minute(t) % minutes, F.lit(0))
+    pair = ["resource_name", "commodity_type"]
+    following = F.lead("mark").over(Window.partitionBy(*pair).orderBy("mark"))
+    marks = clean.select(*pair, mark.alias("mark")).distinct().withColumn("following", following)
+    step = F.expr(f"INTERVAL {minutes} MINUTES")
+    missing = (F.timestamp_diff("MINUTE", "mark", "following") / minutes - 1).cast("bigint")
+    return marks.withColumn("missing", missing).where("missing > 0").select(
+        *pair, (F.col("mark") + step).alias("gap_start"), (F.col("following") - step).alias("gap_end"), "missing"
+    )

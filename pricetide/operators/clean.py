@@ -154,10 +154,6 @@ def key_conflicts(valid: DataFrame) -> DataFrame:
     )
 
 
-def clean_interval_text(c: Column | str) -> Column:
-    """Render a clean interval for text sinks."""
-    return format_timestamp(c)
-
 
 # DuckDB statement of the cleaning rules, as CTEs following the current-feed CTEs.
 # White space is Unicode white space plus the four separators 0x1c-0x1f.

@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from ..functions.text import is_blank, resource_key, strip_text
 from ..functions.time import parse_interval
 from ..settings import ATTRIBUTES, DISPLAY_NAMES, PUBLISHED_COLUMNS
 
-def enrich_left_join(prices: DataFrame, dim: DataFrame, broadcast_dim: bool = True) -> DataFrame:
+
+def enrich_left_join(prices: DataFrame, dim: DataFrame) -> DataFrame:
     """Every price row with the attributes of its resource, or nulls without a match.
 
     The match key is computed from the price row's own name, whose spelling stays.
     """
     side = dim.select("resource_key", *ATTRIBUTES)
-    if broadcast_dim:
-        side = bounded_broadcast(side)
     keyed = prices.withColumn("resource_key", resource_key("resource_name"))
     return keyed.join(side, "resource_key", "left")
 
@@ -92,14 +90,6 @@ def published_order(time_text: str = "time_interval") -> list[Column]:
     ]
 
 
-def published_order_typed() -> list[Column]:
-    return [
-        F.col("time_interval").asc_nulls_last(),
-        F.col("region_name").asc_nulls_last(),
-        F.col("commodity_type").asc_nulls_last(),
-        F.col("resource_name").asc_nulls_last(),
-    ]
-
 
 def unpriced_resources(dim: DataFrame, prices: DataFrame) -> DataFrame:
     """Reference resources whose key matches no stored price row."""

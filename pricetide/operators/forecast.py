@@ -63,25 +63,28 @@ def price_forecast(spark: SparkSession, clean: DataFrame, cutoff: datetime, hori
     return joined.select("region_name", "commodity_type", "hour_start", blend.alias("forecast"))
 
 
-def fit_anomaly_model(train: DataFrame, accuracy: int = 10000) -> DataFrame:
+def fit_anomaly_model(train: DataFrame) -> DataFrame:
     """Robust location and scale of each resource's prices per commodity.
 
-    Location is the median; scale is 1.4826 times the median absolute deviation (both from
-    quantile sketches), with the standard deviation as fallback when the deviation is 0.
+    Location is the median; scale is 1.4826 times the median absolute deviation, with the
+    standard deviation as fallback when the deviation is 0.
     """
     group = ["resource_name", "commodity_type"]
+    # Equal prices count once with their number, so a busy resource costs its distinct prices.
+    prices = train.groupBy(*group, "marginal_price").agg(F.count(F.lit(1)).alias("_n"))
+    middle = prices.groupBy(*group).agg(F.expr("percentile(marginal_price, 0.5D, _n)").alias("expected_price"))
     centre = train.groupBy(*group).agg(
-        F.percentile_approx("marginal_price", 0.5, accuracy).alias("expected_price"),
         F.stddev_pop("marginal_price").alias("_sd"),
         F.count(F.lit(1)).alias("train_rows"),
     )
     spread = (
-        train.join(centre, group)
+        prices.join(middle, group)
+        .withColumn("_off", F.abs(F.col("marginal_price") - F.col("expected_price")))
         .groupBy(*group)
-        .agg(F.percentile_approx(F.abs(F.col("marginal_price") - F.col("expected_price")), 0.5, accuracy).alias("_mad"))
+        .agg(F.expr("percentile(_off, 0.5D, _n)").alias("_mad"))
     )
     scale = F.when(F.col("_mad") > 0, 1.4826 * F.col("_mad")).when(F.col("_sd") > 0, F.col("_sd"))
-    return centre.join(spread, group).select(*group, "expected_price", scale.alias("scale"), "train_rows")
+    return centre.join(middle, group).join(spread, group).select(*group, "expected_price", scale.alias("scale"), "train_rows")
 
 
 def score_anomalies(model: DataFrame, rows: DataFrame, threshold: float = 3.5) -> DataFrame:

@@ -115,7 +115,3 @@ def dimension_conflicts(rows: DataFrame) -> DataFrame:
         )
         .where("copies >= 2")
     )
-
-
-def header_canonical_py(cells: list[str]) -> list[str]:
-    return canonical_names_py(cells)

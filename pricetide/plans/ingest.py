@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from ..functions.materialize import materialize
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.time import ntz_literal
+from ..functions.materialize import materialize
 from ..operators.clean import clean_prices
 from ..operators.keys import latest_interval, new_rows_anti_join
-from ..settings import RunSettings
+from ..settings import RAW_COLUMNS, RunSettings
 from ..sinks.metadata import MetadataTable
-from ..sinks.store import PriceStore, try_read_parquet
-from ..sources.feed import FeedWindow, backfill_window, fetch_window
+from ..sinks.store import PriceStore
+from ..sources.feed import FeedWindow, backfill_window, fetch_window, header_names
 
 
 @dataclass
@@ -31,15 +30,29 @@ def batch_id(settings: RunSettings, kind: str = "run") -> str:
     return f"{kind}-{settings.run_time.strftime('%Y%m%dT%H%M%S')}"
 
 
-def stored_near(stored: DataFrame, clean: DataFrame) -> DataFrame:
-    """Stored rows within the time range of the new rows (prunes partitions and row groups)."""
+def stored_near(store: PriceStore, clean: DataFrame) -> DataFrame:
+    """Stored rows within the time range of the new rows."""
     bounds = clean.agg(F.min("time_interval").alias("lo"), F.max("time_interval").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
-        return stored.limit(0)
-    return stored.where(
-        (F.col("time_interval") >= ntz_literal(bounds["lo"]))
-        & (F.col("time_interval") < ntz_literal(bounds["hi"] + timedelta(seconds=1)))
-    )
+        return store.read().limit(0)
+    return store.read(between=(bounds["lo"], bounds["hi"] + timedelta(seconds=1)))
+
+
+class MissingColumnsError(ValueError):
+    """No fetched file names some required feed columns."""
+
+    def __init__(self, missing: list[str]):
+        super().__init__(f"no fetched file has the required columns: {', '.join(missing)}")
+        self.missing = missing
+
+
+def require_feed_columns(files: DataFrame, required: tuple[str, ...] = RAW_COLUMNS) -> None:
+    """Raise if a required column is in no header of ``files``; without files there is nothing to check."""
+    named = files.select(F.explode(header_names("header")).alias("name")).where(F.col("name").isin(*required)).distinct()
+    seen = {row["name"] for row in named.collect()}
+    missing = [c for c in required if c not in seen]
+    if missing and not files.isEmpty():
+        raise MissingColumnsError(missing)
 
 
 def ingest_lines(
@@ -50,14 +63,19 @@ def ingest_lines(
     settings: RunSettings,
     batch: str,
 ) -> IngestResult:
-    """Clean a window's lines and append the rows whose key is not yet stored."""
+    """Clean a window's lines and append the rows whose key is not yet stored.
+
+    Stops with ``MissingColumnsError`` before anything is written if the feed has lost a
+    required column. The reported latest interval is that of the table before the run.
+    """
+    require_feed_columns(window.files)
+    latest = latest_interval(store.read()).first()["latest"]
     fetched = window.lines.select("file_id", "line_no").distinct().count()
     clean = materialize(clean_prices(window.lines, settings))
     clean_count = clean.count()
-    new = new_rows_anti_join(clean, stored_near(store.read(), clean))
+    new = new_rows_anti_join(clean, stored_near(store, clean))
     appended = store.append(new, batch)
     rows = store.read_attempt(*store.last_attempt)
-    latest = latest_stored(spark, store, rows)
     if metadata is not None:
         metadata.upsert([("last_updated_utc", settings.ingested_at_text), ("last_updated_pht", settings.market_time_text)])
     counts = {
@@ -70,23 +88,6 @@ def ingest_lines(
     return IngestResult(batch, rows, window, counts)
 
 
-def latest_stored(spark: SparkSession, store: PriceStore, appended: DataFrame):
-    """Latest stored interval after a run, without rescanning the whole table each night.
-
-    The previous run's figure (run log) combined with the rows just appended; only the
-    first run of a store scans it. Blank-key rows are never appended, so the combination
-    equals the maximum over the complete keys.
-    """
-    log = try_read_parquet(spark, f"{store.root}/run_log")
-    new = appended.agg(F.max("time_interval").alias("m")).first()["m"]
-    if log is None:
-        old = latest_interval(store.read()).first()["latest"]
-    else:
-        old = log.agg(F.max("latest_stored_interval").alias("m")).first()["m"]
-    known = [v for v in (old, new) if v is not None]
-    return max(known) if known else None
-
-
 RUN_LOG_SCHEMA = (
     "batch STRING, run_time_utc STRING, end_day DATE, stopped_at DATE, fetched BIGINT, clean BIGINT, "
     "appended BIGINT, latest_stored_interval TIMESTAMP_NTZ"

@@ -49,12 +49,14 @@ def publish_run(
     """
     dim = materialize(load_dimension(sheet_rows, settings))
     dim_rows = dim.count()
-    published = publish_enriched(store.read(), dim, display=True)
+    prices = store.read()
+    loaded = prices.count()
+    published = publish_enriched(prices, dim, display=True)
     outputs.published.write(published)
     current = internal_names(outputs.published.read())
     prepared = current.count()
     unmatched = unmatched_resources(current)
-    outputs.unmatched.write(unmatched.orderBy("resource_name").coalesce(1))
+    outputs.unmatched.write(unmatched.orderBy("resource_name"))
     report = outputs.unmatched.read()
     unmatched_count = report.count()
     top = [r["resource_name"] for r in unmatched_top(report, settings.unmatched_log_limit).collect()]
@@ -68,12 +70,12 @@ def publish_run(
                 ("reference_gsheet_id", settings.reference_id),
             ]
         )
-    counts = {"loaded": prepared, "dimension": dim_rows, "prepared": prepared, "unmatched": unmatched_count}
+    counts = {"loaded": loaded, "dimension": dim_rows, "prepared": prepared, "unmatched": unmatched_count}
     return PublishResult(current, report, dim, counts, top)
 
 
 def export_csv(published: DataFrame, path: str) -> bool:
-    """Write the published table as one headed CSV a spreadsheet can read.
+    """Write the published table as a folder of CSV files, each with a header line.
 
     Text is written as is (no trimming); quotes are doubled so commas, quotes and line
     breaks survive. Returns False (and writes nothing) for an empty table.
@@ -83,8 +85,7 @@ def export_csv(published: DataFrame, path: str) -> bool:
     snake = internal_names(published).select(*PUBLISHED_COLUMNS)
     out = publish_columns(sanitize_for_export(snake), display=True)
     (
-        out.coalesce(1)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -11,14 +11,14 @@ with the row that run's cleaning keeps. So instead of one full job per run:
 2. give every valid line the first run that sees its file, and every key the
    smallest such run;
 3. keep, per key, the winning line among the files of that run, drop stored keys,
-   and write all appended rows at once, one batch directory per run.
+   and write all appended rows at once, one batch directory per run. The run log lists
+   every run with its stamp and count, also runs that append nothing.
 
 The result equals running the nightly ingest day after day.
 """
 
 from __future__ import annotations
 
-from ..functions.materialize import materialize
 import uuid
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -26,12 +26,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
+from ..functions.materialize import materialize
 from ..operators.clean import ARRIVAL, add_provenance, drop_invalid_rows, typed_lines
 from ..operators.keys import stored_key_columns
 from ..settings import CLEAN_COLUMNS, PRICE_KEY, RunSettings
 from ..sinks.metadata import MetadataTable
 from ..sinks.store import PriceStore, VersionedTable
+from .ingest import batch_id, stored_near
 from ..sources.feed import bind_fields, header_names, line_counts
 
 
@@ -58,7 +59,7 @@ def run_membership(spark: SparkSession, feed_files: DataFrame, feed_rows: DataFr
     seen = seen.where(F.col("landed_at") <= run_instant)
     latest = Window.partitionBy("run_day", "folder", "file_name").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
     current = seen.withColumn("_c", F.row_number().over(latest)).where("_c = 1").drop("_c")
-    counted = current.join(bounded_broadcast(line_counts(feed_rows)), "file_id", "left").fillna(0, subset=["lines"])
+    counted = current.join(line_counts(feed_rows), "file_id", "left").fillna(0, subset=["lines"])
     counted = counted.withColumn(
         "reason",
         F.when(F.col("byte_size") < F.lit(settings.min_file_bytes), F.lit("small")).when(F.col("lines") == 0, F.lit("no_rows")),
@@ -89,16 +90,17 @@ def replay_daily_runs(spark: SparkSession, feed_files: DataFrame, feed_rows: Dat
     files = members.groupBy("file_id", "file_date", "folder", "header").agg(F.min("run_day").alias("first_run"))
     lines = bind_fields(
         feed_rows.select("file_id", "line_no", *[c for c in feed_rows.columns if c not in ("file_id", "line_no")])
-        .join(bounded_broadcast(files.select("file_id", "file_date", "folder", header_names("header").alias("names"))), "file_id")
+        .join(files.select("file_id", "file_date", "folder", header_names("header").alias("names")), "file_id")
     )
     first_of_file = files.select("file_id", "first_run")
-    valid = drop_invalid_rows(typed_lines(lines)).join(bounded_broadcast(first_of_file), "file_id")
+    valid = drop_invalid_rows(typed_lines(lines)).join(first_of_file, "file_id")
     key_run = Window.partitionBy(*PRICE_KEY)
     valid = valid.withColumn("run_day", F.min("first_run").over(key_run))
-    in_run = valid.join(bounded_broadcast(members.select("run_day", "file_id")), ["run_day", "file_id"], "left_semi")
+    in_run = valid.join(members.select("run_day", "file_id"), ["run_day", "file_id"], "left_semi")
     order = [F.col("region_name").asc_nulls_last()] + [F.col(c).asc() for c in ARRIVAL]
     winners = in_run.withColumn("_r", F.row_number().over(Window.partitionBy(*PRICE_KEY).orderBy(*order))).where("_r = 1")
-    stored = stored_key_columns(store.read(), strip_commodity=False).select(*PRICE_KEY)
+    winners = materialize(winners)
+    stored = stored_key_columns(stored_near(store, winners), strip_commodity=False).select(*PRICE_KEY)
     new = winners.join(stored, list(PRICE_KEY), "left_anti")
     stamped = add_provenance(new, settings).withColumn(
         "ingested_at_utc",
@@ -113,10 +115,12 @@ def replay_daily_runs(spark: SparkSession, feed_files: DataFrame, feed_rows: Dat
     )
     out.write.mode("append").partitionBy("batch", "attempt", "interval_date").parquet(store.batches_path)
     appended = store.read_batches().where(F.col("attempt") == F.lit(attempt)).drop("attempt")
-    per_run = appended.groupBy("batch").agg(F.count(F.lit(1)).alias("appended"))
+    runs = [settings.at(first_day + timedelta(days=i)) for i in range((last_day - first_day).days + 1)]
+    stamps = spark.createDataFrame([(batch_id(s), s.ingested_at_text, s.market_time_text) for s in runs], "batch STRING, last_updated_utc STRING, last_updated_pht STRING")
+    counts = appended.groupBy("batch").agg(F.count(F.lit(1)).alias("appended"))
+    per_run = stamps.join(counts, "batch", "left").fillna(0, subset=["appended"])
     if run_log is not None:
         run_log.write(per_run.coalesce(1))
-    if metadata is not None:
-        last = settings.at(last_day)
-        metadata.upsert([("last_updated_utc", last.ingested_at_text), ("last_updated_pht", last.market_time_text)])
+    if metadata is not None and runs:
+        metadata.upsert([("last_updated_utc", runs[-1].ingested_at_text), ("last_updated_pht", runs[-1].market_time_text)])
     return ReplayResult(appended.drop("batch"), per_run)

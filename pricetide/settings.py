@@ -103,14 +103,6 @@ FILE_NAME_PREFIX = "MP_RESERVE_"
 FILE_NAME_SUFFIX = ".csv"
 
 # Metadata labels written by the two stages of the nightly run.
-INGEST_LABELS = ("last_updated_utc", "last_updated_pht")
-PUBLISH_LABELS = (
-    "data_prep_last_updated_utc",
-    "data_prep_last_updated_pht",
-    "data_prep_rows",
-    "data_prep_unmatched_resources",
-    "reference_gsheet_id",
-)
 
 UTC = timezone.utc
 
@@ -139,7 +131,6 @@ class RunSettings:
     min_header_score: int = 4
     market_offset_hours: int = 8
     unmatched_log_limit: int = 50
-    extra_time_formats: tuple[str, ...] = field(default=())
 
     def __post_init__(self):
         if self.missing_limit < 1:

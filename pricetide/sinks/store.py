@@ -16,13 +16,14 @@ from __future__ import annotations
 import time
 import uuid
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..settings import CLEAN_COLUMNS
+from ..functions.time import ntz_literal
 
 CLEAN_SCHEMA = T.StructType(
     [
@@ -82,13 +83,22 @@ class PriceStore:
     def batches_path(self) -> str:
         return f"{self.root}/batches"
 
-    def read(self) -> DataFrame:
+    def read(self, between: tuple[datetime, datetime] | None = None) -> DataFrame:
+        """All stored rows, or those from the first to the second time, both inclusive.
+
+        A time range prunes the date folders of appended rows and the snapshot's row groups.
+        """
+        within = F.lit(True)
+        if between is not None:
+            within = F.col("time_interval").between(*map(ntz_literal, between))
         parts = []
         if self.snapshot:
-            parts.append(conform_clean(self.spark.read.parquet(self.snapshot)))
+            parts.append(conform_clean(self.spark.read.parquet(self.snapshot).where(within)))
         appended = try_read_parquet(self.spark, self.batches_path, basePath=self.batches_path)
         if appended is not None:
-            parts.append(conform_clean(appended))
+            if between is not None:
+                within = within & F.col("interval_date").between(*(F.lit(t.date()) for t in between))
+            parts.append(conform_clean(appended.where(within)))
         if not parts:
             return self.spark.createDataFrame([], CLEAN_SCHEMA)
         out = parts[0]
@@ -134,10 +144,6 @@ class PriceStore:
         return self.spark.createDataFrame([], CLEAN_SCHEMA) if rows is None else conform_clean(rows)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
-
-
 @dataclass
 class VersionedTable:
     """A table replaced as a whole; the newest committed version is the current one."""
@@ -173,5 +179,3 @@ class VersionedTable:
         self._last = version
         return version
 
-
-PRICE_COLUMNS = CLEAN_COLUMNS

@@ -14,7 +14,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_broadcast
 from ..functions.materialize import materialize
 from ..settings import FEED_FIELDS, FILE_NAME_PREFIX, FILE_NAME_SUFFIX, RAW_COLUMNS, RunSettings
 
@@ -41,7 +40,7 @@ def line_counts(feed_rows: DataFrame) -> DataFrame:
 
 def admit_files(files: DataFrame, feed_rows: DataFrame, min_bytes: int = 301) -> DataFrame:
     """Each file with ``admitted`` and the first reason it is not: small, no_rows."""
-    counted = files.join(bounded_broadcast(line_counts(feed_rows)), "file_id", "left").fillna(0, subset=["lines"])
+    counted = files.join(line_counts(feed_rows), "file_id", "left").fillna(0, subset=["lines"])
     reason = (
         F.when(F.col("byte_size") < F.lit(min_bytes), F.lit("small"))
         .when(F.col("lines") == 0, F.lit("no_rows"))
@@ -114,15 +113,6 @@ def missing_streak_cutoff(coverage: DataFrame, missing_limit: int, partition: li
     )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame over all cores when its scan yields fewer splits than cores.
-
-    Large inputs already have many splits and are left alone; a few-split input would
-    otherwise run the per-line text work on a few cores only.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
 
 def bind_fields(lines: DataFrame) -> DataFrame:
     """Null every field whose name the file's header lacks (``names`` column)."""
@@ -133,17 +123,18 @@ def bind_fields(lines: DataFrame) -> DataFrame:
 def file_lines(feed_rows: DataFrame, files: DataFrame, unique: bool = True) -> DataFrame:
     """Lines of ``files`` with their file's date and folder, fields bound by header name.
 
+    Only lines between the lowest and highest wanted file id are scanned, and lines of other
+    files go before any shuffle, so the cost follows the window and not the whole history.
+
     With ``unique`` the at-least-once landing repeats of a (file_id, line_no) count once.
     Deduplication by price key makes the repeats harmless for cleaning, so cleaning
     passes ``unique=False`` and saves a shuffle.
     """
-    rows = feed_rows.select("file_id", "line_no", *FEED_FIELDS)
-    if unique:
-        rows = rows.distinct()
-    else:
-        rows = spread(rows)
     chosen = files.select("file_id", "file_date", "folder", header_names("header").alias("names"))
-    return bind_fields(rows.join(bounded_broadcast(chosen), "file_id"))
+    ids = chosen.agg(F.min("file_id").alias("low"), F.max("file_id").alias("high")).first()
+    rows = feed_rows.select("file_id", "line_no", *FEED_FIELDS).where(F.col("file_id").between(F.lit(ids["low"]), F.lit(ids["high"])))
+    lines = bind_fields(rows.join(chosen, "file_id"))
+    return lines.distinct() if unique else lines
 
 
 @dataclass

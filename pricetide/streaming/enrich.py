@@ -12,7 +12,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..functions.joins import bounded_broadcast
 from ..operators.enrich import publish_enriched
 from ..sinks.store import CLEAN_SCHEMA
 
@@ -31,7 +30,7 @@ def price_table_stream(spark: SparkSession, path: str, files_per_batch: int | No
 
 def start_enrich_stream(spark: SparkSession, prices_path: str, dim: DataFrame, sink: str, checkpoint: str,
                         available_now: bool = True):
-    side = bounded_broadcast(dim)
+    side = dim
     enriched = publish_enriched(price_table_stream(spark, prices_path), side, display=False)
     writer = enriched.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -7,6 +7,7 @@ import re
 from pricetide import jobs
 from pricetide.operators import enrich, keys
 from pricetide.plans.ingest import stored_near
+from pricetide.sinks.store import PriceStore, new_workspace
 from pricetide.sources import feed
 
 
@@ -46,6 +47,16 @@ def test_dimension_join_is_broadcast(spark, sf0001, capsys):
 def test_stored_side_is_pruned_to_the_new_rows_time_range(spark, sf0001, capsys):
     t = jobs.Tables(spark, sf0001)
     new = jobs.clean_prices(spark, sf0001)
-    plan = plan_of(keys.new_rows_anti_join(new, stored_near(t.stored_prices, new)), capsys)
+    plan = plan_of(keys.new_rows_anti_join(new, stored_near(PriceStore(spark, f"{new_workspace(spark)}/prices", snapshot=t.path("stored_prices")), new)), capsys)
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(time_interval", plan)
     assert "LeftAnti" in plan
+
+
+def test_window_picks_its_files_before_the_first_shuffle_of_lines(spark, sf0001):
+    t = jobs.Tables(spark, sf0001)
+    window = feed.fetch_window(spark, t.feed_files, t.feed_rows, jobs.RunSettings())
+    plan = window.lines._jdf.queryExecution().executedPlan().toString()
+    scan = next(line for line in plan.splitlines() if "FileScan" in line and "marginal_price" in line)
+    assert "GreaterThanOrEqual(file_id" in scan and "LessThanOrEqual(file_id" in scan
+    above = plan[: plan.index(scan)]
+    assert above.rindex("Join") > above.rindex("Exchange hashpartitioning")
