@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,11 +18,46 @@ _US = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
-def parse_interval(c: Column | str) -> Column:
+def parse_pattern(text: Column, pattern: str) -> Column:
+    """Read text that follows ``pattern`` from end to end as a naive timestamp, else null.
+
+    y, M, d, H, h, m and s stand for digits: a single letter for one or two, a repeated one
+    for exactly that many. a is AM or PM in any case and goes with h. Time fields that the
+    pattern lacks are zero.
+    """
+    letters, regex = [], ""
+    for letter, run in groupby(pattern):
+        n = len(list(run))
+        if letter in "yMdHhmsa":
+            letters.append(letter)
+            regex += "([AaPp][Mm])" if letter == "a" else r"(\d{1,2})" if n == 1 else rf"(\d{{{n}}})"
+        elif letter.isalpha():
+            raise ValueError(f"unknown letter {letter!r} in time format {pattern!r}")
+        else:
+            regex += re.escape(letter) * n
+    if not {"y", "M", "d"} <= set(letters) or ("h" in letters) != ("a" in letters):
+        raise ValueError(f"time format {pattern!r} needs y, M and d, and h only together with a")
+
+    def part(letter: str) -> Column:
+        return F.regexp_extract(text, f"^{regex}$", letters.index(letter) + 1)
+
+    def number(letter: str) -> Column:
+        return part(letter).try_cast("int") if letter in letters else F.lit(0)
+
+    hour = number("H")
+    if "h" in letters:
+        afternoon = F.when(F.upper(part("a")) == "PM", 12).otherwise(0)
+        hour = F.when(number("h").between(1, 12), number("h") % 12 + afternoon)
+    second = F.when(number("s") <= 59, number("s"))
+    return F.when(text.rlike(f"^{regex}$"), F.try_make_timestamp_ntz(number("y"), number("M"), number("d"), hour, number("m"), second))
+
+
+def parse_interval(c: Column | str, extra_formats: tuple[str, ...] = ()) -> Column:
     """Parse interval text into a naive timestamp, or null when unreadable.
 
-    Outer white space is ignored. Accepted: ``yyyy-MM-dd HH:mm:ss`` and
-    ``M/d/yyyy h:mm:ss a``. Impossible dates or times (month 13, hour 24, second 60) give null.
+    Outer white space is ignored. Accepted: ``yyyy-MM-dd HH:mm:ss``,
+    ``M/d/yyyy h:mm:ss a`` and then the extra formats in their order.
+    Impossible dates or times (month 13, hour 24, second 60) give null.
     """
     text = strip_text(F.col(c) if isinstance(c, str) else c)
 
@@ -46,7 +84,7 @@ def parse_interval(c: Column | str) -> Column:
         text.rlike(_US),
         F.try_make_timestamp_ntz(field(2), field(0), field(1), hour, field(4), second(field(5))),
     )
-    return F.coalesce(iso, us)
+    return F.coalesce(iso, us, *(parse_pattern(text, p) for p in extra_formats))
 
 
 def format_timestamp(c: Column | str) -> Column:

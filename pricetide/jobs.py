@@ -22,11 +22,11 @@ from .functions.export import sanitize_for_export as sanitize_frame
 from .functions.text import battery_flag as battery_expr, resource_key as resource_key_expr, strip_text as strip_expr, title_case as title_expr
 from .functions.time import format_timestamp as format_expr, parse_interval as parse_expr, wall_clock
 from .functions.ordering import number_rows
-from .operators import analytics, clean, enrich, forecast, keys, price_grid, reference
+from .operators import analytics, clean, enrich, forecast, history, keys, price_grid, reference
 from .plans import ingest, publish, replay
-from .settings import CLEAN_COLUMNS, DIM_COLUMNS, FEED_FIELDS, MAIN_REQUIRED, PRICE_KEY, PUBLISHED_COLUMNS, RAW_COLUMNS, RunSettings
+from .settings import CLEAN_COLUMNS, DIM_COLUMNS, FEED_FIELDS, MAIN_REQUIRED, PRICE_KEY, PUBLISHED_COLUMNS, RAW_COLUMNS, REPORTED_TIME_FORMATS, RunSettings
 from .sinks.metadata import MetadataTable, read_ordered_pairs, upsert_metadata as upsert_expr
-from .sinks.store import PriceStore, VersionedTable, new_workspace
+from .sinks.store import CLEAN_SCHEMA, PriceStore, VersionedTable, new_workspace
 from .sources import feed, grid
 from .streaming.enrich import start_enrich_stream
 
@@ -170,7 +170,7 @@ def dual_clock(spark: SparkSession, tables_dir: str, settings: RunSettings | Non
 # ---- cleaning --------------------------------------------------------------------------
 
 def _typed(spark: SparkSession, t: Tables, s: RunSettings, unique: bool = True) -> DataFrame:
-    return clean.typed_lines(feed.admitted_lines(t.feed_files, t.feed_rows, s, unique=unique))
+    return clean.typed_lines(feed.admitted_lines(t.feed_files, t.feed_rows, s, unique=unique), extra_time_formats=s.extra_time_formats)
 
 
 def _clean(spark: SparkSession, t: Tables, s: RunSettings, keep_arrival: bool = False, reuse: bool = False) -> DataFrame:
@@ -192,7 +192,7 @@ def quarantine_invalid_rows(spark: SparkSession, tables_dir: str, settings: RunS
     s, t = _settings(settings), Tables(spark, tables_dir)
     raw = feed.admitted_lines(t.feed_files, t.feed_rows, s)
     raw = raw.withColumns({f"raw_{f}": F.col(f) for f in FEED_FIELDS})
-    typed = clean.typed_lines(raw, keep=FEED_FIELDS_RAW)
+    typed = clean.typed_lines(raw, FEED_FIELDS_RAW, s.extra_time_formats)
     bad = clean.quarantine_invalid_rows(typed)
     table = VersionedTable(spark, f"{new_workspace(spark, 'reports')}/quarantine")
     table.write(bad.select("file_id", "line_no", "file_date", "folder", "reason", *FEED_FIELDS_RAW))
@@ -669,6 +669,56 @@ def price_gap_report(spark: SparkSession, tables_dir: str, settings: RunSettings
     return analytics.price_gaps(_clean(spark, Tables(spark, tables_dir), _settings(settings)))
 
 
+def time_format_report(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """Which time formats each daily file uses, so that a changed feed format is noticed."""
+    s, t = _settings(settings), Tables(spark, tables_dir)
+    lines = feed.admitted_lines(t.feed_files, t.feed_rows, s, unique=False)
+    return clean.time_formats_used(lines, REPORTED_TIME_FORMATS + s.extra_time_formats)
+
+
+def plant_price_drilldown(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """Monthly prices by fuel, operator and plant with subtotals, for the dashboard."""
+    return analytics.plant_price_drilldown(_publish_stored(spark, Tables(spark, tables_dir), _settings(settings)))
+
+
+def correct_price_history(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """Replace the price table by one row per key with the feed's revised prices.
+
+    Also writes each changed price with its old value, and the rows whose key is incomplete.
+    """
+    s, t = _settings(settings), Tables(spark, tables_dir)
+    root = new_workspace(spark)
+    stored = t.stored_prices.select(*CLEAN_COLUMNS)
+    corrected = materialize(history.correct_prices(stored, _clean(spark, t, s), s.ingested_at_text))
+    changes = corrected.where("changed").select(*PRICE_KEY, "old_price", F.col("marginal_price").alias("new_price"))
+    VersionedTable(spark, f"{root}/price_changes").write(changes)
+    VersionedTable(spark, f"{root}/incomplete_keys").write(keys.blank_keys(stored))
+    table = VersionedTable(spark, f"{root}/prices")
+    table.write(corrected.select(*CLEAN_COLUMNS))
+    return table.read()
+
+
+def late_file_report(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """What late and repeated deliveries add to a table that nightly runs have filled."""
+    s, t = _settings(settings), Tables(spark, tables_dir)
+    ws = Workspace(spark, t)
+    replay.replay_daily_runs(spark, t.feed_files, t.feed_rows, ws.store, ws.metadata, s, REPLAY_FIRST, REPLAY_LAST)
+    return history.late_files(t.feed_files, t.feed_rows, ws.store.read(), s)
+
+
+def restore_price_table(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """Rebuild the price table from all readable price tabs of the workbook; lists the others."""
+    s, t = _settings(settings), Tables(spark, tables_dir)
+    root = new_workspace(spark)
+    tabs = materialize(price_grid.repair_header(grid.grid_rows(t.sheet_rows), s).select("book", "tab_no", "tab", "layout"))
+    VersionedTable(spark, f"{root}/unreadable_tabs").write(tabs.where("layout = 'ERROR'"))
+    readable = [(r["tab_no"], r["tab"]) for r in tabs.where("layout != 'ERROR'").orderBy("tab_no").collect()]
+    restored = history.restored_prices(t.sheet_rows, readable, s)
+    table = VersionedTable(spark, f"{root}/prices")
+    table.write(spark.createDataFrame([], CLEAN_SCHEMA) if restored is None else restored)
+    return table.read()
+
+
 def flagship(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """Every valid reserve price once, with its plant, fuel and owner (no writes)."""
     s, t = _settings(settings), Tables(spark, tables_dir)

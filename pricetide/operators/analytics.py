@@ -6,11 +6,11 @@ large share of all rows never lands whole in one task.
 
 from __future__ import annotations
 
-from ..functions.materialize import materialize
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
+from ..functions.materialize import materialize
+from ..functions.text import resource_key
 
 
 def day_of(c: str = "time_interval") -> Column:
@@ -147,6 +147,29 @@ def price_spikes(clean: DataFrame, k: float = 3.0) -> DataFrame:
     )
 
 
+def plant_price_drilldown(published: DataFrame) -> DataFrame:
+    """Monthly prices at four levels: all, by fuel, by operator within it, by plant within that.
+
+    Attributes that a level does not use are null. Each resource's month is summed up before
+    it is repeated for the levels. Prices that are not finite numbers count as rows only.
+    """
+    price = F.col("marginal_price")
+    finite = F.when(~F.isnan(price) & (F.abs(price) != float("inf")), price)
+    month = F.trunc(F.to_date("time_interval"), "month").alias("month")
+    used_from = {"fuel": 1, "operator_owner": 2, "plant_name": 3}
+    resources = published.groupBy(month, "commodity_type", *used_from, resource_key("resource_name").alias("key")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(finite).alias("total"), F.count(finite).alias("priced"), F.max(finite).alias("top")
+    )
+    levels = resources.withColumn("level", F.explode(F.array(*map(F.lit, range(4)))))
+    levels = levels.withColumns({name: F.when(F.col("level") >= first, F.col(name)) for name, first in used_from.items()})
+    return levels.groupBy("month", "commodity_type", "level", *used_from).agg(
+        F.sum("n").alias("rows"),
+        F.count_distinct(F.when(F.col("key") != "", F.col("key"))).alias("resources"),
+        F.try_divide(F.sum("total"), F.sum("priced")).alias("mean_price"),
+        F.max("top").alias("max_price"),
+    )
+
+
 def price_gaps(clean: DataFrame, minutes: int = 5) -> DataFrame:
     """Longest runs of intervals without a price, between each resource's first and last one.
 

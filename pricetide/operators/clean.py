@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import decode_commodity, decode_region
 from ..functions.text import battery_flag, strip_text, title_case
-from ..functions.time import format_timestamp, parse_interval
+from ..functions.time import format_timestamp, parse_interval, parse_pattern
 from ..settings import CLEAN_COLUMNS, MISSING_TOKENS, PRICE_KEY, RunSettings
 
 # A decimal number, optionally signed, with an optional exponent (no nan or infinity).
@@ -32,7 +32,7 @@ def null_missing_tokens(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKEN
     return F.when(~col.isin(*tokens) & (col != F.lit("")), col)
 
 
-def typed_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def typed_lines(lines: DataFrame, keep: tuple[str, ...] = (), extra_time_formats: tuple[str, ...] = ()) -> DataFrame:
     """Parse time and price, decode and title-case codes, strip the resource name.
 
     Carries the line identity and arrival order (file_id, line_no, file_date, folder)
@@ -44,7 +44,7 @@ def typed_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "line_no",
         "file_date",
         "folder",
-        parse_interval("time_interval").alias("time_interval"),
+        parse_interval("time_interval", extra_time_formats).alias("time_interval"),
         decode_region("region_name").alias("region_name"),
         title_case(decode_commodity("commodity_type")).alias("commodity_type"),
         title_case("resource_type").alias("resource_type"),
@@ -115,7 +115,7 @@ def valid_first_dedup(typed: DataFrame) -> DataFrame:
 
 def clean_prices(lines: DataFrame, settings: RunSettings, keep_arrival: bool = False) -> DataFrame:
     """Raw feed lines to typed, decoded, deduplicated prices in the clean layout."""
-    kept = valid_first_dedup(typed_lines(lines))
+    kept = valid_first_dedup(typed_lines(lines, extra_time_formats=settings.extra_time_formats))
     out = add_provenance(kept, settings)
     extra = list(ARRIVAL) + ["file_id"] if keep_arrival else []
     return out.select(*CLEAN_COLUMNS, *extra)
@@ -141,6 +141,18 @@ def late_rows(typed: DataFrame) -> DataFrame:
     )
 
 
+def time_formats_used(lines: DataFrame, formats: tuple[str, ...]) -> DataFrame:
+    """Lines of each file by the first format that reads their time, or ``unreadable``.
+
+    Equal texts of a file are counted before they are parsed.
+    """
+    text = strip_text("time_interval")
+    first = F.coalesce(*(F.when(parse_pattern(text, f).isNotNull(), F.lit(f)) for f in formats), F.lit("unreadable"))
+    texts = lines.select("file_id", "line_no", "file_date", "time_interval").distinct()
+    counted = texts.groupBy("file_id", "file_date", "time_interval").agg(F.count(F.lit(1)).alias("n"))
+    return counted.withColumn("format", first).groupBy("file_id", "file_date", "format").agg(F.sum("n").alias("lines"))
+
+
 def key_conflicts(valid: DataFrame) -> DataFrame:
     """Price keys delivered more than once, with their distinct prices and regions."""
     return (

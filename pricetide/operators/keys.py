@@ -17,6 +17,11 @@ def drop_blank_keys(stored: DataFrame) -> DataFrame:
     )
 
 
+def blank_keys(stored: DataFrame) -> DataFrame:
+    """The stored rows that ``drop_blank_keys`` leaves out."""
+    return stored.where(F.col("time_interval").isNull() | is_blank("resource_name") | is_blank("commodity_type"))
+
+
 def stored_key_columns(stored: DataFrame, strip_commodity: bool = True) -> DataFrame:
     """Key of each complete stored row: time cut to the second, name stripped.
 

@@ -93,7 +93,7 @@ def replay_daily_runs(spark: SparkSession, feed_files: DataFrame, feed_rows: Dat
         .join(files.select("file_id", "file_date", "folder", header_names("header").alias("names")), "file_id")
     )
     first_of_file = files.select("file_id", "first_run")
-    valid = drop_invalid_rows(typed_lines(lines)).join(first_of_file, "file_id")
+    valid = drop_invalid_rows(typed_lines(lines, extra_time_formats=settings.extra_time_formats)).join(first_of_file, "file_id")
     key_run = Window.partitionBy(*PRICE_KEY)
     valid = valid.withColumn("run_day", F.min("first_run").over(key_run))
     in_run = valid.join(members.select("run_day", "file_id"), ["run_day", "file_id"], "left_semi")

@@ -102,7 +102,8 @@ MISSING_TOKENS = ("NA", "N/A", "n/a", "nan", "NaN", "null", "NULL")
 FILE_NAME_PREFIX = "MP_RESERVE_"
 FILE_NAME_SUFFIX = ".csv"
 
-# Metadata labels written by the two stages of the nightly run.
+# Time formats that the format report looks for, in this order.
+REPORTED_TIME_FORMATS = ("yyyy-MM-dd H:mm:ss", "M/d/yyyy h:mm:ss a", "M/d/yyyy H:mm:ss", "M/d/yyyy H:mm", "M/d/yyyy")
 
 UTC = timezone.utc
 
@@ -112,7 +113,8 @@ class RunSettings:
     """Parameters of one run. All actions of a run use the same values.
 
     ``run_time`` is the run's instant (UTC); files landed after it are not yet visible.
-    ``end_day`` is the newest market day of the scan window.
+    ``end_day`` is the newest market day of the scan window. ``extra_time_formats`` are read
+    by cleaning after its own two formats, and listed by the format report.
     """
 
     run_time: datetime = datetime(2026, 1, 5, 23, 0, 0, tzinfo=UTC)
@@ -131,6 +133,7 @@ class RunSettings:
     min_header_score: int = 4
     market_offset_hours: int = 8
     unmatched_log_limit: int = 50
+    extra_time_formats: tuple[str, ...] = ()
 
     def __post_init__(self):
         if self.missing_limit < 1:
