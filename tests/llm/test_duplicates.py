@@ -27,6 +27,22 @@ def test_near_duplicates_equal_brute_force(odd_docs, odd_texts):
     assert got == {i: (len(s), part[i], part[i] == i) for i, s in enumerate(sets)}
 
 
+@pytest.fixture
+def spread_tables(spark):
+    """Every file of a written table becomes a task of its own when it is read."""
+    wanted = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "1k"}
+    before = {name: spark.conf.get(name) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_components_that_span_tasks(spark, spread_tables):
+    test_components_of_a_path_and_a_star(spark)
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long"), Workspace(spark, "test"), "parts")
