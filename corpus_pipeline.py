@@ -27,9 +27,10 @@ def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id.
 
+    Documents are near duplicates when they share 80% of their shingles or more.
     Rows without an id cannot be told apart and stay; rows that repeat an id share its fate.
     """
-    dropped = near_duplicates(docs).filter("not kept and doc_id is not null").select(F.col("doc_id").alias("dropped_id")).distinct()
+    dropped = near_duplicates(docs, percent=80).filter("not kept and doc_id is not null").select(F.col("doc_id").alias("dropped_id")).distinct()
     return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
 
 

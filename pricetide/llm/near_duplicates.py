@@ -6,8 +6,8 @@ is kept. The steps:
 
 1. Documents with the same shingle set become one class, so copies cost one row.
 2. MinHash samples of a class are cut into bands; classes that share a band value meet in
-   a bucket. At the default threshold a linked pair misses all 24 bands of five samples
-   with a probability below one in a million.
+   a bucket. There are as many bands of five samples as it takes for a pair at the threshold
+   to miss them all with a probability below one in a million: 24 at 85%, 35 at 80%.
 3. Classes in buckets get an odd sketch: every further MinHash sample flips one bit, so the
    exclusive or of two sketches counts the samples that differ. A second bitmap does the
    same with the whole set: its differing bits never outnumber the shingles that only one
@@ -36,7 +36,7 @@ from .shared import Workspace, read_table, text_bytes
 from .words import Block, blocks, mix, powers, segment_reduce
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 24, 5
+ROWS, MISSED = 5, 1e-6
 LEADER_ROUNDS = 3
 SKETCH_SAMPLES, SKETCH_BITS = 384, 1024
 # A factor for each place in a shingle, so that the order of its words matters.
@@ -87,22 +87,27 @@ def _distinct_sets(shingles: np.ndarray, ranges: np.ndarray) -> tuple[list[np.nd
     return sets, np.array([mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64) for s in sets], np.uint64)
 
 
-def _signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def band_count(threshold: float) -> int:
+    """Bands that a pair at ``threshold`` all misses with a probability of at most ``MISSED``."""
+    return 1 if threshold >= 1 else math.ceil(math.log(MISSED) / math.log1p(-(threshold**ROWS)))
+
+
+def _signatures(batches: Iterable[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in blocks(batch.column("text")):
             shingles, ranges = shingle_hashes(block)
             sets, set_ids = _distinct_sets(shingles, ranges)
-            samples = minhashes(shingles, ranges, BANDS * ROWS, 1).reshape(BANDS, ROWS, block.n)
-            bands = np.zeros((BANDS, block.n), np.uint64)
+            samples = minhashes(shingles, ranges, n_bands * ROWS, 1).reshape(n_bands, ROWS, block.n)
+            bands = np.zeros((n_bands, block.n), np.uint64)
             for r in range(ROWS):
                 bands = mix(bands * np.uint64(31) + samples[:, r])
-            bands = mix(bands + np.arange(1, BANDS + 1, dtype=np.uint64)[:, None])
+            bands = mix(bands + np.arange(1, n_bands + 1, dtype=np.uint64)[:, None])
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch.column(c).slice(block.first, block.n) for c in ("doc_id", "row")),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(set_ids.view(np.int64)),
-                    pa.ListArray.from_arrays(np.arange(block.n + 1, dtype=np.int32) * BANDS, bands.T.ravel().view(np.int64)),
+                    pa.ListArray.from_arrays(np.arange(block.n + 1, dtype=np.int32) * n_bands, bands.T.ravel().view(np.int64)),
                 ],
                 ["doc_id", "row", "n_shingles", "set_id", "bands"],
             )
@@ -175,7 +180,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, id_column: str = "doc_id
     work = Workspace(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_bytes(text_column).alias("text"))
     texts = texts.withColumn("row", F.coalesce("doc_id", F.xxhash64("text")))
-    signed = work.write(texts.mapInArrow(_signatures, "doc_id long, row long, n_shingles long, set_id long, bands array<long>"), "signatures")
+    signatures = functools.partial(_signatures, n_bands=band_count(percent / 100))
+    signed = work.write(texts.mapInArrow(signatures, "doc_id long, row long, n_shingles long, set_id long, bands array<long>"), "signatures")
 
     classes = signed.filter("n_shingles > 0").groupBy(F.col("set_id").alias("id")).agg(F.min("doc_id").alias("doc_id"), F.min(F.struct("row", "bands")).alias("one"))
     members = work.write(classes.select("id", "one.row", F.posexplode("one.bands").alias("band", "bucket")), "banded")

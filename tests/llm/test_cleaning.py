@@ -63,3 +63,13 @@ def test_pipeline_on_a_small_table(spark, sf0001):
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
         docs = kept.cache()
     assert docs.filter("text like '%@mail%'").count() == 0
+
+
+def test_pipeline_drops_copies_with_a_fifth_changed(spark):
+    words = [f"w{i}" for i in range(59)]
+    # One changed word leaves 50 of 60 shingles shared, two leave 45 of 65.
+    one = [*words[:20], "x", *words[21:]]
+    other = [f"v{i}" for i in range(59)]
+    two = [*other[:20], "x", *other[21:40], "y", *other[41:]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([words, one, other, two], 1)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.near_duplicate_stage(spark, docs, "").collect()} == {1, 3, 4}
