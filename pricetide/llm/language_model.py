@@ -1,21 +1,27 @@
-"""Text probabilities from a hashed maximum-entropy model with class-factored softmax.
+"""Text probabilities from word n-gram counts over a hashed maximum-entropy class model.
 
-A token's probability is that of its class in context times that of the word in its class.
-The class comes from a softmax over hashed features: the word before, the one before that
-(skipping one), and both together. Within a class, words follow their smoothed counts over
-the training texts. Classes and features read word endings, so unseen words have them too.
+A token's probability mixes how often it followed the two words before it in the training
+texts, how often it followed the last one, and what the class model expects. The rarer a
+context, the more the shorter one counts, so every probability is above zero.
 
-Every task trains on its own training texts in small gradient steps, and the weights of all
-tasks are averaged. Word counts cover the whole training part. Frequent words, whose number
-is bounded, are sent to all tasks; the counts of rare words reach their documents by a join.
+The class model serves contexts that were never seen. There, a token's probability is that
+of its class times its smoothed share of the class. The class comes from a softmax over
+hashed features: the word before, the one before that (skipping one), and both together.
+Classes and features read word endings, so unseen words have them too. Every task trains on
+its own training texts in small gradient steps, and the weights of all tasks are averaged.
+
+The n-gram counts grow with the texts and are never gathered. Each block of documents sends
+its distinct n-grams to parts by key, where they are added up, and gets the totals back.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,8 +32,12 @@ from .words import LOWER, Block, blocks, mix, prefix_hash, range_hash, segment_r
 CLASSES, END_CLASS = 32, 0
 TEMPLATES, BUCKETS = 3, 1024
 STEP_TOKENS, RATE = 8192, 0.5
-# At most so many words are frequent: those that make up this fraction of all tokens or more.
-FREQUENT_WORDS = 1 << 22
+# Weight of the next shorter context for the last word and the last two, and its growth with their count.
+PRIOR, PRIOR_GROWTH = (4.0, 2.0), 0.8
+# Counted n-grams are spread over so many parts at least, and one more for so many tokens.
+LEAST_PARTS, PART_TOKENS = 1024, 1 << 22
+# A block limit that no texts reach.
+WHOLE = 1 << 62
 COUNTED_TOGETHER = 1 << 22
 
 
@@ -57,6 +67,43 @@ def read_tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ids, features, ranges
 
 
+def ngrams(ids: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """Keys of each token alone, with the token before it and with the two before it.
+
+    End tokens stand before a document's first word.
+    """
+    one, two = np.zeros_like(ids), np.zeros_like(ids)
+    one[1:], two[2:] = ids[:-1], ids[:-2]
+    two[ranges[:-1]] = 0
+    pairs = mix(one * np.uint64(3) + mix(ids + np.uint64(1)))
+    return np.stack([ids, pairs, mix(two * np.uint64(5) + pairs)])
+
+
+def word_probabilities(classes: np.ndarray, alone: np.ndarray, counts: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """Probability of each token from its class, its share of the class and its n-gram counts.
+
+    ``counts`` has the training count of each key of ``ngrams``. The next shorter context
+    counts like further sightings of the context, as many as ``PRIOR`` says.
+    """
+    before = np.zeros((2, counts.shape[1]))
+    before[:, 1:] = counts[:2, :-1]
+    before[0, ranges[:-1]] = counts[0, ranges[1:] - 1]  # as many texts begin as end
+    before[1, ranges[:-1]] = 0
+    out, follows = classes * alone, counts[1:].copy()
+    follows[1, ranges[:-1]] = 0
+    for n, total, prior in zip(follows, before, PRIOR):
+        mixed = prior * (total + 1) ** PRIOR_GROWTH
+        out = (n + mixed * out) / (total + mixed)
+    return out
+
+
+def own_counts(place: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    """How often each n-gram, given by number, occurs in the document that it stands in."""
+    n = len(ranges) - 1
+    _, again, counts = np.unique(place * n + np.repeat(np.arange(n), np.diff(ranges)), return_inverse=True, return_counts=True)
+    return counts[again].reshape(place.shape)
+
+
 def class_logits(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
     """Log probabilities of all classes for each token."""
     x = weights[features[0]]
@@ -118,62 +165,109 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield counted()
 
 
+def _chunked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with the number of the first row of their block, as ``chunk``."""
+    for batch in batches:
+        for block in blocks(batch.column("text")):
+            rows = batch.slice(block.first, block.n)
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.full(block.n, rows.column("row")[0].as_py()))], [*rows.schema.names, "chunk"])
+
+
+def _binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each range of ``values``."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _wanted(batches: Iterable[pa.RecordBatch], n_parts: int) -> Iterator[pa.RecordBatch]:
+    """The distinct n-grams of each run of rows, cut into parts by key, and their training counts.
+
+    A run is named by its chunk and first row. It ends where the chunk or the batch does.
+    """
+    for batch in batches:
+        chunks = batch.column("chunk").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(chunks)) + 1).tolist(), len(chunks)] if len(chunks) else []
+        for a, b in zip(edges, edges[1:]):
+            block = next(blocks(batch.column("text").slice(a, b - a), WHOLE))
+            ids, _, ranges = read_tokens(block)
+            learn = np.repeat(batch.column("learn").slice(a, b - a).to_numpy(zero_copy_only=False), np.diff(ranges))
+            keys, place = np.unique(ngrams(ids, ranges), return_inverse=True)
+            learned = np.bincount(place.ravel(), np.tile(learn, 3), len(keys)).astype(np.int64)
+            parts = (keys >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)
+            used, starts = np.unique(parts, return_index=True)
+            bounds = np.append(starts, len(keys))
+            named = [pa.array(np.full(len(used), x)) for x in (chunks[a], batch.column("row")[a].as_py())]
+            yield pa.RecordBatch.from_arrays([*named, pa.array(used.astype(np.int64)), _binaries(keys, bounds), _binaries(learned, bounds)], ["chunk", "first", "part", "keys", "counts"])
+
+
+def _totals(table: pa.Table) -> pa.Table:
+    """Replace each run's own counts by those of all runs; the table holds one part of the keys."""
+    keys, counts = _joined(table["keys"], np.uint64), _joined(table["counts"], np.int64)
+    _, place = np.unique(keys, return_inverse=True)
+    totals = np.bincount(place, counts).astype(np.int64)[place]
+    bounds = np.concatenate([[0], np.cumsum(pc.binary_length(table["keys"]).to_numpy() // 8)])
+    return pa.table([table["chunk"], table["first"], table["part"], _binaries(totals, bounds)], ["chunk", "first", "part", "counts"])
+
+
 def text_probabilities(docs: DataFrame, training: F.Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, train_tokens, base_score, score.
 
     ``training`` selects the documents to learn from. ``base_score`` is the log10 probability
-    under smoothed word counts alone, ``score`` that of the model. Null and empty texts are
-    one end token. Each row counts on its own, also with a repeated or null id. Without
-    training documents all words are unseen and all classes equally likely.
+    under smoothed word counts alone, ``score`` that of the model. A document's own n-grams
+    do not count for its score, or those learned from would all look likely. Null and empty
+    texts are one end token. Each row counts on its own, also with a repeated or null id.
+    Without training documents all words are unseen and all classes equally likely.
     """
     spark = docs.sparkSession
     work = Workspace(spark, "language-model")
-    texts = docs.select(F.col(id_column).alias("doc_id"), text_bytes(text_column).alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
+    id_type = docs.schema[id_column].dataType
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), text_bytes(text_column).alias("text"), F.coalesce(training, F.lit(False)).alias("learn"))
+    chunked = T.StructType([T.StructField("row", T.LongType()), T.StructField("doc_id", id_type), T.StructField("text", T.BinaryType()), T.StructField("learn", T.BooleanType()), T.StructField("chunk", T.LongType())])
+    texts = work.write(texts.mapInArrow(_chunked, chunked), "texts")
     learn = texts.filter("learn").select("text")
-    counts = work.write(learn.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "counts")
+    counts = learn.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     sums = {row["class"]: row for row in counts.groupBy(F.col("word").bitwiseAND(CLASSES - 1).alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()}
     n_train, n_words = (sum(row[k] for row in sums.values()) for k in ("n", "words"))
     in_class = np.array([sums[k].n + sums[k].words + 1 if k in sums else 1 for k in range(CLASSES)], float)
+    trained = spark.sparkContext.broadcast(train_class_weights(learn))
 
-    frequent = counts.filter(F.col("n") >= max(1, n_train // FREQUENT_WORDS + 1)).toArrow().sort_by("word")
-    known = spark.sparkContext.broadcast((frequent["word"].to_numpy(), frequent["n"].to_numpy().astype(np.int32), train_class_weights(learn)))
+    wanted = functools.partial(_wanted, n_parts=max(LEAST_PARTS, n_train // PART_TOKENS))
+    wanted = texts.select("row", "chunk", "text", "learn").mapInArrow(wanted, "chunk long, first long, part long, keys binary, counts binary")
+    totals = wanted.groupBy("part").applyInArrow(_totals, "chunk long, first long, part long, counts binary")
     schema = T.StructType([
-        T.StructField("row", T.LongType()), T.StructField("doc_id", docs.schema[id_column].dataType), T.StructField("n_tokens", T.LongType()),
-        T.StructField("n_frequent", T.LongType()), T.StructField("counted", T.DoubleType()), T.StructField("in_context", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType())),
+        T.StructField("doc_id", id_type), T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
+        T.StructField("train_tokens", T.LongType()), T.StructField("base_score", T.DoubleType()), T.StructField("score", T.DoubleType()),
     ])
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, numbers, weights = known.value
-        for batch in batches:
-            for block in blocks(batch.column(2)):
-                ids, features, ranges = read_tokens(block)
-                classes = (ids & np.uint64(CLASSES - 1)).astype(np.int64)
-                in_context = -np.log10(in_class)[classes]
-                for a in range(0, len(ids), STEP_TOKENS):
-                    part = slice(a, a + STEP_TOKENS)
-                    logits = class_logits(weights, features[:, part])
-                    in_context[part] += logits[np.arange(len(logits)), classes[part]] / np.log(10)
-                signed = ids.view(np.int64)
-                at = np.minimum(np.searchsorted(words, signed), max(0, len(words) - 1))
-                found = words[at] == signed if len(words) else np.zeros(len(ids), bool)
-                counted = np.where(found, np.log10((numbers[at] if len(words) else np.zeros(len(ids))) + 1.0), 0.0)
-                rare = np.concatenate([[0], np.cumsum(~found)]).astype(np.int32)[ranges]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        *(batch.column(k).slice(block.first, block.n) for k in (0, 1)), pa.array(np.diff(ranges)),
-                        pa.array(segment_reduce(np.add, found.astype(np.int64), ranges, 0)), pa.array(segment_reduce(np.add, counted, ranges, 0)),
-                        pa.array(segment_reduce(np.add, in_context, ranges, 0)), pa.ListArray.from_arrays(rare, signed[~found]),
-                    ],
-                    schema.names,
-                )
-
-    scored = work.write(texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(score, schema), "scored")
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_counted"))
-    counted = F.col("counted") + F.coalesce("rare_counted", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(n_train).cast("long").alias("train_tokens"),
-        (counted - F.col("n_tokens") * float(np.log10(n_train + n_words + 1))).alias("base_score"), (counted + F.col("in_context")).alias("score"),
-    )
+    def score(texts: pa.Table, totals: pa.Table) -> pa.Table:
+        weights = trained.value
+        texts, totals = texts.sort_by("row").combine_chunks(), totals.sort_by([("first", "ascending"), ("part", "ascending")])
+        firsts, starts = np.unique(totals["first"].to_numpy(), return_index=True)
+        ends, begin = np.append(starts, len(totals))[1:], np.searchsorted(texts["row"].to_numpy(), firsts)
+        out = []
+        for a, b, lo, hi in zip(starts, ends, begin, np.append(begin, len(texts))[1:]):
+            ids, features, ranges = read_tokens(next(blocks(texts["text"].chunk(0).slice(lo, hi - lo), WHOLE)))
+            _, place = np.unique(ngrams(ids, ranges), return_inverse=True)
+            place = place.reshape(3, -1)
+            seen = _joined(totals["counts"].slice(a, b - a), np.int64)[place].astype(float)
+            learned = np.repeat(texts["learn"].slice(lo, hi - lo).to_numpy(), np.diff(ranges))
+            elsewhere = seen - own_counts(place, ranges) * learned
+            classes = (ids & np.uint64(CLASSES - 1)).astype(np.int64)
+            likely = np.empty(len(ids))
+            for k in range(0, len(ids), STEP_TOKENS):
+                part = slice(k, k + STEP_TOKENS)
+                logits = class_logits(weights, features[:, part])
+                likely[part] = np.exp(logits[np.arange(len(logits)), classes[part]])
+            in_context = word_probabilities(likely, (seen[0] + 1) / in_class[classes], elsewhere, ranges)
+            known, base, full = (segment_reduce(np.add, x, ranges, 0) for x in ((seen[0] > 0).astype(np.int64), np.log10((seen[0] + 1) / (n_train + n_words + 1)), np.log10(in_context)))
+            out.append(pa.table([texts["doc_id"].slice(lo, hi - lo), *map(pa.array, (np.diff(ranges), known, np.full(hi - lo, n_train), base, full))], schema.names))
+        return pa.concat_tables(out)
+
+    return texts.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(score, schema)
 
 
 def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:

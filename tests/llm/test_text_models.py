@@ -44,7 +44,7 @@ def test_quality_models_hold_up_on_unseen_documents(spark, sf001):
 
 
 def test_word_counts_and_scores(odd_docs, odd_texts, monkeypatch):
-    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 50)
+    monkeypatch.setattr(language_model, "LEAST_PARTS", 7)
     tokens = {i: [*re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for i, t in enumerate(odd_texts)}
     counts = Counter(w for i, t in tokens.items() if i % 4 for w in t)
     total = sum(counts.values())
@@ -55,6 +55,38 @@ def test_word_counts_and_scores(odd_docs, odd_texts, monkeypatch):
         assert row.score < 0
 
 
+def test_context_tells_words_with_equal_endings_apart(spark):
+    learned = ["the red winter came", "the bad hunter came"] * 20
+    asked = ["the red winter came", "the red hunter came", "the bad hunter came", "the bad winter came"]
+    docs = spark.createDataFrame(list(enumerate(asked + learned)), "doc_id long, text string").repartition(3)
+    scores = {r.doc_id: r.score for r in language_model.text_probabilities(docs, F.col("doc_id") >= len(asked)).collect()}
+    assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 1
+
+
+def test_documents_do_not_vouch_for_themselves(spark):
+    docs = spark.createDataFrame([(0, "a text like no other"), (1, "a text like no other"), (2, "much else is here")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.text_probabilities(docs, F.col("doc_id") > 0).collect()}
+    assert scores[0] > scores[1] + 1
+
+
+def test_word_probabilities_add_up_to_one():
+    # Token numbers of three documents; 0 ends a document and stands before the first word.
+    learned, counts = [[1, 2, 1, 3, 0], [2, 1, 2, 0], [0]], Counter()
+    for text in learned:
+        for i, word in enumerate(text):
+            before = [0, 0, *text][i : i + 2]
+            counts.update([(word,), (before[1], word), (*before, word)])
+    for context in ([], [1], [1, 2], [2, 1], [3, 3]):
+        total = 0
+        for word in range(4):
+            text = [*context, word] if word == 0 else [*context, word, 0]
+            padded = [0, 0, *text]
+            seen = np.array([[counts[tuple(padded[i + 2 - n : i + 3])] for i in range(len(text))] for n in range(3)], float)
+            even = np.full(len(text), 0.25)
+            total += language_model.word_probabilities(even, np.ones(len(text)), seen, np.array([0, len(text)]))[len(context)]
+        assert total == pytest.approx(1)
+
+
 def test_empty_tables(spark, no_docs):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     vectors = quality_model.word_vectors(no_docs)
