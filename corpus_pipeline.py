@@ -27,11 +27,15 @@ def quality_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def near_duplicate_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id.
 
-    Documents are near duplicates when they share 80% of their shingles or more.
-    Rows without an id cannot be told apart and stay; rows that repeat an id share its fate.
+    Documents are near duplicates when they share 80% of their shingles or more. Exactly one
+    row of a group stays, also where rows repeat an id or have none; an id comes before none.
     """
-    dropped = near_duplicates(docs, percent=80).filter("not kept and doc_id is not null").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    work = Workspace(spark, "distinct-documents")
+    keyed = work.write(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
+    groups = near_duplicates(keyed, percent=80, id_column="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").drop("row_key")
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

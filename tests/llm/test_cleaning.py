@@ -65,6 +65,13 @@ def test_pipeline_on_a_small_table(spark, sf0001):
     assert docs.filter("text like '%@mail%'").count() == 0
 
 
+def test_pipeline_keeps_one_row_of_each_text(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "g h i j k l"), (None, "g h i j k l"), (2, "m n o p q r"), (3, "m n o p q r"), (3, "a text of its own"), (None, "m n o p q r")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.near_duplicate_stage(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[4], rows[6]], key=str)
+
+
 def test_pipeline_drops_copies_with_a_fifth_changed(spark):
     words = [f"w{i}" for i in range(59)]
     # One changed word leaves 50 of 60 shingles shared, two leave 45 of 65.
