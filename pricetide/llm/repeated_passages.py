@@ -6,12 +6,11 @@ Sorting all suffixes of a corpus is out of reach, so only text that can repeat i
    strings have equal anchors, so a string whose anchor occurs once cannot repeat.
 2. Around each repeated anchor the surrounding bytes are cut out and lined up on it. Equal
    surroundings become one row, so thousands of copies cost as much as one.
-3. Rows that come from different parts of the corpus, in any order, are merged like shards of
-   a Burrows-Wheeler transform: from right to left, each column's characters refine the
-   interleaving of the rows by one stable partition, so the rows stay sorted by what follows.
+3. The rows of an anchor are sorted column by column: from right to left, each column's
+   characters refine the order by one stable sort, so the rows stay sorted by what follows.
    The common prefixes of neighbours follow from the step before. Neighbours that share 200
    bytes mark a repeated interval.
-4. An anchor with very many different surroundings is not merged in one task. There each
+4. An anchor with very many different surroundings is not sorted in one task. There each
    200-byte string is counted by its hash, which spreads evenly.
 """
 
@@ -162,7 +161,7 @@ def _as_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def _merge(table: pa.Table) -> pa.Table:
-    """Merge the rows of some anchors; returns the repeated starts of each row as a bitmap."""
+    """Sort the rows of some anchors together; returns the repeated starts of each row as a bitmap."""
     rows = _as_rows(table["bytes"])
     _, groups = np.unique(table["anchor"].to_numpy(), return_inverse=True)
     found = repeated_starts(rows, groups.astype(np.uint16 if len(rows) < 1 << 16 else np.int64))
