@@ -120,4 +120,4 @@ def hour_start(c: Column | str) -> Column:
 
 def ntz_literal(dt) -> Column:
     """A naive timestamp literal that no session time zone can shift (fractions kept)."""
-    return F.lit(dt.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.lit(dt.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -22,7 +22,7 @@ from .functions.export import sanitize_for_export as sanitize_frame
 from .functions.text import battery_flag as battery_expr, resource_key as resource_key_expr, strip_text as strip_expr, title_case as title_expr
 from .functions.time import format_timestamp as format_expr, parse_interval as parse_expr, wall_clock
 from .functions.ordering import number_rows
-from .operators import analytics, clean, enrich, forecast, history, keys, price_grid, reference
+from .operators import analytics, clean, enrich, episodes, forecast, history, keys, levels, matching, price_grid, reference, versions
 from .plans import ingest, publish, replay
 from .settings import CLEAN_COLUMNS, DIM_COLUMNS, FEED_FIELDS, MAIN_REQUIRED, PRICE_KEY, PUBLISHED_COLUMNS, RAW_COLUMNS, REPORTED_TIME_FORMATS, RunSettings
 from .sinks.metadata import MetadataTable, read_ordered_pairs, upsert_metadata as upsert_expr
@@ -719,6 +719,34 @@ def restore_price_table(spark: SparkSession, tables_dir: str, settings: RunSetti
     return table.read()
 
 
+def suggest_resource_matches(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """Similarly spelled reference resources for every stored name without a reference row."""
+    s, t = _settings(settings), Tables(spark, tables_dir)
+    dim = _dimension(t, s)
+    return matching.suggest_matches(matching.unreferenced_keys(t.stored_prices, dim), dim)
+
+
+def price_versions(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """Every price the feed has shown and when it was current; see ``versions.prices_known_at``."""
+    s, t = _settings(settings), Tables(spark, tables_dir)
+    return materialize(versions.price_versions(t.feed_files, t.feed_rows, s))
+
+
+def spike_overlaps(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """Spells of price spikes of different resources in one region that coincide."""
+    return episodes.overlapping_episodes(episodes.spike_episodes(price_spikes(spark, tables_dir, settings)))
+
+
+def price_level_shifts(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """Days on which the usual price of a region and commodity moved to a new lasting level."""
+    return levels.price_level_shifts(_clean(spark, Tables(spark, tables_dir), _settings(settings), reuse=True))
+
+
+def hourly_price_series(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """A price for every full hour of each resource and commodity, for trend lines and models."""
+    return analytics.hourly_series(clean_prices(spark, tables_dir, settings))
+
+
 def flagship(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """Every valid reserve price once, with its plant, fuel and owner (no writes)."""
     s, t = _settings(settings), Tables(spark, tables_dir)

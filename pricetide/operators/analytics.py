@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.materialize import materialize
 from ..functions.text import resource_key
+from ..functions.time import hour_start
 
 
 def day_of(c: str = "time_interval") -> Column:
@@ -186,3 +187,20 @@ def price_gaps(clean: DataFrame, minutes: int = 5) -> DataFrame:
     return marks.withColumn("missing", missing).where("missing > 0").select(
         *pair, (F.col("mark") + step).alias("gap_start"), (F.col("following") - step).alias("gap_end"), "missing"
     )
+
+
+def hourly_series(clean: DataFrame) -> DataFrame:
+    """The price in force at every full hour from a resource's first to its last price.
+
+    The latest price at or before an hour counts, however old. Prices are first cut to the last
+    one before each hour; each of these then fills the hours up to the next.
+    """
+    pair, hour = ["resource_name", "commodity_type"], F.expr("INTERVAL 1 HOUR")
+    t = F.col("time_interval")
+    start = hour_start(t)
+    due = F.when(t == start, start).otherwise(start + hour)
+    last = clean.groupBy(*pair, due.alias("due")).agg(F.max(F.struct(t, "marginal_price")).alias("last"))
+    following = F.lead("due").over(Window.partitionBy(*pair).orderBy("due"))
+    until = F.coalesce(following - hour, hour_start("last.time_interval"))
+    filled = last.withColumn("until", until).where("due <= until").withColumn("hour_start", F.explode(F.sequence("due", "until", hour)))
+    return filled.select(*pair, "hour_start", "last.marginal_price", F.col("last.time_interval").alias("priced_at"))
