@@ -23,8 +23,9 @@ from .functions.text import battery_flag as battery_expr, resource_key as resour
 from .functions.time import format_timestamp as format_expr, parse_interval as parse_expr, wall_clock
 from .functions.ordering import number_rows
 from .operators import analytics, clean, enrich, episodes, forecast, history, keys, levels, matching, price_grid, reference, versions
-from .plans import ingest, publish, replay
+from .plans import ingest, publish, replay, summaries
 from .settings import CLEAN_COLUMNS, DIM_COLUMNS, FEED_FIELDS, MAIN_REQUIRED, PRICE_KEY, PUBLISHED_COLUMNS, RAW_COLUMNS, REPORTED_TIME_FORMATS, RunSettings
+from .sinks.days import DayTable
 from .sinks.metadata import MetadataTable, read_ordered_pairs, upsert_metadata as upsert_expr
 from .sinks.store import CLEAN_SCHEMA, PriceStore, VersionedTable, new_workspace
 from .sources import feed, grid
@@ -742,6 +743,13 @@ def price_level_shifts(spark: SparkSession, tables_dir: str, settings: RunSettin
     return levels.price_level_shifts(_clean(spark, Tables(spark, tables_dir), _settings(settings), reuse=True))
 
 
+def rolling_market_summary(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """Trailing 30-day price percentiles and resource counts from stored day summaries."""
+    table = DayTable(spark, f"{new_workspace(spark)}/day_summaries")
+    summaries.renew_summaries(table, _clean(spark, Tables(spark, tables_dir), _settings(settings), reuse=True))
+    return summaries.trailing_summary(table.read())
+
+
 def hourly_price_series(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """A price for every full hour of each resource and commodity, for trend lines and models."""
     return analytics.hourly_series(clean_prices(spark, tables_dir, settings))
