@@ -66,9 +66,12 @@ def invalid_reason() -> Column:
 def drop_invalid_rows(typed: DataFrame) -> DataFrame:
     """Keep lines with a readable time, a resource, a commodity and a price.
 
-    Null regions and zero or negative prices stay; duplicate keys all remain.
+    Null regions and zero or negative prices stay; duplicate keys all remain. Valid lines are
+    unpacked from a list of one, as a filter would move into the file join and parse every
+    field again there.
     """
-    return typed.where(invalid_reason().isNull())
+    valid = F.when(invalid_reason().isNull(), F.array(F.struct(*typed.columns)))
+    return typed.select(F.inline(valid))
 
 
 def quarantine_invalid_rows(typed: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.materialize import shared_folder
 from ..functions.time import ntz_literal
 
 CLEAN_SCHEMA = T.StructType(
@@ -41,16 +42,6 @@ CLEAN_SCHEMA = T.StructType(
 )
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    return folder.rstrip("/")
-
-
 def new_workspace(spark: SparkSession, name: str = "runs") -> str:
     """A fresh folder for one run's tables inside the shared checkpoint folder."""
     return f"{shared_folder(spark)}/pricetide/{name}/{time.strftime('%Y%m%d-%H%M%S')}-{uuid.uuid4().hex[:8]}"
