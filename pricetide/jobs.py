@@ -28,6 +28,7 @@ from .settings import CLEAN_COLUMNS, DIM_COLUMNS, FEED_FIELDS, MAIN_REQUIRED, PR
 from .sinks.days import DayTable
 from .sinks.metadata import MetadataTable, read_ordered_pairs, upsert_metadata as upsert_expr
 from .sinks.store import CLEAN_SCHEMA, PriceStore, VersionedTable, new_workspace
+from .sinks.workbook import WorkbookTab
 from .sources import feed, grid
 from .streaming.enrich import start_enrich_stream
 
@@ -619,6 +620,23 @@ def replay_daily_runs(spark: SparkSession, tables_dir: str, settings: RunSetting
     return replay.replay_daily_runs(spark, t.feed_files, t.feed_rows, ws.store, ws.metadata, s, REPLAY_FIRST, REPLAY_LAST, log).appended.drop("batch")
 
 
+def replay_run_log(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """Replay the nightly runs and list what each fetched, cleaned and appended."""
+    s, t = _settings(settings), Tables(spark, tables_dir)
+    ws = Workspace(spark, t)
+    result = replay.replay_daily_runs(spark, t.feed_files, t.feed_rows, ws.store, ws.metadata, s, REPLAY_FIRST, REPLAY_LAST)
+    return replay.replay_run_log(spark, result, t.feed_rows, t.stored_prices, s, REPLAY_FIRST, REPLAY_LAST)
+
+
+def append_to_workbook(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
+    """Append unseen feed prices to the workbook's price tab, in its own layout, and read the tab back."""
+    s, t = _settings(settings), Tables(spark, tables_dir)
+    tab = WorkbookTab(spark, f"{new_workspace(spark)}/workbook", t.sheet_rows, s.price_book, s.price_tab)
+    tab.append_unseen(_clean(spark, t, s))
+    rows = enrich.internal_names(tab.read().drop("row_no"))
+    return rows.withColumn("marginal_price", clean.parse_price("marginal_price"))
+
+
 def replay_daily_runs_sequential(spark: SparkSession, tables_dir: str, settings: RunSettings | None = None) -> DataFrame:
     """The same replay as one nightly ingest per day (slower; kept as the reference path)."""
     s, t = _settings(settings), Tables(spark, tables_dir)

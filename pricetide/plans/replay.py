@@ -28,18 +28,19 @@ from pyspark.sql import functions as F
 
 from ..functions.materialize import materialize
 from ..operators.clean import ARRIVAL, add_provenance, drop_invalid_rows, typed_lines
-from ..operators.keys import stored_key_columns
+from ..operators.keys import drop_blank_keys, latest_interval, stored_key_columns
 from ..settings import CLEAN_COLUMNS, PRICE_KEY, RunSettings
 from ..sinks.metadata import MetadataTable
 from ..sinks.store import PriceStore, VersionedTable
 from .ingest import batch_id, stored_near
-from ..sources.feed import bind_fields, header_names, line_counts
+from ..sources.feed import bind_fields, file_lines, header_names, line_counts
 
 
 @dataclass
 class ReplayResult:
     appended: DataFrame
     per_run: DataFrame
+    members: DataFrame
 
 
 def run_membership(spark: SparkSession, feed_files: DataFrame, feed_rows: DataFrame, settings: RunSettings,
@@ -123,4 +124,30 @@ def replay_daily_runs(spark: SparkSession, feed_files: DataFrame, feed_rows: Dat
         run_log.write(per_run.coalesce(1))
     if metadata is not None and runs:
         metadata.upsert([("last_updated_utc", runs[-1].ingested_at_text), ("last_updated_pht", runs[-1].market_time_text)])
-    return ReplayResult(appended.drop("batch"), per_run)
+    return ReplayResult(appended.drop("batch"), per_run, members)
+
+
+def replay_run_log(spark: SparkSession, result: ReplayResult, feed_rows: DataFrame, stored_before: DataFrame,
+                   settings: RunSettings, first_day: date, last_day: date) -> DataFrame:
+    """One row per replayed run: rows fetched, cleaned and appended, and the latest interval before it.
+
+    A run's clean rows are the keys with a valid line in any file that it reads. Keys are
+    counted by the set of files that hold them; there are few such sets, so only they, and
+    not the keys, are repeated for every run.
+    """
+    runs = spark.range((last_day - first_day).days + 1).select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("run_day"))
+    files = result.members.select("file_id", "file_date", "folder", "header").distinct()
+    landed = feed_rows.select("file_id", "line_no").distinct().groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+    fetched = result.members.join(landed, "file_id").groupBy("run_day").agg(F.sum("lines").alias("fetched"))
+    valid = drop_invalid_rows(typed_lines(file_lines(feed_rows, files, unique=False), extra_time_formats=settings.extra_time_formats))
+    sets = valid.groupBy(*PRICE_KEY).agg(F.sort_array(F.collect_set("file_id")).alias("files")).groupBy("files").agg(F.count(F.lit(1)).alias("n"))
+    read = materialize(sets).withColumn("file_id", F.explode("files")).join(result.members.select("run_day", "file_id"), "file_id")
+    clean = read.select("run_day", "files", "n").distinct().groupBy("run_day").agg(F.sum("n").alias("clean"))
+    run_day = F.to_date(F.substring("ingested_at_utc", 1, 10)).alias("run_day")
+    appended = result.appended.groupBy(run_day).agg(F.count(F.lit(1)).alias("appended"))
+    latest = drop_blank_keys(result.appended).groupBy(run_day).agg(F.max("time_interval").alias("latest"))
+    log = runs.join(fetched, "run_day", "left").join(clean, "run_day", "left").join(appended, "run_day", "left").join(latest, "run_day", "left")
+    earlier = Window.orderBy("run_day").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.lit(latest_interval(stored_before).first()["latest"]).cast("timestamp_ntz")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("fetched", "clean", "appended")]
+    return log.select("run_day", *counts, F.greatest(F.max("latest").over(earlier), start).alias("latest_before"))
