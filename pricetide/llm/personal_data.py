@@ -181,6 +181,14 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return both.select("doc_id", "base", apart.alias("added"))
 
 
+# A found value never touches further digits, so the same characters within a longer number,
+# such as 1.2.3.4 in 1.2.3.456, are something else and stay.
+MASK_VALUES = r"""
+aggregate(wanted, text, (t, w) ->
+  regexp_replace(t, concat(IF(w.value RLIKE '^[0-9]' AND w.mask != '[EMAIL]', '(?<![0-9])', ''), '\\Q', w.value, '\\E(?![0-9])'), w.mask))
+"""
+
+
 def masked_documents(docs: DataFrame, text_column: str = "text", length_column: str | None = "n_chars") -> DataFrame:
     """``docs`` with each found value replaced by its kind, such as ``[EMAIL]``.
 
@@ -193,7 +201,7 @@ def masked_documents(docs: DataFrame, text_column: str = "text", length_column:
     model = train_span_classifier(found)
     wanted = F.expr(f"filter(found, m -> {_is_plain('m.kind', 'm.value')} OR {_accepted(model, 'm.kind', 'm.value', 'm.before')})")
     longest = F.expr("array_sort(array_distinct(transform(wanted, m -> named_struct('n', -length(m.value), 'value', m.value, 'mask', concat('[', upper(replace(m.kind, 'loose_', '')), ']')))))")
-    clean = found.withColumn("wanted", wanted).withColumn("wanted", longest).withColumn("masked", F.expr("aggregate(wanted, text, (t, w) -> replace(t, w.value, w.mask))"))
+    clean = found.withColumn("wanted", wanted).withColumn("wanted", longest).withColumn("masked", F.expr(MASK_VALUES))
     changed = F.size("wanted") > 0
     out = []
     for name in columns:

@@ -217,13 +217,15 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     document of its own, also with a repeated or null id.
     """
     work = Workspace(docs.sparkSession, "repeated-passages")
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), text_bytes(text_column).alias("text"))
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("doc_id"), text_bytes(text_column).alias("text"))
+    texts = work.write(numbered, "texts")
     kind = docs.schema[id_column].dataType.simpleString()
     survey = work.write(texts.mapInArrow(_survey, f"row long, doc_id {kind}, n_bytes long, sha256 string, anchors array<long>"), "survey")
     placed = survey.select("row", F.explode("anchors").alias("anchor"))
     repeated = placed.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     wanted = placed.join(repeated, "anchor").groupBy("row").agg(F.collect_set("anchor").alias("wanted"))
     candidates = work.write(texts.select("row", "text").join(wanted, "row"), "candidates")
+    work.drop("texts")
     around = work.write(candidates.mapInArrow(_surroundings, "row long, at long, anchor long, around long, bytes binary"), "around")
 
     distinct = work.write(around.groupBy("anchor", "around").agg(F.max("bytes").alias("bytes"), F.count("*").alias("n")), "distinct")

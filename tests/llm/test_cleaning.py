@@ -56,6 +56,18 @@ def test_plain_spans_equal_the_patterns(spark, odd_docs, odd_texts):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_values_are_masked_where_they_stand(spark):
+    """Invented contacts next to longer numbers that hold the same characters."""
+    texts = {
+        "host 1.2.3.4, version 1.2.3.456 and 991.2.3.4": "host [IP], version 1.2.3.456 and 991.2.3.4",
+        "x1.2.3.4y a@b.example, 4a@b.example.": "x[IP]y [EMAIL], [EMAIL].",
+        "+49 (30) 1234567 but not +49 (30) 12345678901234567": "[PHONE] but not +49 (30) 12345678901234567",
+        "nothing": "nothing", None: None, "": "",
+    }
+    docs = spark.createDataFrame([(i, text, 1) for i, text in enumerate(texts)], "doc_id long, text string, n_chars int")
+    assert [r.text for r in personal_data.masked_documents(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def test_pipeline_on_a_small_table(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:

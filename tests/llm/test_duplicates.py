@@ -66,6 +66,12 @@ def test_repeats_equal_brute_force(odd_docs, odd_texts, monkeypatch, merged_rows
         assert row.kept_sha256 == hashlib.sha256(kept).hexdigest() and row.kept in (None, kept)
 
 
+def test_passages_of_shuffled_rows(spark, odd_texts):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(odd_texts)], "doc_id long, text string")
+    rows = lambda df: sorted((r.doc_id, r.n_removed, r.kept_sha256) for r in repeated_passages.without_repeats(df).collect())
+    assert rows(docs.repartition(3).where("doc_id >= 0").repartition(7)) == rows(docs)
+
+
 def test_empty_tables(no_docs):
     assert near_duplicates.near_duplicates(no_docs).count() == 0
     assert repeated_passages.without_repeats(no_docs).count() == 0
