@@ -24,7 +24,7 @@ from .functions.time import format_timestamp as format_expr, parse_interval as p
 from .functions.ordering import number_rows
 from .operators import analytics, clean, enrich, episodes, forecast, history, keys, levels, matching, price_grid, reference, versions
 from .plans import ingest, publish, replay, summaries
-from .settings import CLEAN_COLUMNS, DIM_COLUMNS, FEED_FIELDS, MAIN_REQUIRED, PRICE_KEY, PUBLISHED_COLUMNS, RAW_COLUMNS, REPORTED_TIME_FORMATS, RunSettings
+from .settings import CLEAN_COLUMNS, DIM_COLUMNS, DISPLAY_NAMES, FEED_FIELDS, MAIN_REQUIRED, PRICE_KEY, PUBLISHED_COLUMNS, RAW_COLUMNS, REPORTED_TIME_FORMATS, RunSettings
 from .sinks.days import DayTable
 from .sinks.metadata import MetadataTable, read_ordered_pairs, upsert_metadata as upsert_expr
 from .sinks.store import CLEAN_SCHEMA, PriceStore, VersionedTable, new_workspace
@@ -1287,3 +1287,59 @@ SELECT g.book, g.tab_no, g.row_no,
 FROM price_grid g JOIN layouts l USING (book, tab_no)
 WHERE l.layout IN ('CLEAN', 'LEGACY', 'PUBLISHED')
 """
+
+SPIKE_OVERLAPS_SQL = f"""
+WITH spikes AS (SELECT DISTINCT region_name, resource_name, time_interval AS t FROM ({PRICE_SPIKES_SQL})),
+opened AS (
+  SELECT *, CASE WHEN t - lag(t) OVER (PARTITION BY region_name, resource_name ORDER BY t) <= INTERVAL 3 HOUR THEN 0 ELSE 1 END AS opens
+  FROM spikes
+),
+numbered AS (SELECT *, sum(opens) OVER (PARTITION BY region_name, resource_name ORDER BY t) AS episode FROM opened),
+episodes AS (
+  SELECT region_name, resource_name, min(t) AS first_spike, max(t) AS last_spike
+  FROM numbered GROUP BY region_name, resource_name, episode
+)
+SELECT a.region_name, a.resource_name AS resource_a, a.first_spike AS start_a, a.last_spike AS end_a,
+  b.resource_name AS resource_b, b.first_spike AS start_b, b.last_spike AS end_b
+FROM episodes a JOIN episodes b ON a.region_name = b.region_name AND a.resource_name < b.resource_name
+  AND a.first_spike <= b.last_spike AND b.first_spike <= a.last_spike
+"""
+
+HOURLY_PRICE_SERIES_SQL = _CLEAN_SQL + """,
+spans AS (SELECT resource_name, commodity_type, min(time_interval) AS first_time, max(time_interval) AS last_time FROM clean GROUP BY ALL),
+hours AS (
+  SELECT resource_name, commodity_type, unnest(generate_series(
+    date_trunc('hour', first_time + INTERVAL 1 HOUR - INTERVAL 1 SECOND), last_time, INTERVAL 1 HOUR)) AS hour_start
+  FROM spans
+)
+SELECT h.resource_name, h.commodity_type, h.hour_start, c.marginal_price, c.time_interval AS priced_at
+FROM hours h ASOF JOIN clean c
+  ON h.resource_name = c.resource_name AND h.commodity_type = c.commodity_type AND h.hour_start >= c.time_interval
+"""
+
+_TAB_HEADERS = {c: DISPLAY_NAMES.get(c, c) for c in PUBLISHED_COLUMNS} | {"notes": "notes"}
+
+APPEND_TO_WORKBOOK_SQL = _CLEAN_SQL + f""",
+tab_grid AS (SELECT DISTINCT row_no, cells FROM sheet_rows WHERE book = 'price_store' AND tab = 'data'),
+header AS (SELECT cells AS names, row_no AS top FROM tab_grid ORDER BY row_no LIMIT 1),
+old AS (
+  SELECT {', '.join(f"coalesce(cells[list_position(names, '{shown}')], '') AS {name}" for name, shown in _TAB_HEADERS.items())}
+  FROM tab_grid, header WHERE row_no > top
+),
+seen AS (
+  SELECT {clean._parse_time_sql(_strip('time_interval'))} AS time_interval, {_strip('resource_name')} AS resource_name,
+    {_strip('commodity_type')} AS commodity_type
+  FROM old WHERE {_strip('resource_name')} <> '' AND {_strip('commodity_type')} <> ''
+),
+new AS (
+  SELECT * FROM clean c WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.time_interval = c.time_interval
+    AND s.resource_name = c.resource_name AND s.commodity_type = {_strip('c.commodity_type')})
+)
+SELECT * REPLACE (CASE WHEN regexp_matches({_strip('marginal_price')}, '^[+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?$')
+    THEN TRY_CAST({_strip('marginal_price')} AS DOUBLE) END AS marginal_price)
+FROM old
+UNION ALL
+SELECT strftime(time_interval, '%Y-%m-%d %H:%M:%S'), resource_name, '', marginal_price, '', '', commodity_type, '',
+  coalesce(region_name, ''), '', ingested_at_utc, source, source_url, ''
+FROM new
+"""

@@ -17,6 +17,7 @@ CHECKED = [
     "header_score", "best_header_row", "best_tab", "load_dimension", "dedup_dimension", "dimension_conflicts",
     "enrich_left_join", "fill_blank_attributes", "publish_enriched", "incomplete_rows", "unmatched_resources",
     "unmatched_top50", "unpriced_resources", "normalize_columns", "repair_header", "fit_row_width",
+    "spike_overlaps", "hourly_price_series",
 ]
 
 
