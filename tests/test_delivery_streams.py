@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pricetide.settings import RunSettings
 from pricetide.sinks.store import new_workspace
-from pricetide.streaming import board, deliveries, spells
+from pricetide.streaming import board, spells
 from pricetide.streaming.deliveries import CATALOG_SCHEMA, BatchTables
 
 HEADER = "time_interval,region_name,commodity_type,resource_type,marginal_price,resource_name"

@@ -3,7 +3,6 @@
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from pricetide import jobs
 from pricetide.plans import ingest, replay
