@@ -2,8 +2,9 @@
 
 A linear-chain conditional random field reads a document's lines in order and marks each as
 content or boilerplate (Viterbi decoding). Documents whose words stand mostly in content lines
-are kept. The field is fitted on a bounded sample of documents with known quality, whose
-lines all take the document's label; neighbouring lines then support each other.
+are kept. The field is fitted on a bounded sample of documents with known quality. Besides runs
+of lines from one document it sees runs where a good and a bad document meet, so it learns how
+content borders on boilerplate, and not only that neighbouring lines agree.
 """
 
 from __future__ import annotations
@@ -155,8 +156,25 @@ class LineField:
         return states
 
 
-def fit_line_field(chains: list[tuple[int, np.ndarray]], steps: int = 300, rate: float = 0.05, decay: float = 1e-3) -> LineField:
-    """Maximise the likelihood of chains of lines that share one label, by gradient ascent.
+def with_borders(chains: list[tuple[int, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Labels and features of each line: all chains, and pairs of chains that differ in label.
+
+    Every chain of the rarer label meets two of the other, one before it and one after it. Each
+    side of a border has at most half of ``CHAIN_LINES``.
+    """
+    marked = [(np.full(len(x), y), x) for y, x in chains]
+    good, bad = ([c for c in marked if c[0][0] == y] for y in (1, 0))
+    half, joined = CHAIN_LINES // 2, []
+    for i in range(2 * min(len(good), len(bad))):
+        first, second = good[i % len(good)], bad[i // 2 % len(bad)] if len(bad) <= len(good) else bad[i % len(bad)]
+        if i % 2:
+            first, second = second, first
+        joined.append(tuple(np.concatenate([a[-half:], b[:half]]) for a, b in zip(first, second)))
+    return marked + joined
+
+
+def fit_line_field(chains: list[tuple[np.ndarray, np.ndarray]], steps: int = 300, rate: float = 0.05, decay: float = 1e-3) -> LineField:
+    """Maximise the likelihood of chains of lines, given as labels and features, by gradient ascent.
 
     Without any chains the field marks every line as content.
     """
@@ -165,11 +183,13 @@ def fit_line_field(chains: list[tuple[int, np.ndarray]], steps: int = 300, rate:
         field.weights[0] = 1.0
         return field
     n, width = len(chains), max(len(x) for _, x in chains)
-    features, real, label = np.zeros((n, width, N_FEATURES)), np.zeros((n, width)), np.array([y for y, _ in chains])
-    for i, (_, x) in enumerate(chains):
-        features[i, : len(x)], real[i, : len(x)] = x, 1
-    # Both labels weigh the same, however many documents carry them.
-    weight = np.where(label == 1, 0.5 / max(1, label.sum()), 0.5 / max(1, (1 - label).sum()))
+    features, real, label = np.zeros((n, width, N_FEATURES)), np.zeros((n, width)), np.zeros((n, width), np.int64)
+    for i, (y, x) in enumerate(chains):
+        features[i, : len(x)], real[i, : len(x)], label[i, : len(x)] = x, 1, y
+    # All good chains, all bad ones and all with a border weigh the same, however many there are.
+    kind = np.array([y[0] if (y == y[0]).all() else 2 for y, _ in chains])
+    kinds, kind = np.unique(kind, return_inverse=True)
+    weight = 1 / len(kinds) / np.bincount(kind)[kind]
     flat = features.reshape(-1, N_FEATURES)
     moment, second = np.zeros(N_FEATURES + 4), np.zeros(N_FEATURES + 4)
     for step in range(1, steps + 1):
@@ -189,11 +209,10 @@ def fit_line_field(chains: list[tuple[int, np.ndarray]], steps: int = 300, rate:
         belief /= belief.sum(axis=2, keepdims=True)
         pairs = ahead[:-1, :, :, None] * moves * (after[1:] * local[1:])[:, :, None, :]
         pairs /= pairs.sum(axis=(2, 3), keepdims=True)
-        wrong = (label[:, None] - belief[..., 1].T) * real * weight[:, None]
+        wrong = (label - belief[..., 1].T) * real * weight[:, None]
         gradient = wrong.ravel() @ flat
         linked = real[:, 1:].T * weight
-        found = np.zeros((2, 2))
-        found[1, 1], found[0, 0] = (linked * (label == 1)).sum(), (linked * (label == 0)).sum()
+        found = np.bincount((2 * label[:, :-1] + label[:, 1:]).ravel(), linked.T.ravel(), 4).reshape(2, 2)
         gradient = np.concatenate([gradient, (found - (pairs * linked[:, :, None, None]).sum(axis=(0, 1))).ravel()])
         gradient -= decay * np.concatenate([field.weights, field.moves.ravel()])
         moment, second = 0.9 * moment + 0.1 * gradient, 0.99 * second + 0.01 * gradient**2
@@ -206,8 +225,8 @@ def fit_line_field(chains: list[tuple[int, np.ndarray]], steps: int = 300, rate:
 def train_line_field(docs: DataFrame, labels: DataFrame, n_documents: int = SAMPLE_DOCUMENTS) -> LineField:
     """Fit the field on at most ``n_documents`` labelled documents.
 
-    Of each document the driver gets the features of its first, middle and last lines, at
-    most ``CHAIN_LINES`` in all.
+    Of each document the driver gets the features of neighbouring lines from its middle, at
+    most ``CHAIN_LINES``.
     """
 
     def chains(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,13 +235,13 @@ def train_line_field(docs: DataFrame, labels: DataFrame, n_documents: int = SAMP
                 lines = read_lines(block)
                 rows = []
                 for a, b in zip(lines.bounds, lines.bounds[1:]):
-                    at = np.unique(np.linspace(a, b - 1, min(b - a, CHAIN_LINES)).astype(int)) if b > a else []
-                    rows.append(lines.features[at].ravel())
+                    start = a + max(0, b - a - CHAIN_LINES) // 2
+                    rows.append(lines.features[start : min(b, start + CHAIN_LINES)].ravel())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, block.n), pa.array(rows, pa.list_(pa.float64()))], ["label", "features"])
 
     sample = labelled_sample(docs, labels, "quality", n_documents).select("label", text_bytes())
     found = sample.mapInArrow(chains, "label int, features array<double>").collect()
-    return fit_line_field([(row.label, np.array(row.features).reshape(-1, N_FEATURES)) for row in found if row.features])
+    return fit_line_field(with_borders([(row.label, np.array(row.features).reshape(-1, N_FEATURES)) for row in found if row.features]))
 
 
 def _judge(block: Block, field: LineField) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -3,10 +3,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from pricetide.llm import language_model, line_rules, quality_model
+from pricetide.llm.words import blocks
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -32,6 +34,20 @@ def test_decoding_finds_the_likeliest_states():
         assert states[a:b].tolist() == max(paths, key=score)
 
 
+def test_field_finds_where_boilerplate_begins(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    field = line_rules.train_line_field(docs, labels.filter("doc_id % 3 != 0"))
+    unseen = docs.join(labels.filter("doc_id % 3 = 0"), "doc_id").filter("size(split(text, '\\n')) BETWEEN 4 AND 40").orderBy("doc_id").collect()
+    good, bad = ([r.text for r in unseen if r.quality == q] for q in (1, 0))
+    right = []
+    for first, second in zip(good, bad):
+        block = next(blocks(pa.array([f"{first}\n{second}".encode()], pa.binary())))
+        lines = line_rules.read_lines(block)
+        border = sum(1 for line in first.split("\n") if line.strip())
+        right.append(np.mean(field.decode(lines.features, lines.bounds) == (np.arange(len(lines.words)) < border)))
+    assert len(right) >= 5 and np.mean(right) > 0.9
+
+
 def test_quality_models_hold_up_on_unseen_documents(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     seen, truth = F.col("doc_id") % 3 != 0, {r.doc_id: r.quality for r in labels.filter("doc_id % 3 = 0").collect()}
