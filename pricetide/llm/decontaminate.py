@@ -3,7 +3,8 @@
 An item is split into pieces of at least ``PIECE_BYTES``. With fewer edits than pieces, at
 least one piece survives unchanged. So exact piece hits find every leak within the budget,
 and Myers' bit-parallel edit distance around a hit confirms it. Both sides are compared in lower
-case with white space collapsed; distances count UTF-8 bytes.
+case with white space collapsed; distances count UTF-8 bytes. An item shorter than a piece has
+no budget: it must stand in the text exactly, and not as part of a longer word.
 """
 
 from __future__ import annotations
@@ -22,9 +23,12 @@ from .shared import read_table
 from .words import SEPARATOR, Block, blocks, prefix_hash, range_hash
 
 PIECE_BYTES = 16
-# Items that one pass over the documents looks for; more items take more passes.
-ITEMS_PER_PASS = 20_000
+# Items and their bytes that one pass over the documents looks for; more take more passes.
+ITEMS_PER_PASS, BYTES_PER_PASS = 20_000, 1 << 25
 FILTER_BITS = 20
+# Bytes that continue a word: letters and digits, and all that are not ASCII.
+_IN_WORD = np.zeros(256, bool)
+_IN_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
 def _lower_bytes(column: str) -> F.Column:
@@ -72,7 +76,7 @@ def closest_end(pattern: bytes, text: bytes) -> tuple[int, int]:
 
 @dataclass
 class Items:
-    """Benchmark items with an index of their pieces' first bytes."""
+    """Benchmark items with an index of their pieces, and of short items by their length."""
 
     ids: list
     texts: list[bytes]
@@ -80,14 +84,20 @@ class Items:
     items: np.ndarray
     places: np.ndarray
     filter: np.ndarray
+    short: dict[int, dict[int, list[int]]]
 
     @classmethod
     def build(cls, rows: list[tuple]) -> Items:
-        """Index (id, normalised text) rows; texts shorter than a piece are no evidence."""
-        rows = [r for r in rows if len(r[1]) >= PIECE_BYTES]
+        """Index (id, normalised text) rows; empty texts match nothing."""
         hashes, items, places = [], [], []
+        short: dict[int, dict[int, list[int]]] = {}
         for i, (_, text) in enumerate(rows):
             n = len(text) // PIECE_BYTES
+            if not n:
+                if text:
+                    own = range_hash(prefix_hash(np.frombuffer(text, np.uint8)), np.array([0]), np.array([len(text)]))
+                    short.setdefault(len(text), {}).setdefault(int(own[0]), []).append(i)
+                continue
             starts = np.arange(n) * len(text) // n
             hashes.append(range_hash(prefix_hash(np.frombuffer(text, np.uint8)), starts, starts + PIECE_BYTES))
             items.append(np.full(n, i))
@@ -96,7 +106,7 @@ class Items:
         order = np.argsort(hashes, kind="stable")
         seen = np.zeros(1 << FILTER_BITS, bool)
         seen[hashes >> np.uint64(64 - FILTER_BITS)] = True
-        return cls([r[0] for r in rows], [r[1] for r in rows], hashes[order], items[order], places[order], seen)
+        return cls([r[0] for r in rows], [r[1] for r in rows], hashes[order], items[order], places[order], seen, short)
 
     def confirm(self, data: np.ndarray, at: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Check the surroundings of piece hits at ``at``."""
@@ -124,14 +134,32 @@ class Items:
                 _, length = closest_end(wanted[::-1], around[:end][::-1])
                 yield item, begin + end - length, begin + end, distance
 
+    def short_hits(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(document, item, start, end) of short items that stand whole in ``data``."""
+        prefix = prefix_hash(data) if self.short else None
+        inside = _IN_WORD[data]
+        for length, known in self.short.items():
+            at = np.arange(len(data) - length + 1)
+            hashes = range_hash(prefix, at, at + length)
+            at = at[np.isin(hashes, np.fromiter(known, np.uint64, len(known)))]
+            owner = np.searchsorted(bounds, at, side="right") - 1
+            first, last = bounds[owner], bounds[owner + 1]
+            whole = at + length <= last
+            whole &= (at == first) | ~(inside[at] & inside[at - 1])
+            whole &= (at + length == last) | ~(inside[at + length - 1] & inside[np.minimum(at + length, len(data) - 1)])
+            for i, start in zip(owner[whole].tolist(), at[whole].tolist()):
+                for item in known[int(hashes[start])]:
+                    yield i, item, start, start + length
+
 
 def _passes(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[Items]:
     """The benchmark in blocks of about ``ITEMS_PER_PASS`` items, each small enough to send to all tasks."""
     items = benchmark.select(F.col(id_column).alias("id"), _lower_bytes(text_column).alias("text"))
-    n = max(1, math.ceil(items.count() / ITEMS_PER_PASS))
+    size = items.agg(F.count("*").alias("n"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes")).first()
+    n = max(1, math.ceil(size.n / ITEMS_PER_PASS), math.ceil(size.bytes / BYTES_PER_PASS))
     for turn in range(n):
         rows = []
-        for row in items.filter(F.pmod(F.xxhash64("text"), F.lit(n)) == turn).collect():
+        for row in items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(n)) == turn).collect():
             text = np.frombuffer(bytes(row.text), np.uint8)
             rows.append((row.id, normalised(Block(0, text, np.array([0, len(text)])))[0].tobytes().strip()))
         yield Items.build(rows)
@@ -140,6 +168,8 @@ def _passes(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[
 def _search(block: Block, items: Items) -> Iterator[tuple[int, int, int, int, int]]:
     """(document, item, start, end, distance) with original byte positions."""
     data, bounds, source = normalised(block)
+    for i, item, start, end in items.short_hits(data, bounds):
+        yield i, item, int(source[start]), int(source[end - 1]) + 1, 0
     if len(data) < PIECE_BYTES:
         return
     at = np.arange(len(data) - PIECE_BYTES + 1)
@@ -158,7 +188,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id
     """A row per document, item and place: doc_id, item_id, start, end, distance.
 
     Positions count code points of the lower-cased text, end exclusive.
-    An item of n bytes may differ in up to n // 16 - 1 edits. Null or empty texts and items
+    An item of n bytes may differ in up to n // 16 - 1 edits; one under 32 bytes in none. Null or empty texts and items
     match nothing. Repeated documents and repeated items each report their own rows.
     """
     schema = T.StructType([

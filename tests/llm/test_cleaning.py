@@ -33,6 +33,27 @@ def test_leaks_are_found_with_edits_and_in_capitals(spark, odd_docs, odd_texts):
     assert decontaminate.without_leaks(docs, benchmark).count() == docs.count() - 3
 
 
+def test_short_items_are_found_whole(spark):
+    """Invented questions; those under 32 bytes allow no edits, and the shortest keep to whole words."""
+    items = ["what is 2+2?", "is it", "(a)", "été", "", None, "2", "what colour is the sky?", "is it"]
+    texts = ["So: What  is\n2+2? Four.", "this item", "is it", "Is it? (A)", "sété", "Été 2", "22", "", None, "ask what colour is the sky? now", "ask what color is the sky?", "what is 2+2?" * 2]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    wanted = set()
+    for i, text in enumerate(texts):
+        text = re.sub(r"\s+", " ", (text or "").lower())
+        for k, item in enumerate(items):
+            edges = (r"(?<!\w)" if (item or "")[:1].isalnum() else "", r"(?!\w)" if (item or "")[-1:].isalnum() else "")
+            if item and len(item) >= 16:
+                edges = "", ""
+            if item and re.search(edges[0] + re.escape(item) + edges[1], text):
+                wanted.add((i, k))
+    found = decontaminate.leaked_items(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == wanted
+    assert all(re.sub(r"\s+", " ", texts[r.doc_id].lower()[r.start : r.end]) == items[r.item_id] and r.distance == 0 for r in found)
+    assert decontaminate.leaked_items(docs.limit(0), benchmark).count() == decontaminate.leaked_items(docs, benchmark.limit(0)).count() == 0
+
+
 def test_plain_spans_equal_the_patterns(spark, odd_docs, odd_texts):
     draw = random.Random(3)
     texts = ["a.b@c.d.e%f@g.h a@b@c.de", "1.2.3.4.5.6.7.8 999.1.1.1 001.02.3.4", "+1+12345678901", *("".join(draw.choices("a1.@+ -()é9", k=60)) for _ in range(300)), *(t for t in odd_texts if t)]
