@@ -15,7 +15,7 @@ from pricetide.llm.line_rules import keep_good_documents, train_line_field
 from pricetide.llm.near_duplicates import near_duplicates
 from pricetide.llm.packing import pack, token_pieces
 from pricetide.llm.personal_data import masked_documents
-from pricetide.llm.shared import Workspace, read_table
+from pricetide.llm.shared import Workspace, fresh_name, read_table
 from pricetide.llm.tokens import tokenizer_file
 
 
@@ -31,11 +31,12 @@ def near_duplicate_stage(spark: SparkSession, docs: DataFrame, folder: str) -> D
     row of a group stays, also where rows repeat an id or have none; an id comes before none.
     """
     work = Workspace(spark, "distinct-documents")
-    keyed = work.write(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed")
-    groups = near_duplicates(keyed, percent=80, id_column="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    kept = groups.join(keyed.select("row_key", "doc_id"), "row_key").groupBy("component_id").agg(first.alias("row_key"))
-    return keyed.join(kept, "row_key", "left_semi").drop("row_key")
+    key = fresh_name("row_key", docs.columns)
+    keyed = work.write(docs.withColumn(key, F.monotonically_increasing_id()), "keyed")
+    groups = near_duplicates(keyed, percent=80, id_column=key).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))[key]
+    kept = groups.join(keyed.select(key, "doc_id"), key).groupBy("component_id").agg(first.alias(key))
+    return keyed.join(kept, key, "left_semi").drop(key)
 
 
 def decontamination_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

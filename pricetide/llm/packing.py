@@ -1,9 +1,9 @@
 """Hierarchical best-fit packing of documents into training sequences.
 
 Items (documents, or pieces of overlong ones) are dealt evenly into groups. Each group packs
-its items by best fit, longest first, and emits the bins that are nearly full. Its emptiest
-bins go on as items of the next round, where many groups merge into one. Rounds repeat until
-a single small group is left, so no task ever holds more than a group.
+its items by best fit, longest first, and emits the bins that are nearly full. Each of its
+emptiest bins goes on as one item of the next round, where many groups merge into one. Rounds
+repeat until a single small group is left, so no task ever holds more than a group.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .shared import Workspace, read_table, text_bytes
+from .shared import Workspace, fresh_name, read_table, text_bytes
 from .tokens import tokenizer_file, word_encoder
 from .words import blocks
 
@@ -82,53 +82,59 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
 
 
 def _pack_group(capacity: int, turn: int, last: bool) -> Callable[[pa.Table], pa.Table]:
-    """Packs the bins of one group into fuller bins; all of them are final in the last round."""
+    """Packs the items of one group into bins; all of them are final in the last round."""
 
     def merge(table: pa.Table) -> pa.Table:
-        column = {name: table[name].to_numpy() for name in table.column_names}
-        _, which = np.unique(column["sequence_id"], return_inverse=True)
-        used = np.bincount(which, column["size"]).astype(np.int64)
-        bins, places = best_fit(used, capacity)
-        space = capacity - np.bincount(bins, used).astype(np.int64)
+        size = table["size"].to_numpy()
+        bins, offsets = best_fit(size, capacity)
+        space = capacity - np.bincount(bins, size).astype(np.int64)
         goes_on = np.zeros(len(space), bool)
         if not last:
             goes_on[np.argsort(-space, kind="stable")[:OPEN_BINS]] = True
             goes_on &= space >= LEAST_SPACE
-        base = ((turn << 24) + int(column["part"][0])) << 32
-        in_bin = bins[which]
-        return pa.table({"item": column["item"], "size": column["size"], "sequence_id": base + in_bin, "offset": column["offset"] + places[which], "goes_on": goes_on[in_bin]})
+        base = ((turn << 24) + table["part"][0].as_py()) << 32
+        return pa.table({"item": table["item"], "size": table["size"], "sequence_id": base + bins, "offset": offsets, "goes_on": goes_on[bins]})
 
     return merge
 
 
+def _follow(places: DataFrame, moves: DataFrame) -> DataFrame:
+    """``places`` after their bins were put into the bins of a later round."""
+    moved = moves.select(F.col("item").alias("moved"), F.col("sequence_id").alias("into"), F.col("offset").alias("shift"))
+    joined = places.join(moved, F.col("sequence_id") == F.col("moved"), "left")
+    return joined.select("item", F.coalesce("into", "sequence_id").alias("sequence_id"), (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"))
+
+
 def pack(items: DataFrame, length: str = "length", capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``items`` with ``sequence_id`` and ``offset``: their place in sequences of ``capacity``.
 
     Lengths must be between 1 and ``capacity``; other rows raise an error, and so do nulls.
     An empty table stays empty. Every row is packed, also one that repeats another; columns
-    called sequence_id or offset are replaced.
+    called sequence_id or offset are replaced, all others stay.
     """
     work = Workspace(items.sparkSession, "packing")
-    items = items.drop("sequence_id", "offset")
+    number, used = (fresh_name(n, items.columns) for n in ("item", "size"))
     size = F.col(length).cast("long")
     checked = F.when(size.between(1, capacity), size).otherwise(F.raise_error(F.lit(f"{length} must lie between 1 and {capacity}")).cast("long"))
-    now = work.write(items.withColumn("item", F.monotonically_increasing_id()).withColumn("size", checked), "items")
-    items, now = now.drop("size"), now.select("item", "size", F.col("item").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    groups, turn, done = max(1, math.ceil(now.count() / GROUP_ITEMS)), 0, []
+    numbered = work.write(items.withColumn(number, F.monotonically_increasing_id()).withColumn(used, checked), "items")
+    now = numbered.select(F.col(number).alias("item"), F.col(used).alias("size"))
+    groups, rounds = max(1, math.ceil(now.count() / GROUP_ITEMS)), []
     while True:
-        last = groups == 1
-
-        parts = now.withColumn("part", F.pmod(F.xxhash64("sequence_id", F.lit(turn)), F.lit(groups)))
-        packed = work.write(parts.groupBy("part").applyInArrow(_pack_group(capacity, turn, last), "item long, size long, sequence_id long, offset long, goes_on boolean"), f"round_{turn}")
-        done.append(packed.filter("not goes_on"))
+        turn, last = len(rounds), groups == 1
+        parts = now.withColumn("part", F.pmod(F.xxhash64("item", F.lit(turn)), F.lit(groups)))
+        packed = parts.groupBy("part").applyInArrow(_pack_group(capacity, turn, last), "item long, size long, sequence_id long, offset long, goes_on boolean")
+        rounds.append(work.write(packed, f"round_{turn}"))
         if last:
             break
-        now, groups, turn = packed.filter("goes_on").drop("goes_on"), math.ceil(groups * OPEN_BINS / GROUP_ITEMS), turn + 1
-    placed = done[0]
-    for more in done[1:]:
-        placed = placed.unionByName(more)
-    placed = placed.select(F.col("item").alias("placed_item"), "sequence_id", "offset")
-    return items.join(placed, F.col("item") == F.col("placed_item")).drop("item", "placed_item")
+        # A bin goes on as one item, however many it holds.
+        now = rounds[-1].filter("goes_on").groupBy(F.col("sequence_id").alias("item")).agg(F.sum("size").alias("size"))
+        groups = math.ceil(groups * OPEN_BINS / GROUP_ITEMS)
+    # Later rounds are far smaller, so their moves are joined up first.
+    placed = rounds.pop().select("item", "sequence_id", "offset")
+    while rounds:
+        placed = _follow(rounds.pop(), placed)
+    placed = placed.withColumnRenamed("item", number)
+    return numbered.drop(used, "sequence_id", "offset").join(placed, number).drop(number)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .shared import Workspace, read_table, text_bytes
+from .shared import Workspace, fresh_name, read_table, text_bytes
 
 N_SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
@@ -35,14 +35,6 @@ def jump_hash(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return shard
 
 
-def _fresh(name: str, taken: Iterable[str]) -> str:
-    """``name``, with underscores added until no column in ``taken`` is called that."""
-    lower = {t.lower() for t in taken}
-    while name.lower() in lower:
-        name = f"_{name}"
-    return name
-
-
 def assign_shards(rows: DataFrame, key: str, n_shards: int = N_SHARDS) -> DataFrame:
     """``rows`` with ``shard``, ``slot`` (gapless from 0 in each shard) and ``grown_shard``.
 
@@ -52,7 +44,7 @@ def assign_shards(rows: DataFrame, key: str, n_shards: int = N_SHARDS) -> DataFr
     shard, and only the counts per task and shard are summed up.
     """
     rows = rows.drop("shard", "slot", "grown_shard") if key not in ("shard", "slot", "grown_shard") else rows
-    hashed, task, within = (_fresh(n, rows.columns) for n in ("key_hash", "task", "within"))
+    hashed, task, within, of_shard, of_task, earlier = (fresh_name(n, rows.columns) for n in ("key_hash", "task", "within", "of_shard", "of_task", "before_task"))
     added = {"shard": T.IntegerType(), "grown_shard": T.IntegerType(), task: T.IntegerType(), within: T.LongType()}
     source = rows.withColumn(hashed, F.xxhash64(key))
     schema = T.StructType([*rows.schema.fields, *(T.StructField(n, t) for n, t in added.items())])
@@ -75,8 +67,8 @@ def assign_shards(rows: DataFrame, key: str, n_shards: int = N_SHARDS) -> DataFr
     counts = placed.groupBy("shard", task).agg(F.count("*").alias("n"))
     before = Window.partitionBy("shard").orderBy(task).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("shard", task, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n"))
-    joined = placed.join(offsets.toDF("of_shard", "of_task", "before_task"), (F.col("shard") == F.col("of_shard")) & (F.col(task) == F.col("of_task")))
-    return joined.select(*(placed[f"`{c}`"] for c in rows.columns), "shard", (placed[within] + F.col("before_task")).alias("slot"), "grown_shard")
+    joined = placed.join(offsets.toDF(of_shard, of_task, earlier), (F.col("shard") == F.col(of_shard)) & (F.col(task) == F.col(of_task)))
+    return joined.select(*(placed[f"`{c}`"] for c in rows.columns), "shard", (placed[within] + F.col(earlier)).alias("slot"), "grown_shard")
 
 
 def write_shards(placed: DataFrame, path: str) -> None:

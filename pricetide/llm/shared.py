@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ def text_bytes(column: str = "text") -> F.Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def fresh_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with underscores added until no column in ``taken`` is called that."""
+    lower = {t.lower() for t in taken}
+    while name.lower() in lower:
+        name = f"_{name}"
+    return name
+
+
 class Workspace:
     """A fresh folder under ``spark.checkpoint.dir`` for the tables of one run.
 
