@@ -60,7 +60,7 @@ def test_quality_models_hold_up_on_unseen_documents(spark, sf001):
 
 
 def test_word_counts_and_scores(odd_docs, odd_texts, monkeypatch):
-    monkeypatch.setattr(language_model, "LEAST_PARTS", 7)
+    monkeypatch.setattr(language_model, "PART_TOKENS", 200)
     tokens = {i: [*re.findall(WORD, re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for i, t in enumerate(odd_texts)}
     counts = Counter(w for i, t in tokens.items() if i % 4 for w in t)
     total = sum(counts.values())
@@ -85,22 +85,29 @@ def test_documents_do_not_vouch_for_themselves(spark):
     assert scores[0] > scores[1] + 1
 
 
-def test_word_probabilities_add_up_to_one():
-    # Token numbers of three documents; 0 ends a document and stands before the first word.
-    learned, counts = [[1, 2, 1, 3, 0], [2, 1, 2, 0], [0]], Counter()
-    for text in learned:
-        for i, word in enumerate(text):
-            before = [0, 0, *text][i : i + 2]
-            counts.update([(word,), (before[1], word), (*before, word)])
-    for context in ([], [1], [1, 2], [2, 1], [3, 3]):
-        total = 0
-        for word in range(4):
-            text = [*context, word] if word == 0 else [*context, word, 0]
-            padded = [0, 0, *text]
-            seen = np.array([[counts[tuple(padded[i + 2 - n : i + 3])] for i in range(len(text))] for n in range(3)], float)
-            even = np.full(len(text), 0.25)
-            total += language_model.word_probabilities(even, np.ones(len(text)), seen, np.array([0, len(text)]))[len(context)]
-        assert total == pytest.approx(1)
+def test_probabilities_add_up_to_one_in_every_context():
+    draw = np.random.default_rng(4)
+    bits, weights = language_model.UNIT_BITS, draw.normal(size=(language_model.TEMPLATES * language_model.BUCKETS, language_model.CLASSES)).astype(np.float32)
+    words = draw.choice(1 << bits, 60, replace=False)
+    sizes = np.zeros(1 << bits)
+    sizes[words] = draw.integers(1, 50, 60)
+    sizes[:language_model.CLASSES] += 1  # every class has a unit
+    every = np.flatnonzero(sizes)
+    learned = draw.choice(words[:8], (3, 4000))
+    asked = [(words[0], words[1]), (words[2], words[2]), (words[0], words[50]), (words[50], words[51])]
+    one, two, unit = np.concatenate([learned, *([np.full(len(every), a), np.full(len(every), b), every] for a, b in asked)], axis=1)
+    learn = np.arange(len(unit)) < 4000
+    scores = language_model.context_probabilities((one << bits | two) << bits | unit, learn, np.arange(len(unit)) // 40, weights, sizes)
+    for likely in np.split(10 ** scores[4000:], len(asked)):
+        assert likely.sum() == pytest.approx(1, rel=1e-4)
+
+
+def test_unseen_texts_are_likelier_in_context_however_rows_are_dealt(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    runs = [{r.doc_id: r for r in language_model.text_probabilities(docs.repartition(n, "doc_id"), F.col("doc_id") % 7 != 2).collect()} for n in (1, 6)]
+    unseen = [i for i in runs[0] if i % 7 == 2]
+    assert sum(runs[0][i].score for i in unseen) > 0.95 * sum(runs[0][i].base_score for i in unseen)
+    assert np.mean([abs(runs[0][i].score - runs[1][i].score) / runs[0][i].n_tokens for i in runs[0]]) < 0.02
 
 
 def test_empty_tables(spark, no_docs):
