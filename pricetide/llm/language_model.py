@@ -37,7 +37,7 @@ FIT_STEPS, FIT_RATE, DISCOUNT = 5, 0.7, 0.3
 # Tokens are spread over one part for so many; a more frequent word's contexts are split further.
 PART_TOKENS = 1 << 20
 # Counts of words that make up this share of the training tokens are sent to every task.
-FREQUENT = 1 / 4096
+FREQUENT = 1 / 65536
 # Sums of so many neighbouring documents travel together.
 GROUP_ROWS = 1024
 COUNTED_TOGETHER = 1 << 22
@@ -266,7 +266,7 @@ def _sent(batches: Iterable[pa.RecordBatch], n_parts: int, sizes: np.ndarray, fr
     for batch in batches:
         for group, docs, learn, block in _pieces(batch):
             ids, ranges = read_tokens(block)
-            owner = np.repeat((docs * 2 + learn).astype(np.int32), np.diff(ranges))
+            owner = np.repeat((docs * 2 + learn).astype(np.int16), np.diff(ranges))
             if frequent is not None:
                 rest = ~np.isin(ids, frequent)
                 keys, owner = ids[rest], owner[rest]
@@ -279,19 +279,25 @@ def _sent(batches: Iterable[pa.RecordBatch], n_parts: int, sizes: np.ndarray, fr
                 parts = (mix(one.astype(np.uint64)) + stretch % (sizes[one] // PART_TOKENS + 1).astype(np.uint64)) % np.uint64(n_parts)
             order = np.argsort(parts, kind="stable")
             used, starts = np.unique(parts[order], return_index=True)
-            bounds = np.append(starts, len(keys))
-            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int64)), pa.array(np.full(len(used), group)), _binaries(keys[order], bounds), _binaries(owner[order], bounds)], ["part", "group", "keys", "docs"])
+            bounds, owner = np.append(starts, len(keys)), owner[order]
+            # Steps from token to token are mostly 0, so they take little room on the way.
+            steps = np.diff(owner, prepend=owner[:1])
+            steps[starts] = owner[starts]
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int64)), pa.array(np.full(len(used), group)), _binaries(keys[order], bounds), _binaries(steps, bounds)], ["part", "group", "keys", "docs"])
 
 
 def _summed(table: pa.Table, score: Callable) -> pa.Table:
     """Each document's sums over one part's tokens: known words, their log10 counts, and context scores."""
-    keys, owner = _joined(table["keys"], np.uint64), _joined(table["docs"], np.int32)
+    keys, steps = _joined(table["keys"], np.uint64), _joined(table["docs"], np.int16)
+    lengths = pc.binary_length(table["keys"]).to_numpy() // 8
+    starts, owner = np.cumsum(lengths) - lengths, np.cumsum(steps, dtype=np.int64)
+    owner -= np.repeat(owner[starts] - steps[starts], lengths)
     groups, number = np.unique(table["group"].to_numpy(), return_inverse=True)
-    docs = np.repeat(number, pc.binary_length(table["keys"]).to_numpy() // 8) * GROUP_ROWS + owner // 2
+    docs = np.repeat(number, lengths) * GROUP_ROWS + owner // 2
     used, place = np.unique(docs, return_inverse=True)
     bounds = np.searchsorted(used, np.arange(len(groups) + 1) * GROUP_ROWS)
     sums = [np.bincount(place, x, len(used)) for x in score(keys, owner % 2 == 1, docs)]
-    return pa.table([pa.array(groups), *(_binaries(x, bounds) for x in ((used % GROUP_ROWS).astype(np.int32), *sums))], ["group", "docs", "known", "counts", "context"])
+    return pa.table([pa.array(groups), *(_binaries(x, bounds) for x in ((used % GROUP_ROWS).astype(np.int16), *sums))], ["group", "docs", "known", "counts", "context"])
 
 
 def text_probabilities(docs: DataFrame, training: F.Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -357,7 +363,7 @@ def text_probabilities(docs: DataFrame, training: F.Column, id_column: str = "do
 
     def finish(rows: pa.Table, sums: pa.Table) -> pa.Table:
         place = rows["row"].to_numpy() % GROUP_ROWS
-        at = _joined(sums["docs"], np.int32)
+        at = _joined(sums["docs"], np.int16)
         known, seen, context = (np.bincount(at, _joined(sums[x], float), GROUP_ROWS)[place] for x in ("known", "counts", "context"))
         n, seen = rows["n_tokens"].to_numpy(), seen + rows["seen"].to_numpy()
         base = seen - n * np.log10(n_train + n_words + 1)
