@@ -61,16 +61,10 @@ def parse_interval(c: Column | str, extra_formats: tuple[str, ...] = ()) -> Colu
     """
     text = strip_text(F.col(c) if isinstance(c, str) else c)
 
-    def at(pos: int, n: int) -> Column:
-        return F.substr(text, F.lit(pos), F.lit(n)).try_cast("int")
-
     def second(value: Column) -> Column:
         return F.when(value <= 59, value)
 
-    iso = F.when(
-        text.rlike(_ISO),
-        F.try_make_timestamp_ntz(at(1, 4), at(6, 2), at(9, 2), at(12, 2), at(15, 2), second(at(18, 2))),
-    )
+    iso = F.when(text.rlike(_ISO), text.try_cast("timestamp_ntz"))
     # Fields of M/d/yyyy h:mm:ss a from one split: month, day, year, hour, minute, second, AM/PM.
     parts = F.split(text, "[/ :]")
 

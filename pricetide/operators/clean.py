@@ -63,15 +63,21 @@ def invalid_reason() -> Column:
     )
 
 
+def where_parsed(typed: DataFrame, condition: Column) -> DataFrame:
+    """Typed lines that meet ``condition``, with every field parsed once.
+
+    They are unpacked from a list of one, as a filter would move into the file join and parse
+    the fields it names again there, each time it names them.
+    """
+    return typed.select(F.inline(F.when(condition, F.array(F.struct(*typed.columns)))))
+
+
 def drop_invalid_rows(typed: DataFrame) -> DataFrame:
     """Keep lines with a readable time, a resource, a commodity and a price.
 
-    Null regions and zero or negative prices stay; duplicate keys all remain. Valid lines are
-    unpacked from a list of one, as a filter would move into the file join and parse every
-    field again there.
+    Null regions and zero or negative prices stay; duplicate keys all remain.
     """
-    valid = F.when(invalid_reason().isNull(), F.array(F.struct(*typed.columns)))
-    return typed.select(F.inline(valid))
+    return where_parsed(typed, invalid_reason().isNull())
 
 
 def quarantine_invalid_rows(typed: DataFrame) -> DataFrame:
@@ -83,11 +89,13 @@ def dedup_prices(valid: DataFrame) -> DataFrame:
     """One line per price key: smallest decoded region (nulls last), then earliest arrival.
 
     The key includes the interval, so even a resource holding a large share of all rows
-    spreads over many window partitions.
+    spreads over many window partitions. Lines are dealt by key first and sorted once, there:
+    ranking without this would also sort every input split before the shuffle.
     """
     order = [F.col("region_name").asc_nulls_last()] + [F.col(c).asc() for c in ARRIVAL]
     first = Window.partitionBy(*PRICE_KEY).orderBy(*order)
-    return valid.withColumn("_rank", F.row_number().over(first)).where("_rank = 1").drop("_rank")
+    dealt = valid.repartition(*PRICE_KEY)
+    return dealt.withColumn("_rank", F.row_number().over(first)).where("_rank = 1").drop("_rank")
 
 
 def add_provenance(df: DataFrame, settings: RunSettings) -> DataFrame:
@@ -102,23 +110,9 @@ def add_provenance(df: DataFrame, settings: RunSettings) -> DataFrame:
     )
 
 
-def valid_first_dedup(typed: DataFrame) -> DataFrame:
-    """Drop invalid lines and keep one line per key, with the validity test computed once.
-
-    Valid lines sort before invalid ones inside each key, so the winner is valid whenever
-    the key has a valid line, and invalid winners are dropped afterwards. A filter placed
-    before the window would be pushed into the file join and evaluated twice.
-    """
-    flagged = typed.withColumn("_invalid", invalid_reason().isNotNull())
-    order = [F.col("_invalid"), F.col("region_name").asc_nulls_last()] + [F.col(c).asc() for c in ARRIVAL]
-    first = Window.partitionBy(*PRICE_KEY).orderBy(*order)
-    ranked = flagged.withColumn("_rank", F.row_number().over(first))
-    return ranked.where((F.col("_rank") == 1) & ~F.col("_invalid")).drop("_rank", "_invalid")
-
-
 def clean_prices(lines: DataFrame, settings: RunSettings, keep_arrival: bool = False) -> DataFrame:
     """Raw feed lines to typed, decoded, deduplicated prices in the clean layout."""
-    kept = valid_first_dedup(typed_lines(lines, extra_time_formats=settings.extra_time_formats))
+    kept = dedup_prices(drop_invalid_rows(typed_lines(lines, extra_time_formats=settings.extra_time_formats)))
     out = add_provenance(kept, settings)
     extra = list(ARRIVAL) + ["file_id"] if keep_arrival else []
     return out.select(*CLEAN_COLUMNS, *extra)

@@ -27,7 +27,7 @@ def correct_prices(stored: DataFrame, clean: DataFrame, stamp: str) -> DataFrame
     })
     order = ("ingested_at_utc", "marginal_price", "region_name", "resource_type", "source", "source_url")
     first = Window.partitionBy(*PRICE_KEY).orderBy(*(F.col(c).asc_nulls_last() for c in order))
-    kept = keyed.withColumn("_rank", F.row_number().over(first)).where("_rank = 1").drop("_rank")
+    kept = keyed.repartition(*PRICE_KEY).withColumn("_rank", F.row_number().over(first)).where("_rank = 1").drop("_rank")
     feed = clean.select(*PRICE_KEY, F.col("marginal_price").alias("feed_price"))
     both = kept.join(feed, list(PRICE_KEY), "left").withColumn("old_price", F.col("marginal_price"))
     both = both.withColumn("changed", F.col("feed_price").isNotNull() & ~F.col("feed_price").eqNullSafe(F.col("old_price")))
