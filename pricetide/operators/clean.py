@@ -129,7 +129,8 @@ def sort_clean(clean_with_arrival: DataFrame) -> list[Column]:
 def late_rows(typed: DataFrame) -> DataFrame:
     """Lines whose interval date differs from their file's market day."""
     interval_date = F.to_date("time_interval")
-    return typed.where(F.col("time_interval").isNotNull() & (interval_date != F.col("file_date"))).select(
+    dated = typed.select("file_id", "line_no", "file_date", "time_interval")
+    return where_parsed(dated, interval_date != F.col("file_date")).select(
         "file_id",
         "line_no",
         "file_date",

@@ -32,3 +32,11 @@ def test_lines_are_sorted_only_after_the_shuffle_by_key(spark, capsys):
     shown = plan(clean.clean_prices(lines(spark), RunSettings()), capsys)
     above, below = shown.split("Exchange hashpartitioning", 1)
     assert "Sort [" in above and "Sort [" not in below
+
+
+def test_reports_parse_each_field_once(spark, capsys):
+    typed = clean.typed_lines(lines(spark))
+    for report in (clean.late_rows(typed), clean.quarantine_invalid_rows(typed)):
+        assert not [step for step in plan(report, capsys).splitlines() if "Filter" in step and "RLIKE" in step]
+    assert {r.line_no for r in clean.late_rows(typed).collect()} == {1, 2}
+    assert [(r.line_no, r.reason) for r in clean.quarantine_invalid_rows(typed).collect()] == [(3, "bad_price")]
