@@ -82,7 +82,7 @@ def drop_invalid_rows(typed: DataFrame) -> DataFrame:
 
 def quarantine_invalid_rows(typed: DataFrame) -> DataFrame:
     """Lines that cleaning drops, with the first reason each fails."""
-    return typed.withColumn("reason", invalid_reason()).where(F.col("reason").isNotNull())
+    return where_parsed(typed, invalid_reason().isNotNull()).withColumn("reason", invalid_reason())
 
 
 def dedup_prices(valid: DataFrame) -> DataFrame:
