@@ -152,9 +152,15 @@ def time_formats_used(lines: DataFrame, formats: tuple[str, ...]) -> DataFrame:
 
 
 def key_conflicts(valid: DataFrame) -> DataFrame:
-    """Price keys delivered more than once, with their distinct prices and regions."""
+    """Price keys delivered more than once, with their distinct prices and regions.
+
+    Landing copies of one (file_id, line_no) count once. They share the key, so lines are
+    shuffled once, by key, and only those of repeated keys are compared further.
+    """
+    lines = valid.select("file_id", "line_no", *PRICE_KEY, "marginal_price", "region_name").repartition(*PRICE_KEY).distinct()
+    counted = lines.withColumn("_lines", F.count(F.lit(1)).over(Window.partitionBy(*PRICE_KEY)))
     return (
-        valid.groupBy(*PRICE_KEY)
+        counted.where("_lines >= 2").groupBy(*PRICE_KEY)
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.countDistinct("marginal_price").alias("prices"),

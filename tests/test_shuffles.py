@@ -40,3 +40,8 @@ def test_reports_parse_each_field_once(spark, capsys):
         assert not [step for step in plan(report, capsys).splitlines() if "Filter" in step and "RLIKE" in step]
     assert {r.line_no for r in clean.late_rows(typed).collect()} == {1, 2}
     assert [(r.line_no, r.reason) for r in clean.quarantine_invalid_rows(typed).collect()] == [(3, "bad_price")]
+
+
+def test_conflicts_count_a_line_that_landed_twice_once(spark, capsys):
+    found = clean.key_conflicts(clean.drop_invalid_rows(clean.typed_lines(lines(spark))))
+    assert [tuple(r) for r in found.collect()] == [(datetime(2025, 11, 1, 0, 5), "R1", "Dispatchable", 2, 1, 2)]
