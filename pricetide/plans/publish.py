@@ -74,6 +74,10 @@ def publish_run(
     return PublishResult(current, report, dim, counts, top)
 
 
+# A file with quoted line breaks is read by one task, so the export starts a new file after so many rows.
+EXPORT_ROWS_PER_FILE = 500_000
+
+
 def export_csv(published: DataFrame, path: str) -> bool:
     """Write the published table as a folder of CSV files, each with a header line.
 
@@ -87,6 +91,7 @@ def export_csv(published: DataFrame, path: str) -> bool:
     (
         out.write.mode("overwrite")
         .option("header", True)
+        .option("maxRecordsPerFile", EXPORT_ROWS_PER_FILE)
         .option("quote", '"')
         .option("escape", '"')
         .option("quoteAll", False)

@@ -45,3 +45,11 @@ def test_reports_parse_each_field_once(spark, capsys):
 def test_conflicts_count_a_line_that_landed_twice_once(spark, capsys):
     found = clean.key_conflicts(clean.drop_invalid_rows(clean.typed_lines(lines(spark))))
     assert [tuple(r) for r in found.collect()] == [(datetime(2025, 11, 1, 0, 5), "R1", "Dispatchable", 2, 1, 2)]
+
+
+def test_large_exports_are_split_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(publish, "EXPORT_ROWS_PER_FILE", 2)
+    rows = spark.range(5).coalesce(1).select(*(F.concat(F.lit("a\n"), F.col("id").cast("string")).alias(c) for c in PUBLISHED_COLUMNS))
+    assert publish.export_csv(rows, str(tmp_path / "export"))
+    assert len(list((tmp_path / "export").glob("part-*.csv"))) == 3
+    assert {r.resource_name for r in publish.read_export(spark, str(tmp_path / "export")).collect()} == {f"a\n{i}" for i in range(5)}
