@@ -48,8 +48,10 @@ def late_files(feed_files: DataFrame, feed_rows: DataFrame, stored: DataFrame, s
         truncate_to_second("time_interval").alias("time_interval"), strip_text("resource_name").alias("resource_name"), "commodity_type"
     ).agg(F.min(ingested).alias("first_stored"))
     files = feed_files.where(F.col("byte_size") >= settings.min_file_bytes)
-    valid = drop_invalid_rows(typed_lines(file_lines(feed_rows, files), extra_time_formats=settings.extra_time_formats))
-    keys = valid.groupBy("file_id", *PRICE_KEY).agg(F.count(F.lit(1)).alias("n"))
+    valid = drop_invalid_rows(typed_lines(file_lines(feed_rows, files, unique=False), extra_time_formats=settings.extra_time_formats))
+    # Copies of a line share its key, so one shuffle by key serves the distinct, the counts and the join.
+    lines = valid.select("file_id", "line_no", *PRICE_KEY).repartition(*PRICE_KEY).distinct()
+    keys = lines.groupBy("file_id", *PRICE_KEY).agg(F.count(F.lit(1)).alias("n"))
     landed = feed_files.select("file_id", F.to_date(wall_clock("landed_at")).alias("landed_day"))
     keys = keys.join(known, list(PRICE_KEY), "left").join(landed, "file_id")
     before = F.coalesce(F.col("first_stored") < F.col("landed_day"), F.lit(False))
