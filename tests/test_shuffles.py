@@ -53,3 +53,12 @@ def test_large_exports_are_split_into_files(spark, tmp_path, monkeypatch):
     assert publish.export_csv(rows, str(tmp_path / "export"))
     assert len(list((tmp_path / "export").glob("part-*.csv"))) == 3
     assert {r.resource_name for r in publish.read_export(spark, str(tmp_path / "export")).collect()} == {f"a\n{i}" for i in range(5)}
+
+
+def test_numbering_lines_does_not_shuffle_them(spark, capsys):
+    rows = spark.range(4).select(F.col("id").cast("string").alias("path"), (F.col("id") * 0).alias("_block"), F.monotonically_increasing_id().alias("_mono"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan(number_lines(rows), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
