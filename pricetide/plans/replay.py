@@ -33,7 +33,7 @@ from ..settings import CLEAN_COLUMNS, PRICE_KEY, RunSettings
 from ..sinks.metadata import MetadataTable
 from ..sinks.store import PriceStore, VersionedTable
 from .ingest import batch_id, stored_near
-from ..sources.feed import bind_fields, file_lines, header_names, line_counts
+from ..sources.feed import bind_fields, file_lines, line_counts, named_fields
 
 
 @dataclass
@@ -91,7 +91,7 @@ def replay_daily_runs(spark: SparkSession, feed_files: DataFrame, feed_rows: Dat
     files = members.groupBy("file_id", "file_date", "folder", "header").agg(F.min("run_day").alias("first_run"))
     lines = bind_fields(
         feed_rows.select("file_id", "line_no", *[c for c in feed_rows.columns if c not in ("file_id", "line_no")])
-        .join(files.select("file_id", "file_date", "folder", header_names("header").alias("names")), "file_id")
+        .join(files.select("file_id", "file_date", "folder", named_fields().alias("named")), "file_id")
     )
     first_of_file = files.select("file_id", "first_run")
     valid = drop_invalid_rows(typed_lines(lines, extra_time_formats=settings.extra_time_formats)).join(first_of_file, "file_id")

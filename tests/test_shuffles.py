@@ -34,6 +34,10 @@ def test_lines_are_sorted_only_after_the_shuffle_by_key(spark, capsys):
     assert "Sort [" in above and "Sort [" not in below
 
 
+def test_times_are_not_split_once_for_every_field(spark, capsys):
+    assert "split(" not in plan(clean.typed_lines(lines(spark)).select("time_interval"), capsys)
+
+
 def test_reports_parse_each_field_once(spark, capsys):
     typed = clean.typed_lines(lines(spark))
     for report in (clean.late_rows(typed), clean.quarantine_invalid_rows(typed)):
