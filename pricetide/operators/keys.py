@@ -57,7 +57,10 @@ def new_rows_anti_join(new: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def price_revisions(clean: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per key and distinct stored price: the feed price where it differs from the stored one."""
-    old = stored_key_columns(stored).select(*PRICE_KEY, F.col("marginal_price").alias("stored_price")).distinct()
+    """Per key and distinct stored price: the feed price where it differs from the stored one.
+
+    Only the differing prices are made distinct, as there are far fewer of them than stored rows.
+    """
+    old = stored_key_columns(stored).select(*PRICE_KEY, F.col("marginal_price").alias("stored_price"))
     new = clean.select(*PRICE_KEY, F.col("marginal_price").alias("new_price"))
-    return old.join(new, list(PRICE_KEY)).where(~F.col("stored_price").eqNullSafe(F.col("new_price")))
+    return old.join(new, list(PRICE_KEY)).where(~F.col("stored_price").eqNullSafe(F.col("new_price"))).distinct()

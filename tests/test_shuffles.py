@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from pricetide.operators import clean
+from pricetide.operators import clean, keys
 from pricetide.plans import publish
 from pricetide.settings import PUBLISHED_COLUMNS, RunSettings
 from pricetide.sources.landing import number_lines
@@ -34,6 +34,15 @@ def test_lines_are_sorted_only_after_the_shuffle_by_key(spark, capsys):
     assert "Sort [" in above and "Sort [" not in below
 
 
+def test_revisions_compare_prices_before_dropping_repeats(spark, capsys):
+    at = datetime(2025, 11, 1, 0, 5)
+    schema = "time_interval timestamp_ntz, resource_name string, commodity_type string, marginal_price double"
+    stored = spark.createDataFrame([(at, " R1", "Dispatchable", p) for p in (1.0, 1.0, 2.0, 3.0)], schema)
+    found = keys.price_revisions(spark.createDataFrame([(at, "R1", "Dispatchable", 3.0)], schema), stored)
+    assert "HashAggregate" not in plan(found, capsys).split("Join", 1)[1]
+    assert sorted(tuple(r)[3:] for r in found.collect()) == [(1.0, 3.0), (2.0, 3.0)]
+
+
 def test_times_are_not_split_once_for_every_field(spark, capsys):
     assert "split(" not in plan(clean.typed_lines(lines(spark)).select("time_interval"), capsys)
 
