@@ -1,4 +1,4 @@
-"""Global row positions without funnelling a table through one task."""
+"""Global row positions, and dealing rows by key, without funnelling a table through one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+ROWS_PER_TASK = 1_000_000
+
+
+def deal_by_key(df: DataFrame, key: tuple[str, ...], rows: int | None = None) -> DataFrame:
+    """Bring rows of one key together, in as many tasks as a frame of about ``rows`` rows needs.
+
+    Up to the session's number of shuffle partitions that number is used. A larger frame gets
+    more, so that what a task sorts stays the same size.
+    """
+    tasks = -(-(rows or 0) // ROWS_PER_TASK)
+    if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(tasks, *key)
+    return df.repartition(*key)
+
+
 def number_rows(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """Add a 1-based position following ``order`` over the whole frame.
 

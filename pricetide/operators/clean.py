@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import decode_commodity, decode_region
+from ..functions.ordering import deal_by_key
 from ..functions.text import battery_flag, strip_text, title_case
 from ..functions.time import format_timestamp, parse_interval, parse_pattern
 from ..settings import CLEAN_COLUMNS, MISSING_TOKENS, PRICE_KEY, RunSettings
@@ -90,16 +91,17 @@ def quarantine_invalid_rows(typed: DataFrame) -> DataFrame:
     return where_parsed(typed, invalid_reason().isNotNull()).withColumn("reason", invalid_reason())
 
 
-def dedup_prices(valid: DataFrame) -> DataFrame:
+def dedup_prices(valid: DataFrame, expected: int | None = None) -> DataFrame:
     """One line per price key: smallest decoded region (nulls last), then earliest arrival.
 
     The key includes the interval, so even a resource holding a large share of all rows
     spreads over many window partitions. Lines are dealt by key first and sorted once, there:
-    ranking without this would also sort every input split before the shuffle.
+    ranking without this would also sort every input split before the shuffle. With the
+    ``expected`` number of lines, a long history is dealt to more tasks.
     """
     order = [F.col("region_name").asc_nulls_last()] + [F.col(c).asc() for c in ARRIVAL]
     first = Window.partitionBy(*PRICE_KEY).orderBy(*order)
-    dealt = valid.repartition(*PRICE_KEY)
+    dealt = deal_by_key(valid, PRICE_KEY, expected)
     return dealt.withColumn("_rank", F.row_number().over(first)).where("_rank = 1").drop("_rank")
 
 
@@ -115,9 +117,9 @@ def add_provenance(df: DataFrame, settings: RunSettings) -> DataFrame:
     )
 
 
-def clean_prices(lines: DataFrame, settings: RunSettings, keep_arrival: bool = False) -> DataFrame:
-    """Raw feed lines to typed, decoded, deduplicated prices in the clean layout."""
-    kept = dedup_prices(drop_invalid_rows(typed_lines(lines, extra_time_formats=settings.extra_time_formats)))
+def clean_prices(lines: DataFrame, settings: RunSettings, keep_arrival: bool = False, expected: int | None = None) -> DataFrame:
+    """Raw feed lines, about ``expected`` of them, to typed, decoded, deduplicated prices in the clean layout."""
+    kept = dedup_prices(drop_invalid_rows(typed_lines(lines, extra_time_formats=settings.extra_time_formats)), expected)
     out = add_provenance(kept, settings)
     extra = list(ARRIVAL) + ["file_id"] if keep_arrival else []
     return out.select(*CLEAN_COLUMNS, *extra)

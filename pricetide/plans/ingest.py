@@ -14,7 +14,7 @@ from ..operators.keys import latest_interval, new_rows_anti_join
 from ..settings import RAW_COLUMNS, RunSettings
 from ..sinks.metadata import MetadataTable
 from ..sinks.store import PriceStore
-from ..sources.feed import FeedWindow, backfill_window, fetch_window, header_names
+from ..sources.feed import FeedWindow, backfill_window, fetch_window, header_names, total_lines
 
 
 @dataclass
@@ -71,7 +71,7 @@ def ingest_lines(
     require_feed_columns(window.files)
     latest = latest_interval(store.read()).first()["latest"]
     fetched = window.lines.select("file_id", "line_no").distinct().count()
-    clean = materialize(clean_prices(window.lines, settings))
+    clean = materialize(clean_prices(window.lines, settings, expected=total_lines(window.files)))
     clean_count = clean.count()
     new = new_rows_anti_join(clean, stored_near(store, clean))
     appended = store.append(new, batch)

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
+from pricetide.functions import ordering
 from pricetide.operators import clean, keys
 from pricetide.plans import publish
 from pricetide.settings import PUBLISHED_COLUMNS, RunSettings
@@ -34,6 +35,14 @@ def test_lines_are_sorted_only_after_the_shuffle_by_key(spark, capsys):
     assert "Sort [" in above and "Sort [" not in below
 
 
+def test_a_longer_history_is_dealt_to_more_tasks(spark, capsys, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    few, many = (clean.clean_prices(lines(spark), RunSettings(), expected=n) for n in (50, 171))
+    assert ", 8), REPARTITION_BY_COL" in plan(few, capsys)
+    assert ", 18), REPARTITION_BY_NUM" in plan(many, capsys)
+    assert sorted(few.collect()) == sorted(many.collect())
+
+
 def test_revisions_compare_prices_before_dropping_repeats(spark, capsys):
     at = datetime(2025, 11, 1, 0, 5)
     schema = "time_interval timestamp_ntz, resource_name string, commodity_type string, marginal_price double"
