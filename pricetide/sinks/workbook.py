@@ -5,9 +5,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.materialize import materialize
 from ..functions.ordering import number_rows
 from ..functions.text import is_blank, strip_text
 from ..functions.time import format_timestamp, parse_interval
@@ -30,22 +31,29 @@ class WorkbookTab:
     book: str
     tab: str
 
+    def _exported(self) -> DataFrame:
+        return grid_rows(self.grid).where((F.col("book") == self.book) & (F.col("tab") == self.tab)).select("row_no", "cells")
+
     def rows(self) -> DataFrame:
         """``row_no`` and ``cells`` of every row, the header included."""
-        exported = grid_rows(self.grid).where((F.col("book") == self.book) & (F.col("tab") == self.tab)).select("row_no", "cells")
+        exported = self._exported()
         appended = try_read_parquet(self.spark, f"{self.root}/appended")
         return exported if appended is None else exported.unionByName(appended.drop("part"))
 
+    def _top(self) -> Row | None:
+        """The header row. Appended rows always lie below it, so they are not searched."""
+        return self._exported().orderBy("row_no").first()
+
     def header(self) -> list[str]:
-        first = self.rows().orderBy("row_no").first()
-        return [] if first is None else list(first["cells"])
+        top = self._top()
+        return [] if top is None else list(top["cells"])
 
     def read(self) -> DataFrame:
         """The rows below the header as text columns; missing cells are empty."""
-        rows, names = self.rows(), self.header()
-        top = rows.agg(F.min("row_no")).first()[0]
+        top = self._top()
+        number, names = (None, []) if top is None else (top["row_no"], top["cells"])
         cell = lambda i: F.coalesce(F.get("cells", i), F.lit(""))
-        return rows.where(F.col("row_no") > F.lit(top)).select("row_no", *(cell(i).alias(name) for i, name in enumerate(names)))
+        return self.rows().where(F.col("row_no") > F.lit(number)).select("row_no", *(cell(i).alias(name) for i, name in enumerate(names)))
 
     def append_unseen(self, prices: DataFrame) -> int:
         """Append the prices whose time, resource and commodity no row of the tab has; returns how many.
@@ -68,7 +76,8 @@ class WorkbookTab:
                 return F.lit("")
             return F.coalesce(format_timestamp(name) if name == "time_interval" else F.col(f"`{name}`").cast("string"), F.lit(""))
 
-        numbered = number_rows(new, [F.col(c) for c in PRICE_KEY], "_place")
+        # Sorting reads its input twice, so the comparison is done once before it.
+        numbered = number_rows(materialize(new), [F.col(c) for c in PRICE_KEY], "_place")
         bottom = self.rows().agg(F.max("row_no")).first()[0]
         placed = numbered.select((F.col("_place") + F.lit(bottom)).alias("row_no"), F.array(*(text(name) for name in names)).alias("cells"))
         part = f"{self.root}/appended/part={uuid.uuid4().hex}"

@@ -8,6 +8,7 @@ from pricetide import jobs
 from pricetide.plans import ingest, replay
 from pricetide.settings import RunSettings
 from pricetide.sinks.store import new_workspace
+from pricetide.sinks import workbook
 from pricetide.sinks.workbook import TabLayoutError, WorkbookTab
 
 GRID = "book string, tab_no int, tab string, row_no long, cells array<string>"
@@ -35,6 +36,12 @@ def test_new_prices_take_the_tabs_layout(spark):
         WorkbookTab(spark, new_workspace(spark), grid, "b", "keyless").append_unseen(prices)
 
 
+def test_the_header_is_found_without_the_appended_rows(spark, monkeypatch):
+    grid = spark.createDataFrame([("b", 0, "data", 2, ["x"]), ("b", 0, "data", 1, ["time_interval"])], GRID)
+    monkeypatch.setattr(workbook, "try_read_parquet", None)
+    assert WorkbookTab(spark, new_workspace(spark), grid, "b", "data").header() == ["time_interval"]
+
+
 def test_the_log_equals_single_runs(spark, sf0001):
     tables, first, last = jobs.Tables(spark, sf0001), date(2025, 12, 1), date(2025, 12, 5)
     replayed, single = jobs.Workspace(spark, tables), jobs.Workspace(spark, tables)
