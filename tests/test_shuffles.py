@@ -84,3 +84,10 @@ def test_numbering_lines_does_not_shuffle_them(spark, capsys):
         assert "BroadcastHashJoin" in plan(number_lines(rows), capsys)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_what_a_path_tells_is_not_worked_out_for_every_line(spark, capsys):
+    rows = spark.createDataFrame([("a", 0, i) for i in range(3)] + [("b", 0, 9)], "path string, _block long, _mono long")
+    numbered = number_lines(rows, [F.upper("path").alias("name")])
+    assert "upper(" not in plan(numbered, capsys).split("BroadcastExchange", 1)[0].split("BroadcastHashJoin", 1)[1]
+    assert sorted((r.name, r.line_no) for r in numbered.collect()) == [("A", 1), ("A", 2), ("A", 3), ("B", 1)]
