@@ -33,7 +33,7 @@ from ..settings import CLEAN_COLUMNS, PRICE_KEY, RunSettings
 from ..sinks.metadata import MetadataTable
 from ..sinks.store import PriceStore, VersionedTable
 from .ingest import batch_id, stored_near
-from ..sources.feed import bind_fields, file_lines, line_counts, named_fields
+from ..sources.feed import bind_fields, line_counts, named_fields
 
 
 @dataclass
@@ -41,6 +41,7 @@ class ReplayResult:
     appended: DataFrame
     per_run: DataFrame
     members: DataFrame
+    valid: DataFrame
 
 
 def run_membership(spark: SparkSession, feed_files: DataFrame, feed_rows: DataFrame, settings: RunSettings,
@@ -86,18 +87,22 @@ def run_membership(spark: SparkSession, feed_files: DataFrame, feed_rows: DataFr
 
 def replay_daily_runs(spark: SparkSession, feed_files: DataFrame, feed_rows: DataFrame, store: PriceStore,
                       metadata: MetadataTable | None, settings: RunSettings, first_day: date, last_day: date,
-                      run_log: VersionedTable | None = None) -> ReplayResult:
+                      run_log: VersionedTable | None = None, keep_valid: bool = False) -> ReplayResult:
+    """Append what the nightly runs from ``first_day`` to ``last_day`` would have appended.
+
+    With ``keep_valid`` the valid lines are written once, for callers that also read them.
+    """
     members = materialize(run_membership(spark, feed_files, feed_rows, settings, first_day, last_day))
     files = members.groupBy("file_id", "file_date", "folder", "header").agg(F.min("run_day").alias("first_run"))
     lines = bind_fields(
         feed_rows.select("file_id", "line_no", *[c for c in feed_rows.columns if c not in ("file_id", "line_no")])
         .join(files.select("file_id", "file_date", "folder", named_fields().alias("named")), "file_id")
     )
-    first_of_file = files.select("file_id", "first_run")
-    valid = drop_invalid_rows(typed_lines(lines, extra_time_formats=settings.extra_time_formats)).join(first_of_file, "file_id")
+    valid = drop_invalid_rows(typed_lines(lines, extra_time_formats=settings.extra_time_formats))
+    valid = materialize(valid) if keep_valid else valid
     key_run = Window.partitionBy(*PRICE_KEY)
-    valid = valid.withColumn("run_day", F.min("first_run").over(key_run))
-    in_run = valid.join(members.select("run_day", "file_id"), ["run_day", "file_id"], "left_semi")
+    dated = valid.join(files.select("file_id", "first_run"), "file_id").withColumn("run_day", F.min("first_run").over(key_run))
+    in_run = dated.join(members.select("run_day", "file_id"), ["run_day", "file_id"], "left_semi")
     order = [F.col("region_name").asc_nulls_last()] + [F.col(c).asc() for c in ARRIVAL]
     winners = in_run.withColumn("_r", F.row_number().over(Window.partitionBy(*PRICE_KEY).orderBy(*order))).where("_r = 1")
     winners = materialize(winners)
@@ -124,7 +129,7 @@ def replay_daily_runs(spark: SparkSession, feed_files: DataFrame, feed_rows: Dat
         run_log.write(per_run.coalesce(1))
     if metadata is not None and runs:
         metadata.upsert([("last_updated_utc", runs[-1].ingested_at_text), ("last_updated_pht", runs[-1].market_time_text)])
-    return ReplayResult(appended.drop("batch"), per_run, members)
+    return ReplayResult(appended.drop("batch"), per_run, members, valid)
 
 
 def replay_run_log(spark: SparkSession, result: ReplayResult, feed_rows: DataFrame, stored_before: DataFrame,
@@ -136,11 +141,9 @@ def replay_run_log(spark: SparkSession, result: ReplayResult, feed_rows: DataFra
     not the keys, are repeated for every run.
     """
     runs = spark.range((last_day - first_day).days + 1).select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("run_day"))
-    files = result.members.select("file_id", "file_date", "folder", "header").distinct()
     landed = feed_rows.select("file_id", "line_no").distinct().groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
     fetched = result.members.join(landed, "file_id").groupBy("run_day").agg(F.sum("lines").alias("fetched"))
-    valid = drop_invalid_rows(typed_lines(file_lines(feed_rows, files, unique=False), extra_time_formats=settings.extra_time_formats))
-    sets = valid.groupBy(*PRICE_KEY).agg(F.sort_array(F.collect_set("file_id")).alias("files")).groupBy("files").agg(F.count(F.lit(1)).alias("n"))
+    sets = result.valid.groupBy(*PRICE_KEY).agg(F.sort_array(F.collect_set("file_id")).alias("files")).groupBy("files").agg(F.count(F.lit(1)).alias("n"))
     read = materialize(sets).withColumn("file_id", F.explode("files")).join(result.members.select("run_day", "file_id"), "file_id")
     clean = read.select("run_day", "files", "n").distinct().groupBy("run_day").agg(F.sum("n").alias("clean"))
     run_day = F.to_date(F.substring("ingested_at_utc", 1, 10)).alias("run_day")

@@ -57,3 +57,12 @@ def test_the_log_lists_runs_without_files(spark, sf0001):
     result = replay.replay_daily_runs(spark, tables.feed_files, tables.feed_rows, jobs.Workspace(spark, tables).store, None, RunSettings(), day, day)
     (row,) = replay.replay_run_log(spark, result, tables.feed_rows, tables.stored_prices.limit(0), RunSettings(), day, day).collect()
     assert tuple(row) == (day, 0, 0, 0, None)
+
+
+def test_the_log_does_not_parse_the_lines_again(spark, sf0001):
+    tables, day = jobs.Tables(spark, sf0001), date(2025, 12, 1)
+    run = jobs.Workspace(spark, tables)
+    result = replay.replay_daily_runs(spark, tables.feed_files, tables.feed_rows, run.store, None, RunSettings(), day, day, keep_valid=True)
+    numbers = tables.feed_rows.select("file_id", "line_no")
+    (row,) = replay.replay_run_log(spark, result, numbers, tables.stored_prices, RunSettings(), day, day).collect()
+    assert 0 < row.clean <= row.fetched
