@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 from .materialize import materialize
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 ROWS_PER_TASK = 1_000_000
 
 
+def tasks_for(spark: SparkSession, rows: int | None) -> int | None:
+    """Tasks for shuffling about ``rows`` rows, or None if the session's number of partitions will do."""
+    tasks = -(-(rows or 0) // ROWS_PER_TASK)
+    return tasks if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+
+
 def deal_by_key(df: DataFrame, key: tuple[str, ...], rows: int | None = None) -> DataFrame:
     """Bring rows of one key together, in as many tasks as a frame of about ``rows`` rows needs.
 
     Up to the session's number of shuffle partitions that number is used. A larger frame gets
     more, so that what a task sorts stays the same size.
     """
-    tasks = -(-(rows or 0) // ROWS_PER_TASK)
-    if tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-        return df.repartition(tasks, *key)
-    return df.repartition(*key)
+    tasks = tasks_for(df.sparkSession, rows)
+    return df.repartition(tasks, *key) if tasks else df.repartition(*key)
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:

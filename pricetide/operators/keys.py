@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ordering import deal_by_key, tasks_for
 from ..functions.text import is_blank, strip_text
 from ..functions.time import truncate_to_second
 from ..settings import PRICE_KEY
@@ -47,11 +48,14 @@ def latest_interval(stored: DataFrame) -> DataFrame:
     return drop_blank_keys(stored).agg(F.max("time_interval").alias("latest"))
 
 
-def new_rows_anti_join(new: DataFrame, stored: DataFrame) -> DataFrame:
+def new_rows_anti_join(new: DataFrame, stored: DataFrame, expected: int | None = None) -> DataFrame:
     """New rows whose key is not stored (case-sensitive, insert-only).
 
-    No ``distinct`` on the stored keys: the anti-join only probes for existence.
+    No ``distinct`` on the stored keys: the anti-join only probes for existence. Many new rows,
+    ``expected`` of them, are compared in more tasks, so that each sorts no more than it can hold.
     """
+    if tasks_for(new.sparkSession, expected):
+        new = deal_by_key(new, PRICE_KEY, expected)
     keys = stored_key_columns(stored, strip_commodity=False).select(*PRICE_KEY)
     return new.join(keys, list(PRICE_KEY), "left_anti").select(*new.columns)
 

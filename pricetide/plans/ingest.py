@@ -73,8 +73,8 @@ def ingest_lines(
     fetched = window.lines.select("file_id", "line_no").distinct().count()
     clean = materialize(clean_prices(window.lines, settings, expected=total_lines(window.files)))
     clean_count = clean.count()
-    new = new_rows_anti_join(clean, stored_near(store, clean))
-    appended = store.append(new, batch)
+    new = new_rows_anti_join(clean, stored_near(store, clean), clean_count)
+    appended = store.append(new, batch, clean_count)
     rows = store.read_attempt(*store.last_attempt)
     if metadata is not None:
         metadata.upsert([("last_updated_utc", settings.ingested_at_text), ("last_updated_pht", settings.market_time_text)])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.materialize import shared_folder
+from ..functions.ordering import tasks_for
 from ..functions.time import ntz_literal
 
 CLEAN_SCHEMA = T.StructType(
@@ -108,10 +109,11 @@ class PriceStore:
             F.col("attempt").cast("string"),
         )
 
-    def append(self, rows: DataFrame, batch: str) -> int:
+    def append(self, rows: DataFrame, batch: str, expected: int | None = None) -> int:
         """Append ``rows`` as a new attempt of batch ``batch``; returns the rows written.
 
-        Rows are range-partitioned by interval so each task writes few date folders. The
+        Rows are range-partitioned by interval so each task writes few date folders; many rows,
+        at most ``expected``, are spread over more tasks, which sort them by day. The
         count comes from the written files' footers. No rows means no data file.
         """
         attempt = f"a{time.strftime('%Y%m%dT%H%M%S')}{uuid.uuid4().hex[:6]}"
@@ -121,8 +123,9 @@ class PriceStore:
             .withColumn("batch", F.lit(batch))
             .withColumn("attempt", F.lit(attempt))
             .withColumn("interval_date", F.to_date("time_interval"))
-            .repartitionByRange("time_interval")
         )
+        tasks = tasks_for(self.spark, expected)
+        out = out.repartitionByRange(*([tasks] if tasks else []), "time_interval")
         out.write.mode("append").partitionBy("batch", "attempt", "interval_date").parquet(self.batches_path)
         written = try_read_parquet(self.spark, self.attempt_path(batch, attempt))
         return 0 if written is None else written.count()

@@ -8,6 +8,7 @@ from pricetide.functions import ordering
 from pricetide.operators import clean, keys
 from pricetide.plans import publish
 from pricetide.settings import PUBLISHED_COLUMNS, RunSettings
+from pricetide.sinks.store import PriceStore, new_workspace
 from pricetide.sources.landing import number_lines
 
 
@@ -91,3 +92,14 @@ def test_what_a_path_tells_is_not_worked_out_for_every_line(spark, capsys):
     numbered = number_lines(rows, [F.upper("path").alias("name")])
     assert "upper(" not in plan(numbered, capsys).split("BroadcastExchange", 1)[0].split("BroadcastHashJoin", 1)[1]
     assert sorted((r.name, r.line_no) for r in numbered.collect()) == [("A", 1), ("A", 2), ("A", 3), ("B", 1)]
+
+
+def test_a_long_backfill_is_compared_and_stored_by_more_tasks(spark, capsys, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 10)
+    cleaned = clean.clean_prices(lines(spark), RunSettings())
+    new = keys.new_rows_anti_join(cleaned, cleaned.limit(0), 171)
+    assert ", 18), REPARTITION_BY_NUM" in plan(new, capsys)
+    many = cleaned.limit(1).drop("time_interval").crossJoin(spark.range(171).select(F.timestamp_add("MINUTE", "id", F.lit(datetime(2025, 11, 1)).cast("timestamp_ntz")).alias("time_interval")))
+    store = PriceStore(spark, new_workspace(spark))
+    assert store.append(many, "backfill", 171) == 171
+    assert store.read_batches().select(F.input_file_name()).distinct().count() > 8
