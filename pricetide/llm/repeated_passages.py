@@ -230,7 +230,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     distinct = work.write(around.groupBy("anchor", "around").agg(F.max("bytes").alias("bytes"), F.count("*").alias("n")), "distinct")
     sizes = distinct.groupBy("anchor").agg(F.count("*").alias("size"))
-    crowded = sizes.filter(F.col("size") > MERGED_ROWS).select("anchor")
+    # At most one anchor for every MERGED_ROWS rows, so the rows themselves need not move to be told apart.
+    crowded = F.broadcast(sizes.filter(F.col("size") > MERGED_ROWS).select("anchor"))
     n_parts = distinct.count() // MERGED_ROWS + 1
     part = F.pmod(F.xxhash64("anchor"), F.lit(n_parts)).alias("part")
     merged = distinct.join(crowded, "anchor", "left_anti").groupBy(part).applyInArrow(_merge, "anchor long, around long, starts binary")
@@ -238,10 +239,12 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     twice = strings.groupBy("anchor", "start", "string").agg(F.sum("n").alias("n")).filter("n > 1").drop("n")
     counted = strings.drop("n").join(twice, ["anchor", "start", "string"]).groupBy("anchor", "around").agg(F.collect_list("start").alias("starts"))
     starts = merged.unionByName(counted.mapInArrow(_bitmaps, "anchor long, around long, starts binary")).filter(F.col("starts") != F.lit(bytes((BEFORE + 8) // 8)))
+    starts = work.write(starts, "starts")
+    work.drop("distinct")
     marks = around.select("row", "at", "anchor", "around").join(starts, ["anchor", "around"]).groupBy("row").agg(F.collect_list(F.struct("at", "starts")).alias("marks"))
     cut = candidates.select("row", "text").join(marks, "row").mapInArrow(_cut, "row long, n_removed long, n_spans long, kept binary, kept_sha256 string")
     cut = work.write(cut if with_text else cut.drop("kept"), "cut")
-    work.drop("candidates", "around", "distinct")
+    work.drop("candidates", "around", "starts")
     return survey.drop("anchors").join(cut, "row", "left").select(
         "doc_id", "n_bytes", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_removed", "n_spans")), F.coalesce("kept_sha256", "sha256").alias("kept_sha256"), *(["kept"] if with_text else [])
     )

@@ -1,8 +1,10 @@
 import hashlib
 import re
+import time
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricetide.llm import near_duplicates, repeated_passages
 from pricetide.llm.components import connected_components
@@ -39,6 +41,18 @@ def spread_tables(spark):
         spark.conf.set(name, value)
 
 
+def test_a_written_table_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    before = shuffled()
+    table = Workspace(spark, "test").write(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+    deadline = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert table.count() == 7
+
+
 def test_components_that_span_tasks(spark, spread_tables):
     test_components_of_a_path_and_a_star(spark)
 
