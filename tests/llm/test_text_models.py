@@ -71,6 +71,15 @@ def test_word_counts_and_scores(odd_docs, odd_texts, monkeypatch):
         assert row.score < 0
 
 
+def test_every_token_is_sent_in_exactly_one_turn():
+    texts = pa.array([b"some words of a text", b"and of one more"], pa.binary())
+    batch = pa.RecordBatch.from_arrays([pa.array([0, 1]), texts, pa.array([True, False])], ["row", "text", "learn"])
+    sizes = np.ones(1 << language_model.UNIT_BITS)
+    sent = lambda *turn: [p for b in language_model._sent([batch], 5, sizes, None, *turn) for p in zip(*(b.column(k).to_pylist() for k in (0, 2, 3)))]
+    turns = [sent(k, 2) for k in range(2)]
+    assert all(turns) and sorted(turns[0] + turns[1]) == sorted(sent())
+
+
 def test_context_tells_words_with_equal_endings_apart(spark):
     learned = ["the red winter came", "the bad hunter came"] * 20
     asked = ["the red winter came", "the red hunter came", "the bad hunter came", "the bad winter came"]
