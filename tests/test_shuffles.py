@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from pricetide.functions import ordering
-from pricetide.operators import clean, keys
+from pricetide.operators import analytics, clean, keys
 from pricetide.plans import publish
 from pricetide.settings import PUBLISHED_COLUMNS, RunSettings
 from pricetide.sinks.store import PriceStore, new_workspace
@@ -53,6 +53,14 @@ def test_revisions_compare_prices_before_dropping_repeats(spark, capsys):
     assert sorted(tuple(r)[3:] for r in found.collect()) == [(1.0, 3.0), (2.0, 3.0)]
 
 
+def test_prices_meet_their_medians_without_a_shuffle(spark, capsys):
+    prices = [(datetime(2025, 11, 1, 0, 5), f"R{price:.0f}", "Dispatchable", "CLUZ", price) for price in (1.0, 2.0, 9.0)]
+    schema = "time_interval timestamp_ntz, resource_name string, commodity_type string, region_name string, marginal_price double"
+    spikes = analytics.price_spikes(spark.createDataFrame(prices, schema))
+    assert "Exchange hashpartitioning" not in plan(spikes, capsys)
+    assert [(r.resource_name, r.day_median, r.ratio) for r in spikes.collect()] == [("R9", 2.0, 4.5)]
+
+
 def test_times_are_not_split_once_for_every_field(spark, capsys):
     assert "split(" not in plan(clean.typed_lines(lines(spark)).select("time_interval"), capsys)
 
